@@ -26,3 +26,58 @@ def load_row_count(spark: SparkSession, tables_dir: str) -> DataFrame:
         for name in LOADED_TABLES
     ]
     return reduce(DataFrame.unionByName, counts)
+
+
+def _outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every landed request of every source with its lookup key and outcome."""
+    from landfall.sources.landed import (
+        parse_album_pages,
+        parse_geocodes,
+        parse_observations,
+        parse_searches,
+    )
+
+    cols = ["source", "run_id", "lookup_key", "outcome", "status", "request_id", "requested_at"]
+    search = parse_searches(read_table(spark, tables_dir, "artist_search")).select(
+        F.lit("artist_search").alias("source"), "run_id", F.col("query").alias("lookup_key"),
+        "outcome", "status", "request_id", "requested_at",
+    )
+    albums = parse_album_pages(read_table(spark, tables_dir, "album_pages")).select(
+        F.lit("album_pages").alias("source"), "run_id",
+        F.concat_ws("/", "artist_id", F.col("page").cast("string")).alias("lookup_key"),
+        "outcome", "status", "request_id", "requested_at",
+    )
+    geo = parse_geocodes(read_table(spark, tables_dir, "geocode_results")).select(
+        F.lit("geocode_results").alias("source"), "run_id",
+        F.concat_ws(", ", "city", "country").alias("lookup_key"),
+        "outcome", "status", "request_id", "requested_at",
+    )
+    obs = parse_observations(read_table(spark, tables_dir, "weather_current")).select(
+        F.lit("weather_current").alias("source"), "run_id",
+        F.concat_ws(",", F.col("lat").cast("string"), F.col("lon").cast("string")).alias("lookup_key"),
+        "outcome", "status", "request_id", "requested_at",
+    )
+    return reduce(DataFrame.unionByName, [d.select(*cols) for d in (search, albums, geo, obs)])
+
+
+def response_status_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Requests per source table, run and outcome."""
+    return _outcomes(spark, tables_dir).groupBy("source", "run_id", "outcome").agg(
+        F.count(F.lit(1)).alias("requests")
+    )
+
+
+def lookup_failures(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lookup keys whose newest request did not end 'ok', for quarantine and retry."""
+    from landfall.operators.clean import keep_first
+
+    newest = keep_first(
+        _outcomes(spark, tables_dir).select(
+            "source", "lookup_key", "requested_at", "request_id", "outcome", "status"
+        ),
+        ["source", "lookup_key"],
+        [F.col("requested_at").desc(), F.col("request_id").desc()],
+    )
+    return newest.filter(F.col("outcome") != "ok").select(
+        "source", "lookup_key", "outcome", "status", "request_id"
+    )
