@@ -33,6 +33,7 @@ class KeyedTableSpec:
     keys: tuple[str, ...]
     partition_col: str
     partition_expr: Callable[[], Column]
+    partition_type: T.DataType = T.IntegerType()
 
     @property
     def columns(self) -> list[str]:
@@ -44,8 +45,9 @@ class KeyedTableSpec:
 
     @property
     def stored_schema(self) -> T.StructType:
-        part_type = T.IntegerType() if self.partition_col.endswith("bucket") else T.DateType()
-        return T.StructType(self.schema.fields + [T.StructField(self.partition_col, part_type)])
+        return T.StructType(
+            self.schema.fields + [T.StructField(self.partition_col, self.partition_type)]
+        )
 
 
 def _id_bucket(col: str) -> Callable[[], Column]:
@@ -60,11 +62,14 @@ WEATHER_DATA = KeyedTableSpec(
     ("country_code", "lon", "lat", "dt"),
     "dt_date",
     lambda: F.to_date(F.col("dt")),
+    T.DateType(),
 )
 
 
 def with_partition(df: DataFrame, spec: KeyedTableSpec) -> DataFrame:
-    return df.select(*spec.columns).withColumn(spec.partition_col, spec.partition_expr())
+    return df.select(*spec.columns).withColumn(
+        spec.partition_col, spec.partition_expr().cast(spec.partition_type)
+    )
 
 
 def write_table(df: DataFrame, path: str, spec: KeyedTableSpec, mode: str = "errorifexists") -> None:
