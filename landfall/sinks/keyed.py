@@ -72,9 +72,21 @@ def with_partition(df: DataFrame, spec: KeyedTableSpec) -> DataFrame:
     )
 
 
+def clustered(df: DataFrame, spec: KeyedTableSpec) -> DataFrame:
+    """Rows grouped by partition value before a partitioned write.
+
+    The rebalance hint lets adaptive execution gather each partition value into few
+    tasks (few, larger files per folder) while still splitting a value that is too big
+    for one task, so a hot date or bucket never lands in a single task.
+    """
+    return df.hint("rebalance", spec.partition_col)
+
+
 def write_table(df: DataFrame, path: str, spec: KeyedTableSpec, mode: str = "errorifexists") -> None:
     """Write ``df`` (target columns) as a keyed table partitioned by its spec."""
-    with_partition(df, spec).write.mode(mode).partitionBy(spec.partition_col).parquet(path)
+    clustered(with_partition(df, spec), spec).write.mode(mode).partitionBy(
+        spec.partition_col
+    ).parquet(path)
 
 
 def read_keyed(spark: SparkSession, path: str, spec: KeyedTableSpec) -> DataFrame:
@@ -119,7 +131,7 @@ def merge_into(
     )
     merged = upsert(current, inc, list(spec.keys)).checkpoint(eager=True)
     (
-        merged.write.mode("overwrite")
+        clustered(merged, spec).write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(spec.partition_col)
         .parquet(path)

@@ -95,6 +95,17 @@ def parse_json(body: Column, schema: T.StructType, wrap_field: str | None = None
     return F.from_json(text, schema, _OPTIONS)
 
 
+def with_document(df: DataFrame, doc: Column, name: str = "doc") -> DataFrame:
+    """Add the parsed document as column ``name``, parsed once per row.
+
+    Filters and projections that use several fields of a parsed column would otherwise
+    each get their own copy of the parse when the optimizer pushes them down. Emitting the
+    document from a one-element generator makes it an input of the operators above, so
+    the body is parsed exactly once.
+    """
+    return df.select(*df.columns, F.explode(F.array(doc)).alias(name))
+
+
 def parses(doc: Column, body: Column) -> Column:
     """True when the body is present and parsed with the declared schema."""
     return body.isNotNull() & doc.isNotNull() & doc[CORRUPT].isNull()
@@ -113,8 +124,7 @@ def _non_empty(arr: Column) -> Column:
 
 def parse_searches(df: DataFrame) -> DataFrame:
     """Artist searches with ``doc`` (parsed body), ``items`` and ``outcome``."""
-    doc = parse_json(F.col("body"), SEARCH_BODY)
-    out = df.withColumn("doc", doc)
+    out = with_document(df, parse_json(F.col("body"), SEARCH_BODY))
     ok = parses(F.col("doc"), F.col("body"))
     items = F.col("doc.artists.items")
     return out.withColumn("parsed", ok).withColumn("items", F.when(ok, items)).withColumn(
@@ -124,7 +134,7 @@ def parse_searches(df: DataFrame) -> DataFrame:
 
 def parse_album_pages(df: DataFrame) -> DataFrame:
     """Album pages with ``doc``, ``items`` and ``outcome``."""
-    out = df.withColumn("doc", parse_json(F.col("body"), ALBUM_PAGE_BODY))
+    out = with_document(df, parse_json(F.col("body"), ALBUM_PAGE_BODY))
     ok = parses(F.col("doc"), F.col("body"))
     items = F.col("doc.items")
     return out.withColumn("parsed", ok).withColumn("items", F.when(ok, items)).withColumn(
@@ -134,7 +144,7 @@ def parse_album_pages(df: DataFrame) -> DataFrame:
 
 def parse_geocodes(df: DataFrame) -> DataFrame:
     """Geocoding responses with ``candidates`` (array) and ``outcome``."""
-    out = df.withColumn("doc", parse_json(F.col("body"), GEOCODE_BODY, "candidates"))
+    out = with_document(df, parse_json(F.col("body"), GEOCODE_BODY, "candidates"))
     ok = parses(F.col("doc"), F.col("body")) & F.col("doc.candidates").isNotNull()
     cands = F.col("doc.candidates")
     return out.withColumn("parsed", ok).withColumn("candidates", F.when(ok, cands)).withColumn(
@@ -144,7 +154,7 @@ def parse_geocodes(df: DataFrame) -> DataFrame:
 
 def parse_observations(df: DataFrame, schema: T.StructType = WEATHER_BODY) -> DataFrame:
     """Weather observations with ``doc`` and ``outcome`` (no 'empty' outcome exists)."""
-    out = df.withColumn("doc", parse_json(F.col("body"), schema))
+    out = with_document(df, parse_json(F.col("body"), schema))
     ok = parses(F.col("doc"), F.col("body"))
     return out.withColumn("parsed", ok).withColumn(
         "outcome", outcome(F.col("status"), ok, None)

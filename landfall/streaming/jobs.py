@@ -193,7 +193,7 @@ def start_keyed_stream_upsert(
         )
         merged = keyed.with_partition(merged, spec).checkpoint(eager=True)
         (
-            merged.write.mode("overwrite")
+            keyed.clustered(merged, spec).write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(spec.partition_col)
             .parquet(table_path)
