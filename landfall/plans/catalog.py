@@ -124,7 +124,7 @@ def load_artists(
     increment = loadable.drop("run_id")
     keyed.stage_increment(increment, staging_path)
     staged = spark.read.schema(keyed.ARTISTS.schema).parquet(staging_path)
-    keyed.merge_into(spark, target_path, keyed.ARTISTS, staged)
+    keyed.merge_into(spark, target_path, keyed.ARTISTS, staged, materialized=True)
     failed = parse_searches(run).filter(F.col("outcome") != "ok").select(
         "request_id", "query", "status", "outcome"
     )
@@ -339,7 +339,7 @@ def load_albums(
     loadable, quarantined = album_increments(run, max_pages)
     keyed.stage_increment(loadable.drop("run_id"), staging_path)
     staged = spark.read.schema(keyed.ALBUMS.schema).parquet(staging_path)
-    keyed.merge_into(spark, target_path, keyed.ALBUMS, staged)
+    keyed.merge_into(spark, target_path, keyed.ALBUMS, staged, materialized=True)
     failed = parse_album_pages(run).filter(
         (F.col("status") != 200) | ~F.col("parsed")
     ).select("request_id", "artist_id", "page", "status", "outcome")
@@ -374,3 +374,16 @@ def album_history_replay(spark: SparkSession, tables_dir: str) -> DataFrame:
     return keyed.read_keyed(spark, out, keyed.ALBUMS)
 
 
+
+
+def artist_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per run, the artist keys its load sets aside: a null part (an artist without genres)
+    or two different rows for one key; with the number of distinct rows behind the key."""
+    _, quarantined = artist_increments(read_table(spark, tables_dir, "artist_search"))
+    return quarantined.select("run_id", "id", "genres", "reason", "versions")
+
+
+def album_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per run, the album keys its load sets aside (first pages only), with the reason."""
+    _, quarantined = album_increments(read_table(spark, tables_dir, "album_pages"))
+    return quarantined.select("run_id", "id", "artist_id", "reason", "versions")

@@ -134,7 +134,7 @@ def load_observations(
     loadable, quarantined = quarantine(typed.drop("request_id", "run_id"), KEYS, VALUES)
     keyed.stage_increment(loadable, staging_path)
     staged = spark.read.schema(keyed.WEATHER_DATA.schema).parquet(staging_path)
-    dates = keyed.merge_into(spark, target_path, keyed.WEATHER_DATA, staged)
+    dates = keyed.merge_into(spark, target_path, keyed.WEATHER_DATA, staged, materialized=True)
     return {"rejects": rejects, "quarantined": quarantined, "dates_rewritten": dates}
 
 

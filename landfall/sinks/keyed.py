@@ -115,14 +115,22 @@ def stage_increment(increment: DataFrame, path: str) -> None:
 
 
 def merge_into(
-    spark: SparkSession, path: str, spec: KeyedTableSpec, increment: DataFrame
+    spark: SparkSession,
+    path: str,
+    spec: KeyedTableSpec,
+    increment: DataFrame,
+    materialized: bool = False,
 ) -> int:
     """Upsert ``increment`` (unique, non-null keys) into the keyed table at ``path``.
 
-    Only the partitions holding increment keys are read and rewritten. Returns the number
+    Only the partitions holding increment keys are read and rewritten. The increment is
+    used twice (its partitions, then its rows), so unless it is ``materialized`` already
+    (for example a staged table read back) it is checkpointed first. Returns the number
     of partitions rewritten.
     """
-    inc = with_partition(increment, spec).checkpoint(eager=True)
+    inc = with_partition(increment, spec)
+    if not materialized:
+        inc = inc.checkpoint(eager=True)
     touched = [r[0] for r in inc.select(spec.partition_col).distinct().collect()]
     if not touched:
         return 0

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -43,3 +44,35 @@ def run_to_completion(query: StreamingQuery) -> None:
 
 def checkpoint_location(spark: SparkSession, root: str) -> str:
     return f"{root.rstrip('/')}/_checkpoint"
+
+
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+@contextmanager
+def session_conf(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    """Apply SQL settings while a query starts, then restore the session's own values.
+
+    A streaming query copies the session's settings when it starts (and records its state
+    store choice in the checkpoint), so the change does not leak into other queries.
+    """
+    old = {k: spark.conf.get(k, None) for k in settings}
+    for k, v in settings.items():
+        spark.conf.set(k, v)
+    try:
+        yield
+    finally:
+        for k, v in old.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
+
+
+def large_state_settings() -> dict[str, str]:
+    """State kept on local disk in RocksDB with changelog checkpoints, for state that grows
+    with the input (such as every distinct row seen) instead of the executor heap."""
+    return {
+        "spark.sql.streaming.stateStore.providerClass": ROCKSDB_PROVIDER,
+        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    }

@@ -29,7 +29,13 @@ from landfall.sinks import keyed
 from landfall.sinks.keyed import KeyedTableSpec
 from landfall.sinks.messages import delivery_tally
 from landfall.sources.tables import read_table, stream_table
-from landfall.streaming.batches import checkpoint_location, run_to_completion, write_batch_once
+from landfall.streaming.batches import (
+    checkpoint_location,
+    large_state_settings,
+    run_to_completion,
+    session_conf,
+    write_batch_once,
+)
 
 REPORT = KeyedTableSpec(
     "station_usage",
@@ -79,9 +85,10 @@ def start_station_usage_stream(
     """Start the station usage stream; returns the running query.
 
     ``dropDuplicates()`` over every column keeps one state entry per distinct trip, so a
-    repeat is dropped whenever it arrives; the stream-static join adds the station's
-    rental methods; the aggregation keeps running counts per report group, and each batch
-    upserts the groups it changed.
+    repeat is dropped whenever it arrives; that state grows with the trips, so it lives in
+    RocksDB on local disk rather than on the heap. The stream-static join adds the
+    station's rental methods; the aggregation keeps running counts per report group, and
+    each batch upserts the groups it changed.
     """
     spark = trips.sparkSession
     keyed.ensure_table(spark, table_path, REPORT)
@@ -104,7 +111,8 @@ def start_station_usage_stream(
         .foreachBatch(upsert_changed)
         .option("checkpointLocation", checkpoint)
     )
-    return _trigger(writer, available_now).start()
+    with session_conf(spark, large_state_settings()):
+        return _trigger(writer, available_now).start()
 
 
 def station_usage_stream(
