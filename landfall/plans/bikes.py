@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from landfall.operators.clean import (
     cast_join_key,
     distinct_rows,
+    drop_null_keys,
     fill_default,
     filter_month,
     keep_first,
@@ -62,7 +63,9 @@ def trips_with_stations(trips: DataFrame, stations: DataFrame) -> DataFrame:
     )
 
 
-def station_usage(trips: DataFrame, stations: DataFrame) -> DataFrame:
+def station_usage(
+    trips: DataFrame, stations: DataFrame, drop_missing_station: bool = False
+) -> DataFrame:
     """Distinct trips per trip date, start station name, user type and rental methods.
 
     Plan: drop rows that cannot be reported, de-duplicate whole rows (one shuffle on the
@@ -70,10 +73,15 @@ def station_usage(trips: DataFrame, stations: DataFrame) -> DataFrame:
     and only then join the small aggregate to the station snapshot. The hot start station
     is reduced to a handful of groups before the join, and the join input is the number
     of groups, not of trips.
+
+    Trips without a start station id are kept and counted as ``not_defined``, as the
+    report has always done; ``drop_missing_station`` leaves them out instead.
     """
     kept = trips.filter(
         F.col("start_station_name").isNotNull() & F.col("usertype").isNotNull()
     )
+    if drop_missing_station:
+        kept = drop_null_keys(kept, ["start_station_id"])
     per_station = (
         distinct_rows(kept)
         .groupBy(

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from landfall.functions.dates import epoch_to_timestamp
 from landfall.functions.nested import first_element, flatten_struct, join_values, pluck
 from landfall.operators.clean import keep_first
+from landfall.operators.projection import project_columns, rename_columns
 from landfall.operators.merge import (
     any_null,
     fits_decimal,
@@ -45,25 +46,41 @@ DECIMAL_COLUMNS: dict[str, tuple[int, int]] = {
 COUNTRY_CODE_LENGTH = 2
 
 
+# Flattened observation fields kept for the target, in target order, and their target names.
+OBSERVATION_FIELDS = [
+    "request_id", "run_id", "name", "sys_country", "coord_lon", "coord_lat", "dt",
+    "weather_desc", "main_temp", "main_feels_like", "main_temp_min", "main_temp_max",
+    "main_humidity", "wind_speed",
+]
+TARGET_NAMES = {
+    "name": "city_name",
+    "sys_country": "country_code",
+    "coord_lon": "lon",
+    "coord_lat": "lat",
+    "main_temp": "temp",
+    "main_feels_like": "temp_feels_like",
+    "main_temp_min": "temp_min",
+    "main_temp_max": "temp_max",
+    "main_humidity": "humidity",
+}
+
+
 def observation_values(obs: DataFrame) -> DataFrame:
-    """Successful observations mapped to target columns, numbers still untyped."""
-    d = F.col("doc")
-    return successful(parse_observations(obs)).select(
+    """Successful observations mapped to target columns, numbers still untyped.
+
+    The condition names are joined first (arrays do not survive flattening); the body is
+    then flattened to ``parent_child`` columns, projected and renamed to the target's
+    names, and the epoch seconds become UTC wall time.
+    """
+    parsed = successful(parse_observations(obs)).select(
         "request_id",
         "run_id",
-        d["name"].alias("city_name"),
-        d["sys"]["country"].alias("country_code"),
-        d["coord"]["lon"].alias("lon"),
-        d["coord"]["lat"].alias("lat"),
-        epoch_to_timestamp(d["dt"]).alias("dt"),
-        join_values(pluck(d["weather"], "main")).alias("weather_desc"),
-        d["main"]["temp"].alias("temp"),
-        d["main"]["feels_like"].alias("temp_feels_like"),
-        d["main"]["temp_min"].alias("temp_min"),
-        d["main"]["temp_max"].alias("temp_max"),
-        d["main"]["humidity"].alias("humidity"),
-        d["wind"]["speed"].alias("wind_speed"),
+        join_values(pluck(F.col("doc")["weather"], "main")).alias("weather_desc"),
+        "doc",
     )
+    flat = flatten_struct(parsed, "doc", skip=("_corrupt_record",))
+    renamed = rename_columns(project_columns(flat, OBSERVATION_FIELDS), TARGET_NAMES)
+    return renamed.withColumn("dt", epoch_to_timestamp("dt"))
 
 
 def _failing_columns() -> Column:

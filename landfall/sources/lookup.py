@@ -30,6 +30,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from landfall.functions.nested import compose_lookup_key
+
 # Item types the catalog search accepts.
 SEARCH_ITEM_TYPES = ("album", "artist", "playlist", "track", "show", "episode", "audiobook")
 SEARCH_LIMIT = 2
@@ -188,7 +190,7 @@ def lookup_geocode(
     """Place name ``'city, country'`` to up to ``GEOCODE_LIMIT`` candidates."""
     return lookup(
         keys, [city_col, country_col], F.lit(api),
-        {"q": F.concat_ws(", ", F.col(city_col), F.col(country_col)), "limit": F.lit(GEOCODE_LIMIT)},
+        {"q": compose_lookup_key(city_col, country_col), "limit": F.lit(GEOCODE_LIMIT)},
         transport, **kw,
     )
 
@@ -202,3 +204,29 @@ def lookup_observation(
         {"lat": F.col(lat_col), "lon": F.col(lon_col), "units": F.lit("metric")},
         transport, **kw,
     )
+
+
+def follow_album_pages(
+    artist_ids: DataFrame, id_col: str, transport: Transport, max_pages: int = 1, **kw
+) -> DataFrame:
+    """Album pages of every artist, following each artist's ``next`` link up to
+    ``max_pages`` pages.
+
+    Page 0 is fetched for every distinct id; page ``p`` only for the ids whose page
+    ``p - 1`` answered 200 with a ``next`` link. The loop runs at most ``max_pages`` times,
+    each a distributed fetch over the ids still paging.
+    """
+    pending = artist_ids.select(F.col(id_col).alias(id_col)).filter(F.col(id_col).isNotNull()).distinct()
+    pending = pending.withColumn("page", F.lit(0))
+    landed = None
+    for page in range(max_pages):
+        fetched = lookup_children(pending, id_col, "page", transport, **kw).checkpoint(eager=True)
+        landed = fetched if landed is None else landed.unionByName(fetched)
+        if page + 1 == max_pages:
+            break
+        pending = fetched.filter(
+            (F.col("status") == 200) & F.get_json_object("body", "$.next").isNotNull()
+        ).select(id_col, (F.col("page") + 1).alias("page"))
+        if pending.isEmpty():
+            break
+    return landed

@@ -119,3 +119,31 @@ def _is_dir(spark: SparkSession, path: str) -> bool:
     jpath = spark._jvm.org.apache.hadoop.fs.Path(path)
     fs = jpath.getFileSystem(spark._jsc.hadoopConfiguration())
     return bool(fs.exists(jpath) and fs.getFileStatus(jpath).isDirectory())
+
+
+def scan_table(
+    spark: SparkSession,
+    source: str,
+    query: str | None = None,
+    fmt: str | None = None,
+    options: dict[str, str] | None = None,
+    schema: T.StructType | None = None,
+) -> DataFrame:
+    """Read a warehouse table or a SQL query over it.
+
+    ``source`` is a catalog table name (``spark.table``), or a path read with ``fmt`` (any
+    format Spark has a connector for; a warehouse connector is just another format). With
+    ``query``, the source is registered as the temporary view ``source_table`` and the query
+    runs over it, so its filters and projections are pushed to the scan by the optimizer.
+    """
+    if fmt:
+        reader = spark.read.format(fmt).options(**(options or {}))
+        if schema is not None:
+            reader = reader.schema(schema)
+        df = reader.load(source)
+    else:
+        df = spark.table(source)
+    if query is None:
+        return df
+    df.createOrReplaceTempView("source_table")
+    return spark.sql(query)
