@@ -1,6 +1,6 @@
 """landfall: ingest, clean, merge and publish data with Spark.
 
-The package rebuilds four batch ETL jobs as Spark plans:
+The package runs four batch ETL jobs as Spark plans:
 
 * a monthly bike-trip report (``plans.bikes``),
 * an artist and album catalog loaded from landed search responses (``plans.catalog``),

@@ -74,8 +74,8 @@ def station_usage(
     is reduced to a handful of groups before the join, and the join input is the number
     of groups, not of trips.
 
-    Trips without a start station id are kept and counted as ``not_defined``, as the
-    report has always done; ``drop_missing_station`` leaves them out instead.
+    Trips without a start station id are kept and counted as ``not_defined`` by default;
+    ``drop_missing_station`` leaves them out instead.
     """
     kept = trips.filter(
         F.col("start_station_name").isNotNull() & F.col("usertype").isNotNull()

@@ -7,7 +7,7 @@ from pathlib import Path
 _HERE = Path(__file__).parent
 
 
-def reference_sql(name: str) -> str:
+def expected_sql(name: str) -> str:
     """The SQL text stating query ``name``'s result over tables registered under their names."""
     return (_HERE / f"{name}.sql").read_text()
 
