@@ -269,3 +269,27 @@ def approx_trip_duration_quantiles(spark: SparkSession, tables_dir: str) -> Data
             F.col("q")[1].cast("int").alias("p90"),
         )
     )
+
+
+def station_usage_month_over_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per month, start station name and user type: distinct trips, and the trips of the
+    calendar month before (null when there were none).
+
+    Built on the monthly totals of the all-months report, so the self-join pairs small
+    aggregates, never trips.
+    """
+    report = station_usage(
+        read_table(spark, tables_dir, "trips"), read_table(spark, tables_dir, "stations")
+    )
+    monthly = report.groupBy(
+        F.trunc("trip_date", "month").alias("month"), "start_station_name", "usertype"
+    ).agg(F.sum("trip_count").cast("long").alias("trips"))
+    before = monthly.select(
+        F.add_months("month", 1).alias("month"),
+        "start_station_name",
+        "usertype",
+        F.col("trips").alias("trips_month_before"),
+    )
+    return monthly.join(before, ["month", "start_station_name", "usertype"], "left").select(
+        "month", "start_station_name", "usertype", "trips", "trips_month_before"
+    )

@@ -120,6 +120,18 @@ def conformed(obs: DataFrame) -> tuple[DataFrame, DataFrame]:
     return typed.select("request_id", "run_id", *keyed.WEATHER_DATA.columns), rejects
 
 
+def weather_rejects_per_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per weather run and target column, how many observations did not fit the column."""
+    obs = read_table(spark, tables_dir, "weather_current")
+    _, rejects = conformed(obs)
+    runs = obs.select("request_id", "run_id")
+    return (
+        rejects.join(runs, "request_id")
+        .groupBy("run_id", "column")
+        .agg(F.count(F.lit(1)).alias("observations"))
+    )
+
+
 def conform_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Observations whose values do not fit the target's column types, per column."""
     _, rejects = conformed(read_table(spark, tables_dir, "weather_current"))
