@@ -387,3 +387,33 @@ def album_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per run, the album keys its load sets aside (first pages only), with the reason."""
     _, quarantined = album_increments(read_table(spark, tables_dir, "album_pages"))
     return quarantined.select("run_id", "id", "artist_id", "reason", "versions")
+
+
+def artist_follower_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per artist and run: followers and popularity of the artist as first match (the
+    run's newest search wins when it was searched several times), and the change since the
+    artist's previous run.
+
+    Each artist is first reduced to one row per run (a top-1 window limited per key before
+    the shuffle), so the change window holds at most one row per run for any artist.
+    """
+    from landfall.operators.clean import keep_first
+
+    fm = first_matches(read_table(spark, tables_dir, "artist_search")).join(
+        read_table(spark, tables_dir, "artist_search").select("request_id", "requested_at"),
+        "request_id",
+    ).filter(F.col("artist_id").isNotNull())
+    per_run = keep_first(
+        fm.select("artist_id", "run_id", "requested_at", "request_id", "followers_total", "popularity"),
+        ["artist_id", "run_id"],
+        [F.col("requested_at").desc(), F.col("request_id").desc()],
+    )
+    w = Window.partitionBy("artist_id").orderBy("run_id")
+    return per_run.select(
+        "artist_id",
+        "run_id",
+        "followers_total",
+        "popularity",
+        (F.col("followers_total") - F.lag("followers_total").over(w)).alias("followers_change"),
+        (F.col("popularity") - F.lag("popularity").over(w)).alias("popularity_change"),
+    )
