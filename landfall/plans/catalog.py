@@ -15,12 +15,7 @@ from pyspark.sql import functions as F
 
 from landfall.functions.dates import normalize_partial_date, release_date_outcome, repair_release_date
 from landfall.functions.nested import first_element, pluck
-from landfall.operators.merge import (
-    any_null,
-    latest_per_key,
-    quarantine,
-    replay_upserts,
-)
+from landfall.operators.merge import quarantine, replay_upserts
 from landfall.operators.sketches import approx_distinct
 from landfall.session import scratch_dir
 from landfall.sinks import keyed

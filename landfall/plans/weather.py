@@ -97,27 +97,13 @@ def conformed(obs: DataFrame) -> tuple[DataFrame, DataFrame]:
     vals = observation_values(obs).withColumn("_failing", _failing_columns())
     rejects = vals.select("request_id", F.explode("_failing").alias("column"))
     ok = vals.filter(F.size("_failing") == 0)
+    target_types = {f.name: f.dataType for f in keyed.WEATHER_DATA.schema.fields}
     typed = ok.select(
         "request_id",
         "run_id",
-        "city_name",
-        "country_code",
-        *[
-            F.col(c).cast(f"decimal({p},{s})").alias(c)
-            for c, (p, s) in DECIMAL_COLUMNS.items()
-            if c in ("lon", "lat")
-        ],
-        "dt",
-        "weather_desc",
-        *[
-            F.col(c).cast(f"decimal({p},{s})").alias(c)
-            for c, (p, s) in DECIMAL_COLUMNS.items()
-            if c not in ("lon", "lat", "wind_speed")
-        ],
-        F.col("humidity").cast("int").alias("humidity"),
-        F.col("wind_speed").cast("decimal(4,2)").alias("wind_speed"),
+        *[F.col(c).cast(target_types[c]).alias(c) for c in keyed.WEATHER_DATA.columns],
     )
-    return typed.select("request_id", "run_id", *keyed.WEATHER_DATA.columns), rejects
+    return typed, rejects
 
 
 def weather_rejects_per_run(spark: SparkSession, tables_dir: str) -> DataFrame:
