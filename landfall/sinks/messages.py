@@ -96,3 +96,39 @@ def delivery_tally(receipts: DataFrame, group: tuple[str, ...] = ("topic",)) ->
         F.count_if(F.col("error").isNull()).alias("delivered"),
         F.count_if(F.col("error").isNotNull()).alias("failed"),
     )
+
+
+def kafka_sender(producer_conf: dict[str, str], flush_timeout: float = 30.0) -> Sender:
+    """A sender for :func:`send_with_receipts` backed by a Kafka producer client.
+
+    The client library is imported inside the tasks, so only executors need it. Each batch
+    is produced asynchronously and flushed; the delivery report of every message becomes
+    its receipt (partition, offset, or the error text).
+    """
+
+    def send(topic: str, batch: pd.DataFrame) -> list[tuple[int | None, int | None, str | None]]:
+        try:
+            from confluent_kafka import Producer
+        except ImportError as exc:
+            raise RuntimeError("kafka_sender needs the confluent_kafka package on the executors") from exc
+        producer = Producer(dict(producer_conf))
+        results: list[tuple[int | None, int | None, str | None]] = [
+            (None, None, "not acknowledged")
+        ] * len(batch)
+
+        def on_delivery(index: int):
+            def report(err, msg):
+                if err is not None:
+                    results[index] = (None, None, str(err))
+                else:
+                    results[index] = (msg.partition(), msg.offset(), None)
+
+            return report
+
+        for i, (key, value) in enumerate(zip(batch["key"], batch["value"])):
+            producer.produce(topic, key=key, value=value, on_delivery=on_delivery(i))
+            producer.poll(0)
+        producer.flush(flush_timeout)
+        return results
+
+    return send

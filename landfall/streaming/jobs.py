@@ -265,13 +265,21 @@ def weather_stream_upsert(
 
 
 def start_snapshot_stream_publish(
-    searches: DataFrame, topic_path: str, log_path: str, checkpoint: str, available_now: bool = True
+    searches: DataFrame,
+    topic_path: str,
+    log_path: str,
+    checkpoint: str,
+    available_now: bool = True,
+    bootstrap_servers: str | None = None,
+    topic: str = "catalog.artists",
 ):
     """Publish, per landed run, the artist rows its increment loads as keyed JSON messages.
 
     A run's messages are derived from the logged rows of that whole run (its quarantine
-    needs all of them) and written under ``run_id=<run>``; a run that continues in a later
-    batch has its messages rewritten, never duplicated.
+    needs all of them). In a folder topic they are written under ``run_id=<run>``, so a run
+    that continues in a later batch has its messages rewritten, never duplicated. With
+    ``bootstrap_servers`` they go to Kafka instead, which is at-least-once: a run landing
+    in two batches, or a replayed batch, sends its messages again.
     """
     schema = T.StructType(
         [T.StructField("run_id", T.LongType())]
@@ -296,6 +304,14 @@ def start_snapshot_stream_publish(
             F.col("id").cast("string").alias("key"),
             json_value(keyed.ARTISTS.columns).alias("value"),
         )
+        if bootstrap_servers:
+            (
+                messages.select("key", "value").write.format("kafka")
+                .option("kafka.bootstrap.servers", bootstrap_servers)
+                .option("topic", topic)
+                .save()
+            )
+            return
         (
             messages.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")

@@ -132,3 +132,33 @@ def test_station_snapshot_never_multiplies_trips(spark, sf_dir, odd_dir):
         report = bikes.station_usage(trips, read_table(spark, d, "stations"))
         kept = trips.filter("start_station_name IS NOT NULL AND usertype IS NOT NULL").distinct().count()
         assert report.agg(F.sum("trip_count")).first()[0] == kept
+
+
+def test_kafka_sender_turns_delivery_reports_into_receipts(monkeypatch):
+    import sys
+    import types
+
+    import pandas as pd
+
+    from landfall.sinks.messages import kafka_sender
+
+    class FakeProducer:
+        # made-up client standing in for a Kafka producer: keys ending in 3 fail
+        def __init__(self, conf):
+            self.pending = []
+
+        def produce(self, topic, key, value, on_delivery):
+            self.pending.append((key, on_delivery))
+
+        def poll(self, timeout):
+            return 0
+
+        def flush(self, timeout):
+            for offset, (key, cb) in enumerate(self.pending):
+                msg = types.SimpleNamespace(partition=lambda: 1, offset=lambda o=offset: o)
+                cb("broker down" if key.endswith("3") else None, msg)
+
+    monkeypatch.setitem(sys.modules, "confluent_kafka", types.SimpleNamespace(Producer=FakeProducer))
+    send = kafka_sender({"bootstrap.servers": "unused:9092"})
+    batch = pd.DataFrame({"key": ["a1", "a2", "a3"], "value": ["{}", "{}", "{}"]})
+    assert send("t", batch) == [(1, 0, None), (1, 1, None), (None, None, "broker down")]
