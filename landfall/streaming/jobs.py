@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from landfall.functions.messages import json_value
-from landfall.operators.merge import latest_per_key, quarantine, upsert
+from landfall.operators.merge import any_null, quarantine, upsert
 from landfall.plans import bikes, catalog, weather
 from landfall.session import scratch_dir
 from landfall.sinks import keyed
@@ -151,6 +151,22 @@ ALBUM_UPSERT = StreamUpsert(keyed.ALBUMS, lambda pages: catalog.album_rows(pages
 WEATHER_UPSERT = StreamUpsert(keyed.WEATHER_DATA, lambda obs: weather.conformed(obs)[0].drop("request_id"))
 
 
+# Run that supplied a stored row's values; null for rows that came with the base table.
+SOURCE_RUN = "_source_run"
+
+
+def _with_source_run(spec: KeyedTableSpec) -> T.StructType:
+    return T.StructType(spec.stored_schema.fields + [T.StructField(SOURCE_RUN, T.LongType())])
+
+
+def _latest_valid(loadable: DataFrame, keys: list[str], values: list[str]) -> DataFrame:
+    """Per key, the values of the latest run that loaded it, and that run."""
+    best = F.max_by(F.struct("run_id", *values), "run_id")
+    return loadable.groupBy(*keys).agg(best.alias("_b")).select(
+        *keys, F.col("_b.run_id").alias(SOURCE_RUN), *[F.col("_b")[v].alias(v) for v in values]
+    )
+
+
 def start_keyed_stream_upsert(
     landed: DataFrame,
     job: StreamUpsert,
@@ -161,45 +177,89 @@ def start_keyed_stream_upsert(
     available_now: bool = True,
 ):
     """Start a stream that keeps the keyed table at ``table_path`` equal to ``base`` with
-    every landed run upserted in ``run_id`` order."""
+    every landed run upserted in ``run_id`` order.
+
+    Each batch logs its increment rows once (partitioned by run) and then reads back only
+    the logged rows of the runs it carries, so a run split over several batches is still
+    quarantined as a whole while the work per batch does not grow with the history. Every
+    stored row remembers the run that supplied it: a key takes the latest valid run of the
+    batch unless the stored run is newer. Only when the stored run itself turns out to
+    hold two different rows for the key (more of that run arrived later) is the key's whole
+    history read to find the run before it.
+    """
     spark = landed.sparkSession
     spec = job.spec
     keys, values = job.keys, spec.values
     keyed.ensure_table(spark, table_path, spec, base)
+    stored = _with_source_run(spec)
     log_schema = T.StructType(
-        [T.StructField("run_id", T.LongType())] + spec.stored_schema.fields
+        [T.StructField("run_id", T.LongType())]
+        + spec.schema.fields
+        + [T.StructField("batch_id", T.LongType())]
     )
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         s = batch.sparkSession
         rows = job.rows(batch).select("run_id", *spec.columns).distinct()
-        rows = rows.withColumn(spec.partition_col, spec.partition_expr().cast(spec.partition_type))
-        write_batch_once(rows, log_path, batch_id, [spec.partition_col])
-        touched = rows.select(*keys, spec.partition_col).distinct().checkpoint(eager=True)
+        write_batch_once(rows, log_path, batch_id, ["run_id"])
+        runs = [r[0] for r in rows.select("run_id").distinct().collect()]
+        if not runs:
+            return
+        log = s.read.schema(log_schema).parquet(log_path)
+        pairs = rows.select("run_id", *keys).distinct().checkpoint(eager=True)
+        run_rows = log.filter(F.col("run_id").isin(runs)).join(pairs, ["run_id", *keys], "left_semi")
+        loadable, quarantined = quarantine(run_rows, keys, values, ["run_id"])
+        best = _latest_valid(loadable, keys, values).withColumnRenamed(SOURCE_RUN, "_new_run")
+        conflicted = quarantined.filter(~any_null(keys)).select(
+            F.col("run_id").alias("_cur_run"), *keys
+        ).withColumn("_cur_bad", F.lit(True))
+
+        touched = (
+            pairs.filter(~any_null(keys)).select(*keys).distinct()
+            .withColumn(spec.partition_col, spec.partition_expr().cast(spec.partition_type))
+            .checkpoint(eager=True)
+        )
         parts = [r[0] for r in touched.select(spec.partition_col).distinct().collect()]
         if not parts:
             return
-        history = (
-            s.read.schema(log_schema.add("batch_id", T.LongType()))
-            .parquet(log_path)
-            .filter(F.col(spec.partition_col).isin(parts))
-            .join(touched.select(*keys), keys, "left_semi")
+        current_parts = s.read.schema(stored).parquet(table_path).filter(
+            F.col(spec.partition_col).isin(parts)
         )
-        loadable, _ = quarantine(history, keys, values, ["run_id"])
-        resolved = upsert(
-            base.join(touched.select(*keys), keys, "left_semi").select(*spec.columns),
-            latest_per_key(loadable, keys, values),
-            keys,
+        current = current_parts.join(touched.select(*keys), keys, "left_semi").select(
+            *keys, F.col(SOURCE_RUN).alias("_cur_run")
         )
-        current = s.read.schema(spec.stored_schema).parquet(table_path).filter(
-            F.col(spec.partition_col).isin(parts)
+        decided = (
+            touched.select(*keys)
+            .join(best, keys, "left")
+            .join(current, keys, "left")
+            .join(conflicted, [*keys, "_cur_run"], "left")
         )
-        merged = (
-            current.join(touched.select(*keys), keys, "left_anti")
+        take_new = F.col("_new_run").isNotNull() & (
+            F.col("_cur_run").isNull() | (F.col("_new_run") >= F.col("_cur_run"))
+        )
+        fallback_keys = decided.filter(~take_new & F.coalesce("_cur_bad", F.lit(False))).select(*keys)
+        taken = decided.filter(take_new).select(
+            *keys, *values, F.col("_new_run").alias(SOURCE_RUN)
+        )
+        history, _ = quarantine(
+            log.join(fallback_keys, keys, "left_semi"), keys, values, ["run_id"]
+        )
+        recovered = upsert(
+            base.join(fallback_keys, keys, "left_semi")
             .select(*spec.columns)
-            .unionByName(resolved.select(*spec.columns))
+            .withColumn(SOURCE_RUN, F.lit(None).cast("long")),
+            _latest_valid(history, keys, values),
+            keys,
+        )
+        replacement = taken.unionByName(recovered.select(*keys, *values, SOURCE_RUN))
+        changed = taken.select(*keys).unionByName(fallback_keys)
+        merged = (
+            current_parts.join(changed, keys, "left_anti")
+            .select(*spec.columns, SOURCE_RUN)
+            .unionByName(replacement.select(*spec.columns, SOURCE_RUN))
+            .withColumn(spec.partition_col, spec.partition_expr().cast(spec.partition_type))
+            .checkpoint(eager=True)
         )
-        merged = keyed.with_partition(merged, spec).checkpoint(eager=True)
         (
             keyed.clustered(merged, spec).write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")

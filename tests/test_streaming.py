@@ -5,6 +5,7 @@ Inputs are the sf0.01 tables split into several files; one file is one micro-bat
 after some files and restarted from its checkpoint when the rest arrive.
 """
 
+import datetime as dt
 from collections import Counter
 
 import pytest
@@ -108,3 +109,34 @@ def test_snapshot_stream_publish_restarts(spark, sf_dir, scratch):
         ).alias("value"),
     )
     assert _rows(got) == _rows(expected)
+
+
+def _search_row(request_id, run_id, artist_id, name, followers):
+    # made-up search response carrying one artist with one genre
+    body = (
+        '{"artists": {"items": [{"id": "%s", "name": "%s", "genres": ["rock"], '
+        '"followers": {"total": %d}, "popularity": 1}]}}' % (artist_id, name, followers)
+    )
+    return (request_id, run_id, name, "artist", dt.datetime(2025, 3, 1), 200, body)
+
+
+def test_stream_upsert_falls_back_when_a_stored_run_turns_out_conflicting(spark, scratch):
+    from landfall.sources.tables import ARTIST_SEARCH, ARTISTS
+
+    tables = f"{scratch}/tables"
+    spark.createDataFrame([("k", "K", "rock", 0, 0)], ARTISTS).write.parquet(f"{tables}/artists.parquet")
+    batches = [
+        [_search_row(1, 1, "k", "first", 10), _search_row(2, 1, "n", "new", 5)],
+        [_search_row(3, 2, "k", "second", 20), _search_row(4, 2, "n", "newer", 6)],
+        # more of run 2 arrives: k now has two different rows in run 2, n only one
+        [_search_row(5, 2, "k", "second-bis", 21), _search_row(6, 2, "n", "newer", 6)],
+    ]
+    out = f"{scratch}/out"
+    for rows in batches:
+        spark.createDataFrame(rows, ARTIST_SEARCH).coalesce(1).write.mode("append").parquet(
+            f"{tables}/artist_search.parquet"
+        )
+        got = jobs.artist_stream_upsert(spark, tables, out=out, max_files_per_trigger=1)
+    final = {r.id: (r.name, r.followers_total) for r in got.collect()}
+    assert final == {"k": ("first", 10), "n": ("newer", 6)}
+    assert _rows(got) == _rows(catalog.artist_history_replay(spark, tables))
