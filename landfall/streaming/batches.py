@@ -25,9 +25,12 @@ def write_batch_once(
     if path_exists(spark, final):
         return False
     staging = f"{root.rstrip('/')}/_staging/batch_id={batch_id}-{uuid.uuid4().hex[:12]}"
-    writer = df.write.mode("errorifexists")
     if partition_by:
+        # gather each partition value into few tasks: few files per folder
+        writer = df.hint("rebalance", *partition_by).write.mode("errorifexists")
         writer = writer.partitionBy(*partition_by)
+    else:
+        writer = df.write.mode("errorifexists")
     writer.parquet(staging)
     if not rename_path(spark, staging, final):
         delete_own_path(spark, staging)

@@ -154,6 +154,14 @@ WEATHER_UPSERT = StreamUpsert(keyed.WEATHER_DATA, lambda obs: weather.conformed(
 # Run that supplied a stored row's values; null for rows that came with the base table.
 SOURCE_RUN = "_source_run"
 
+# Run ids are scheduler stamps ``yyyymmddHH``; increment logs are partitioned by the stamp's
+# day, so a batch's runs map to one or two log folders however often runs happen.
+RUN_DAY = "run_day"
+
+
+def run_day(col: str = "run_id"):
+    return F.floor(F.col(col) / 100).cast("long")
+
 
 def _with_source_run(spec: KeyedTableSpec) -> T.StructType:
     return T.StructType(spec.stored_schema.fields + [T.StructField(SOURCE_RUN, T.LongType())])
@@ -195,19 +203,21 @@ def start_keyed_stream_upsert(
     log_schema = T.StructType(
         [T.StructField("run_id", T.LongType())]
         + spec.schema.fields
-        + [T.StructField("batch_id", T.LongType())]
+        + [T.StructField("batch_id", T.LongType()), T.StructField(RUN_DAY, T.LongType())]
     )
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         s = batch.sparkSession
-        rows = job.rows(batch).select("run_id", *spec.columns).distinct()
-        write_batch_once(rows, log_path, batch_id, ["run_id"])
-        runs = [r[0] for r in rows.select("run_id").distinct().collect()]
-        if not runs:
+        rows = job.rows(batch).select("run_id", *spec.columns).distinct().withColumn(RUN_DAY, run_day())
+        write_batch_once(rows, log_path, batch_id, [RUN_DAY])
+        pairs = rows.select(RUN_DAY, "run_id", *keys).distinct().checkpoint(eager=True)
+        days = [r[0] for r in pairs.select(RUN_DAY).distinct().collect()]
+        if not days:
             return
         log = s.read.schema(log_schema).parquet(log_path)
-        pairs = rows.select("run_id", *keys).distinct().checkpoint(eager=True)
-        run_rows = log.filter(F.col("run_id").isin(runs)).join(pairs, ["run_id", *keys], "left_semi")
+        run_rows = log.filter(F.col(RUN_DAY).isin(days)).join(
+            pairs, [RUN_DAY, "run_id", *keys], "left_semi"
+        )
         loadable, quarantined = quarantine(run_rows, keys, values, ["run_id"])
         best = _latest_valid(loadable, keys, values).withColumnRenamed(SOURCE_RUN, "_new_run")
         conflicted = quarantined.filter(~any_null(keys)).select(
