@@ -6,12 +6,14 @@ a run's increments, and writing and publishing the CSV report.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from landfall.plans import catalog, weather
 from landfall.plans.bikes import REPORT_KEYS, station_usage
-from landfall.operators.clean import filter_month
+from landfall.operators.clean import filter_month, month_bounds
 from landfall.session import scratch_dir
 from landfall.sinks import keyed
 from landfall.sinks.messages import publish_messages as publish
@@ -103,14 +105,17 @@ def write_csv(spark: SparkSession, tables_dir: str, month: str = "2016-08") -> D
 
 
 def publish_report(spark: SparkSession, tables_dir: str, month: str = "2016-08") -> DataFrame:
-    """Publish the monthly report twice under one name next to a sibling report; the
-    second publication replaces the first and the sibling stays. Returns the published
-    report read back."""
+    """Publish the report of the month before ``month`` under its own name and under a
+    fixed current-report name, then publish ``month``'s report under the fixed name: it
+    replaces the earlier one there, and the dated report next to it stays. Returns the
+    current report read back."""
+    start, _ = month_bounds(month)
+    before = (start.replace(day=1) - dt.timedelta(days=1)).strftime("%Y-%m")
     folder = scratch_dir(spark, "published")
-    report = _month_report(spark, tables_dir, month)
-    publish_csv(report.limit(0), folder, "station_usage_sibling.csv")
-    publish_csv(report.filter(F.col("usertype") == "Customer"), folder, "station_usage.csv")
-    path = publish_csv(report, folder, "station_usage.csv")
+    earlier = _month_report(spark, tables_dir, before)
+    publish_csv(earlier, folder, f"station_usage_{before}.csv")
+    publish_csv(earlier, folder, "station_usage_current.csv")
+    path = publish_csv(_month_report(spark, tables_dir, month), folder, "station_usage_current.csv")
     return spark.read.schema(REPORT_SCHEMA).options(**REPORT_CSV_OPTIONS).csv(path)
 
 

@@ -140,3 +140,36 @@ def test_weather_decimals_round_half_away_from_zero_and_reject_overflow(spark):
     assert got[1].weather_desc == "Rain, Mist"
     assert got[1].dt == dt.datetime(2025, 5, 28, 12, 0, 0)
     assert set(got) == {1, 2, 4}
+
+
+def test_failed_merge_leaves_the_table_as_it_was(spark, scratch):
+    import pytest
+
+    path = f"{scratch}/albums"
+    seed = spark.createDataFrame(
+        [(f"al{i}", f"n{i}", i, dt.date(2000, 1, 1), f"ar{i % 3}") for i in range(50)],
+        keyed.ALBUMS.schema,
+    )
+    keyed.ensure_table(spark, path, keyed.ALBUMS, seed)
+    before = _set(keyed.read_keyed(spark, path, keyed.ALBUMS))
+    # an increment whose evaluation fails part-way (division by zero under ANSI mode)
+    bad = spark.createDataFrame([(f"al{i}", "x", i, None, "ar0") for i in range(5)], keyed.ALBUMS.schema)
+    bad = bad.withColumn("total_tracks", (F.lit(1) / (F.col("total_tracks") - 3)).cast("int"))
+    with pytest.raises(Exception):
+        keyed.merge_into(spark, path, keyed.ALBUMS, bad)
+    assert _set(keyed.read_keyed(spark, path, keyed.ALBUMS)) == before
+
+
+def test_results_do_not_depend_on_partitioning(spark, sf_dir):
+    from landfall.plans import bikes
+    from landfall.sources.tables import read_table
+
+    trips = read_table(spark, sf_dir, "trips")
+    stations = read_table(spark, sf_dir, "stations")
+    baseline = _set(bikes.station_usage(trips, stations))
+    for n in (1, 5, 13):
+        assert _set(bikes.station_usage(trips.repartition(n), stations.repartition(n))) == baseline
+    loadable, _ = quarantine(
+        read_table(spark, sf_dir, "artists").withColumn("run_id", F.lit(1)), KEYS, VALUES, ["run_id"]
+    )
+    assert _set(loadable.repartition(7)) == _set(loadable)
