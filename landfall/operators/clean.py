@@ -37,14 +37,22 @@ def distinct_rows(df: DataFrame) -> DataFrame:
     return df.distinct()
 
 
-def keep_first(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
-    """One row per key: the first by ``order``, remaining columns breaking any tie.
-
-    ``row_number() == 1`` plans as a window group limit, which keeps only the best row per
-    key on the map side before the shuffle, so a key with very many rows does not pile up
-    in one task.
+def keep_first(
+    df: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[Column],
+    tiebreak: Sequence[str] | None = None,
+) -> DataFrame:
+    """One row per key: the first by ``order``, then by the ``tiebreak`` columns.
+
+    ``tiebreak`` defaults to every non-key column, which makes the choice deterministic
+    whatever the data; pass ``[]`` when ``order`` is already total (it ends in a unique
+    column). ``row_number() == 1`` plans as a window group limit, which keeps only the best
+    row per key on the map side before the shuffle, so a key with very many rows does not
+    pile up in one task.
     """
-    rest = [F.col(c).asc_nulls_first() for c in df.columns if c not in keys]
+    ties = [c for c in df.columns if c not in keys] if tiebreak is None else list(tiebreak)
+    rest = [F.col(c).asc_nulls_first() for c in ties]
     w = Window.partitionBy(*keys).orderBy(*order, *rest)
     return (
         df.withColumn("_first_rank", F.row_number().over(w))

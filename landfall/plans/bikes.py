@@ -37,6 +37,7 @@ NOT_DEFINED = "not_defined"
 def latest_station_snapshot(stations: DataFrame) -> DataFrame:
     """One row per ``station_id``: latest ``last_reported``, then smallest ``rental_methods``
     (nulls last), then smallest ``name``."""
+    ordered = ["last_reported", "rental_methods", "name"]
     return keep_first(
         stations,
         ["station_id"],
@@ -45,6 +46,7 @@ def latest_station_snapshot(stations: DataFrame) -> DataFrame:
             F.col("rental_methods").asc_nulls_last(),
             F.col("name").asc_nulls_last(),
         ],
+        [c for c in stations.columns if c not in ordered and c != "station_id"],
     )
 
 

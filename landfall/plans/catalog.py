@@ -402,6 +402,7 @@ def artist_follower_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
         fm.select("artist_id", "run_id", "requested_at", "request_id", "followers_total", "popularity"),
         ["artist_id", "run_id"],
         [F.col("requested_at").desc(), F.col("request_id").desc()],
+        [],  # request ids are unique
     )
     w = Window.partitionBy("artist_id").orderBy("run_id")
     return per_run.select(

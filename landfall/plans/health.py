@@ -77,6 +77,7 @@ def lookup_failures(spark: SparkSession, tables_dir: str) -> DataFrame:
         ),
         ["source", "lookup_key"],
         [F.col("requested_at").desc(), F.col("request_id").desc()],
+        [],  # request ids are unique within a source
     )
     return newest.filter(F.col("outcome") != "ok").select(
         "source", "lookup_key", "outcome", "status", "request_id"

@@ -186,6 +186,7 @@ def weather_latest_per_place(spark: SparkSession, tables_dir: str) -> DataFrame:
         read_table(spark, tables_dir, "weather_data"),
         ["country_code", "lon", "lat"],
         [F.col("dt").desc_nulls_last()],
+        [],  # (place, dt) is the table's key: no ties
     )
 
 
@@ -236,6 +237,7 @@ def geocode_first_match(spark: SparkSession, tables_dir: str) -> DataFrame:
         answered.select("city", "country", "requested_at", "request_id", "candidates", "outcome"),
         ["city", "country"],
         [F.col("requested_at").desc(), F.col("request_id").desc()],
+        [],  # request ids are unique
     ).filter(F.col("outcome") == "ok")
     first = first_element(F.col("candidates"))
     return newest.select(
