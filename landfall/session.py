@@ -7,22 +7,29 @@ writes and per-run working tables all live under the shared folder the cluster n
 
 from __future__ import annotations
 
+import logging
 import uuid
 
 from pyspark.sql import SparkSession
 
+log = logging.getLogger(__name__)
+
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The session's reliable checkpoint folder, registering ``spark.checkpoint.dir`` if needed."""
+    """The session's reliable checkpoint folder, registering ``spark.checkpoint.dir`` if needed.
+
+    When the session names no checkpoint folder, one below the SQL warehouse folder (the
+    cluster's shared table storage) is used, with a warning.
+    """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder every executor can reach"
-        )
+        warehouse = spark.conf.get("spark.sql.warehouse.dir")
+        configured = f"{warehouse.rstrip('/')}/_landfall_checkpoints"
+        log.warning("spark.checkpoint.dir is not set; checkpointing below %s", configured)
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir()
 
