@@ -2,12 +2,12 @@
 
 * Station usage: trips arrive as a stream; identical rows count once however far apart they
   arrive (stateful de-duplication), and running counts per report group are upserted
-  into a report table partitioned by trip date.
+  into a report table partitioned by month.
 * Keyed upserts (artists, albums, weather): each micro-batch's increment rows are logged
-  once per batch; the keys it touches are then recomputed from the log (all runs, each
-  run quarantined as a whole) and the partitions holding them rewritten. A run split
-  across batches, a replayed batch, or a restart therefore gives the same table as
-  applying the runs in order in batch.
+  once; the runs the batch carries are read back whole from the log and quarantined, and
+  only the partitions holding touched keys are rewritten. A run split across batches, a
+  replayed batch, or a restart therefore gives the same table as applying the runs in
+  order in batch.
 * Snapshot publishing: the artist rows each landed run loads, as keyed JSON messages per run.
 * Delivery tally: running sent, delivered and failed counts per run and topic.
 """
