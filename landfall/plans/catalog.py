@@ -107,11 +107,13 @@ def load_artists(
     run_id: int,
     staging_path: str,
     seed: DataFrame | None = None,
+    quarantine_path: str | None = None,
 ) -> dict:
     """Load one run into the keyed artists table at ``target_path``.
 
     Creates the table if missing, stages the run's increment, and upserts it. Quarantined
-    keys and failed requests are returned for inspection; they never reach the table.
+    keys and failed requests never reach the table; they are returned, and written below
+    ``quarantine_path`` (``keys`` and ``requests``, by run) when it is given.
     """
     keyed.ensure_table(spark, target_path, keyed.ARTISTS, seed)
     run = searches.filter(F.col("run_id") == run_id)
@@ -121,8 +123,11 @@ def load_artists(
     staged = spark.read.schema(keyed.ARTISTS.schema).parquet(staging_path)
     keyed.merge_into(spark, target_path, keyed.ARTISTS, staged, materialized=True)
     failed = parse_searches(run).filter(F.col("outcome") != "ok").select(
-        "request_id", "query", "status", "outcome"
+        "run_id", "request_id", "query", "status", F.col("outcome").alias("reason")
     )
+    if quarantine_path:
+        keyed.write_quarantine(quarantined, f"{quarantine_path}/keys")
+        keyed.write_quarantine(failed, f"{quarantine_path}/requests")
     return {"quarantined": quarantined, "failed_requests": failed}
 
 
@@ -134,6 +139,7 @@ def artist_genre_load(spark: SparkSession, tables_dir: str, run_id: int | None =
     load_artists(
         spark, searches, f"{work}/catalog/artists", run, f"{work}/staging/artists_inc",
         seed=read_table(spark, tables_dir, "artists"),
+        quarantine_path=f"{work}/quarantine/artists",
     )
     return keyed.read_keyed(spark, f"{work}/catalog/artists", keyed.ARTISTS)
 
@@ -327,8 +333,12 @@ def load_albums(
     staging_path: str,
     max_pages: int = 1,
     seed: DataFrame | None = None,
+    quarantine_path: str | None = None,
 ) -> dict:
-    """Load one run of album pages into the keyed albums table at ``target_path``."""
+    """Load one run of album pages into the keyed albums table at ``target_path``.
+
+    Quarantined keys and failed requests are returned, and written below
+    ``quarantine_path`` by run when it is given."""
     keyed.ensure_table(spark, target_path, keyed.ALBUMS, seed)
     run = pages.filter(F.col("run_id") == run_id)
     loadable, quarantined = album_increments(run, max_pages)
@@ -337,7 +347,10 @@ def load_albums(
     keyed.merge_into(spark, target_path, keyed.ALBUMS, staged, materialized=True)
     failed = parse_album_pages(run).filter(
         (F.col("status") != 200) | ~F.col("parsed")
-    ).select("request_id", "artist_id", "page", "status", "outcome")
+    ).select("run_id", "request_id", "artist_id", "page", "status", F.col("outcome").alias("reason"))
+    if quarantine_path:
+        keyed.write_quarantine(quarantined, f"{quarantine_path}/keys")
+        keyed.write_quarantine(failed, f"{quarantine_path}/requests")
     return {"quarantined": quarantined, "failed_requests": failed}
 
 
@@ -351,6 +364,7 @@ def album_artist_load(
     load_albums(
         spark, pages, f"{work}/catalog/albums", run, f"{work}/staging/albums_inc", max_pages,
         seed=read_table(spark, tables_dir, "albums"),
+        quarantine_path=f"{work}/quarantine/albums",
     )
     return keyed.read_keyed(spark, f"{work}/catalog/albums", keyed.ALBUMS)
 

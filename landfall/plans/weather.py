@@ -142,11 +142,19 @@ def load_observations(
     target_path: str,
     staging_path: str,
     seed: DataFrame | None = None,
+    quarantine_path: str | None = None,
 ) -> dict:
-    """Load landed observations as one increment into the weather table at ``target_path``."""
+    """Load landed observations as one increment into the weather table at ``target_path``.
+
+    Rejected values (with the column) and quarantined keys are returned, and written below
+    ``quarantine_path`` when it is given (rejects by run)."""
     keyed.ensure_table(spark, target_path, keyed.WEATHER_DATA, seed)
     typed, rejects = conformed(observations)
     loadable, quarantined = quarantine(typed.drop("request_id", "run_id"), KEYS, VALUES)
+    if quarantine_path:
+        runs = observations.select("request_id", "run_id")
+        keyed.write_quarantine(rejects.join(runs, "request_id"), f"{quarantine_path}/rejects")
+        quarantined.write.mode("overwrite").parquet(f"{quarantine_path}/keys")
     keyed.stage_increment(loadable, staging_path)
     staged = spark.read.schema(keyed.WEATHER_DATA.schema).parquet(staging_path)
     dates = keyed.merge_into(spark, target_path, keyed.WEATHER_DATA, staged, materialized=True)
@@ -162,6 +170,7 @@ def weather_observation_load(spark: SparkSession, tables_dir: str) -> DataFrame:
         f"{work}/weather/weather_data",
         f"{work}/staging/weather_data_inc",
         seed=read_table(spark, tables_dir, "weather_data"),
+        quarantine_path=f"{work}/quarantine/weather_data",
     )
     return keyed.read_keyed(spark, f"{work}/weather/weather_data", keyed.WEATHER_DATA)
 

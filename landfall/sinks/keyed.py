@@ -145,3 +145,15 @@ def merge_into(
         .parquet(path)
     )
     return len(touched)
+
+
+def write_quarantine(rows: DataFrame, path: str, partition_col: str = "run_id") -> None:
+    """Set-aside rows of a load (bad keys, failed requests, rejected values) with their
+    reason, one partition per run; reloading a run replaces that run's partition only."""
+    (
+        rows.hint("rebalance", partition_col)
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(partition_col)
+        .parquet(path)
+    )

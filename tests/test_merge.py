@@ -173,3 +173,24 @@ def test_results_do_not_depend_on_partitioning(spark, sf_dir):
         read_table(spark, sf_dir, "artists").withColumn("run_id", F.lit(1)), KEYS, VALUES, ["run_id"]
     )
     assert _set(loadable.repartition(7)) == _set(loadable)
+
+
+def test_load_writes_quarantine_with_reasons(spark, sf_dir, scratch):
+    from landfall.plans import catalog
+    from landfall.sources.landed import parse_searches
+    from landfall.sources.tables import read_table
+
+    searches = read_table(spark, sf_dir, "artist_search")
+    runs = [r.run_id for r in searches.groupBy("run_id").count().orderBy("run_id").collect()]
+    for run in runs[:2] + runs[:1]:  # the first run loaded twice
+        catalog.load_artists(
+            spark, searches, f"{scratch}/artists", run, f"{scratch}/stage",
+            seed=read_table(spark, sf_dir, "artists"), quarantine_path=f"{scratch}/q",
+        )
+    keys = spark.read.parquet(f"{scratch}/q/keys")
+    requests = spark.read.parquet(f"{scratch}/q/requests")
+    expected = catalog.artist_quarantine(spark, sf_dir).filter(F.col("run_id").isin(runs[:2]))
+    assert _set(keys.select(*expected.columns)) == _set(expected)
+    assert set(r.reason for r in requests.collect()) <= {"http_error", "corrupt", "empty"}
+    failed = searches.filter(F.col("run_id").isin(runs[:2]))
+    assert requests.count() == parse_searches(failed).filter("outcome <> 'ok'").count()
