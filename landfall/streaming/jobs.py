@@ -183,10 +183,15 @@ def start_keyed_stream_upsert(
     log_path: str,
     checkpoint: str,
     available_now: bool = True,
+    quarantine_path: str | None = None,
 ):
     """Start a stream that keeps the keyed table at ``table_path`` equal to ``base`` with
     every landed run upserted in ``run_id`` order.
 
+    Quarantined keys (with reason and the number of distinct rows seen so far) are written
+    once per batch below ``quarantine_path`` when given; a key, once conflicting within a
+    run, stays quarantined, so the newest record per (run, key) is the current one.
+
     Each batch logs its increment rows once (partitioned by run) and then reads back only
     the logged rows of the runs it carries, so a run split over several batches is still
     quarantined as a whole while the work per batch does not grow with the history. Every
@@ -215,10 +220,15 @@ def start_keyed_stream_upsert(
         if not days:
             return
         log = s.read.schema(log_schema).parquet(log_path)
-        run_rows = log.filter(F.col(RUN_DAY).isin(days)).join(
-            pairs, [RUN_DAY, "run_id", *keys], "left_semi"
-        )
+        day_rows = log.filter(F.col(RUN_DAY).isin(days)).alias("l")
+        # null-safe on the key, so rows with a null key part reach the quarantine too
+        same = [F.col(f"l.{c}") == F.col(f"p.{c}") for c in (RUN_DAY, "run_id")] + [
+            F.col(f"l.{k}").eqNullSafe(F.col(f"p.{k}")) for k in keys
+        ]
+        run_rows = day_rows.join(pairs.alias("p"), same, "left_semi")
         loadable, quarantined = quarantine(run_rows, keys, values, ["run_id"])
+        if quarantine_path:
+            write_batch_once(quarantined, quarantine_path, batch_id)
         best = _latest_valid(loadable, keys, values).withColumnRenamed(SOURCE_RUN, "_new_run")
         conflicted = quarantined.filter(~any_null(keys)).select(
             F.col("run_id").alias("_cur_run"), *keys
@@ -299,6 +309,7 @@ def _stream_upsert(
         table,
         f"{root}/_increments",
         checkpoint_location(spark, root),
+        quarantine_path=f"{root}/_quarantine",
     )
     run_to_completion(q)
     return keyed.read_keyed(spark, table, job.spec)

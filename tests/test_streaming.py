@@ -140,3 +140,16 @@ def test_stream_upsert_falls_back_when_a_stored_run_turns_out_conflicting(spark,
     final = {r.id: (r.name, r.followers_total) for r in got.collect()}
     assert final == {"k": ("first", 10), "n": ("newer", 6)}
     assert _rows(got) == _rows(catalog.artist_history_replay(spark, tables))
+
+
+def test_stream_upsert_keeps_its_quarantine(spark, sf_dir, scratch):
+    _copy(spark, sf_dir, scratch, ["artists"])
+    got, tables = _run_in_two_steps(
+        spark, sf_dir, scratch, "artist_search", F.col("request_id"), jobs.artist_stream_upsert
+    )
+    records = spark.read.parquet(f"{scratch}/out/_quarantine")
+    # the newest record per (run, key) is the current one
+    latest = records.groupBy("run_id", "id", "genres").agg(
+        F.max_by(F.struct("reason", "versions"), "batch_id").alias("r")
+    ).select("run_id", "id", "genres", "r.reason", "r.versions")
+    assert _rows(latest) == _rows(catalog.artist_quarantine(spark, tables))
