@@ -12,6 +12,11 @@ def first_element(arr: Column) -> Column:
     return F.get(arr, 0)
 
 
+def count_elements(arr: Column) -> Column:
+    """Number of elements; 0 for a missing array (never -1, whatever the session's settings)."""
+    return F.when(arr.isNull(), F.lit(0)).otherwise(F.size(arr))
+
+
 def pluck(arr: Column, field: str, element_type: T.DataType = T.StringType()) -> Column:
     """One field of every element, in order; a missing array gives an empty array."""
     return F.coalesce(

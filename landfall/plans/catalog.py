@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from landfall.functions.dates import normalize_partial_date, release_date_outcome, repair_release_date
-from landfall.functions.nested import first_element, pluck
+from landfall.functions.nested import count_elements, first_element, pluck
 from landfall.operators.merge import quarantine, replay_upserts
 from landfall.operators.sketches import approx_distinct
 from landfall.session import scratch_dir
@@ -78,16 +78,14 @@ def artist_first_match(spark: SparkSession, tables_dir: str) -> DataFrame:
         "name",
         "followers_total",
         "popularity",
-        F.coalesce(F.size("genres"), F.lit(0)).cast("int").alias("n_genres"),
+        count_elements(F.col("genres")).cast("int").alias("n_genres"),
     )
 
 
 def parse_json_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Outcome of every landed artist search and how many candidates it held."""
     parsed = parse_searches(read_table(spark, tables_dir, "artist_search"))
-    n = F.when(
-        F.col("outcome").isin("ok", "empty"), F.coalesce(F.size("items"), F.lit(0))
-    ).cast("int")
+    n = F.when(F.col("outcome").isin("ok", "empty"), count_elements(F.col("items"))).cast("int")
     return parsed.select("request_id", "outcome", n.alias("n_items"))
 
 

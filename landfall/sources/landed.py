@@ -119,7 +119,7 @@ def outcome(status: Column, parsed_ok: Column, has_result: Column | None) -> Col
 
 
 def _non_empty(arr: Column) -> Column:
-    return F.coalesce(F.size(arr) > 0, F.lit(False))
+    return arr.isNotNull() & (F.size(arr) > 0)
 
 
 def parse_searches(df: DataFrame) -> DataFrame:
