@@ -4,6 +4,8 @@ import datetime as dt
 import decimal
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -111,3 +113,52 @@ def test_keyed_json_writes_null_fields_and_dates(spark):
     row = encode_keyed_json(df, ["id"]).first()
     assert row.key == "a1"
     assert json.loads(row.value) == {"id": "a1", "name": None, "n": 3, "d": "1994-01-01", "x": 1.5}
+
+
+def _python_repair(raw):
+    """Plain-Python statement of the repair rule, for comparison."""
+    import re
+
+    if raw is None:
+        return None, None
+    s = re.sub(r"\A[ \t\n\r\f\v]+|[ \t\n\r\f\v]+\Z", "", raw)
+    if re.fullmatch(r"[0-9]{4}", s):
+        n = s + "-01-01"
+    elif re.fullmatch(r"[0-9]{4}-[0-9]{2}", s):
+        n = s + "-01"
+    elif re.fullmatch(r"[0-9]{4}-[0-9]{2}-[0-9]{2}", s):
+        n = s
+    else:
+        return None, None
+    try:
+        d = dt.date(int(n[:4]), int(n[5:7]), int(n[8:10]))
+    except ValueError:
+        return n, None
+    ok = dt.date(1677, 9, 22) <= d <= dt.date(2262, 4, 11)
+    return n, d if ok else None
+
+
+_digits = st.text(alphabet="0123456789", min_size=1, max_size=4)
+_raw_dates = st.one_of(
+    st.none(),
+    st.builds(
+        lambda pre, y, m, d, post, shape: pre
+        + {"y": y, "m": f"{y}-{m}", "d": f"{y}-{m}-{d}"}[shape]
+        + post,
+        st.sampled_from(["", " ", "\t", "\n "]),
+        _digits,
+        _digits,
+        _digits,
+        st.sampled_from(["", " ", "\n", "x"]),
+        st.sampled_from(["y", "m", "d"]),
+    ),
+    st.text(max_size=12),
+)
+
+
+@settings(max_examples=20, deadline=None)
+@given(raws=st.lists(_raw_dates, min_size=1, max_size=40))
+def test_release_date_repair_matches_plain_python(spark, raws):
+    df = spark.createDataFrame([(r,) for r in raws], "raw string")
+    got = df.select(normalize_partial_date("raw").alias("n"), repair_release_date("raw").alias("d")).collect()
+    assert [(r.n, r.d) for r in got] == [_python_repair(r) for r in raws]
