@@ -194,3 +194,23 @@ def test_load_writes_quarantine_with_reasons(spark, sf_dir, scratch):
     assert set(r.reason for r in requests.collect()) <= {"http_error", "corrupt", "empty"}
     failed = searches.filter(F.col("run_id").isin(runs[:2]))
     assert requests.count() == parse_searches(failed).filter("outcome <> 'ok'").count()
+
+
+@settings(max_examples=15, deadline=None)
+@given(rows=rows_strategy)
+def test_quarantine_matches_plain_python(spark, rows):
+    data = spark.createDataFrame(rows, "run_id int, " + SCHEMA)
+    loadable, bad = quarantine(data, KEYS, VALUES, ["run_id"])
+    versions: dict = {}
+    for run, i, g, name, f, p in set(rows):
+        versions.setdefault((run, i, g), set()).add((name, f, p))
+    want_ok, want_bad = [], []
+    for (run, i, g), vs in versions.items():
+        if g is None or i is None:
+            want_bad.append((run, i, g, "null_key", len(vs)))
+        elif len(vs) > 1:
+            want_bad.append((run, i, g, "duplicate_key", len(vs)))
+        else:
+            want_ok.append((run, i, g, *next(iter(vs))))
+    assert sorted(map(tuple, loadable.collect()), key=str) == sorted(want_ok, key=str)
+    assert sorted(map(tuple, bad.collect()), key=str) == sorted(want_bad, key=str)
