@@ -63,3 +63,42 @@ def test_report_can_leave_out_trips_without_station(spark, sf_dir):
         .distinct().count()
     )
     assert missing > 0 and full - kept == missing
+
+
+def test_station_report_edge_cases_on_small_rows(spark):
+    import datetime as dt
+
+    from landfall.operators.clean import filter_month
+    from landfall.sources.tables import STATIONS, TRIPS
+
+    def trip(start, station_id, name, usertype, bike):
+        return (600, start, start, station_id, name, 0.0, 0.0, 1, "End", 0.0, 0.0, bike, usertype, 1990, "male", None)
+
+    aug = dt.datetime(2016, 8, 1, 0, 0, 0)
+    trips = spark.createDataFrame(
+        [
+            trip(aug, 72, "A St", "Subscriber", 1),
+            trip(aug, 72, "A St", "Subscriber", 1),  # exact repeat: counted once
+            trip(aug, 72, "A St", "Subscriber", 2),  # differs only in bike: counted
+            trip(aug, None, "B St", "Customer", 3),  # no station id: not_defined
+            trip(aug, 73, "C St", None, 4),  # no user type: left out
+            trip(aug, 99, "D St", "Customer", 5),  # unknown station: not_defined
+            trip(dt.datetime(2016, 9, 1), 72, "A St", "Subscriber", 6),  # next month: out
+        ],
+        TRIPS,
+    )
+    snap = dt.datetime(2016, 9, 1)
+    stations = spark.createDataFrame(
+        [
+            ("72", "A St", None, 0.0, 0.0, None, "KEY", 1, 1, 1, True, True, snap),
+            ("72", "A St", None, 0.0, 0.0, None, "CREDITCARD", 1, 1, 1, True, True, snap - dt.timedelta(days=1)),
+            ("072", "A St", None, 0.0, 0.0, None, "ZERO", 1, 1, 1, True, True, snap),  # not decimal text
+        ],
+        STATIONS,
+    )
+    report = bikes.station_usage(filter_month(trips, "starttime", "2016-08"), stations)
+    assert sorted(tuple(r) for r in report.collect()) == [
+        (dt.date(2016, 8, 1), "A St", "Subscriber", "KEY", 2),
+        (dt.date(2016, 8, 1), "B St", "Customer", "not_defined", 1),
+        (dt.date(2016, 8, 1), "D St", "Customer", "not_defined", 1),
+    ]
