@@ -157,3 +157,34 @@ def write_quarantine(rows: DataFrame, path: str, partition_col: str = "run_id")
         .partitionBy(partition_col)
         .parquet(path)
     )
+
+
+def merge_statement(table: str, source_view: str, keys: list[str] | tuple[str, ...], columns: list[str]) -> str:
+    """``MERGE INTO`` text upserting ``source_view`` into ``table`` on ``keys``: matched keys
+    take every other column (nulls included), new keys are inserted, nothing is deleted."""
+    def q(c: str) -> str:
+        return f"`{c}`"
+
+    on = " AND ".join(f"t.{q(k)} = s.{q(k)}" for k in keys)
+    updates = ", ".join(f"t.{q(c)} = s.{q(c)}" for c in columns if c not in keys)
+    cols = ", ".join(q(c) for c in columns)
+    vals = ", ".join(f"s.{q(c)}" for c in columns)
+    return (
+        f"MERGE INTO {table} AS t USING {source_view} AS s ON {on} "
+        f"WHEN MATCHED THEN UPDATE SET {updates} "
+        f"WHEN NOT MATCHED THEN INSERT ({cols}) VALUES ({vals})"
+    )
+
+
+def merge_into_catalog_table(
+    spark: SparkSession, table: str, spec: KeyedTableSpec, increment: DataFrame
+) -> None:
+    """Upsert an increment (unique, non-null keys) into a catalog table that supports
+    ``MERGE INTO`` (a table format with row-level updates); plain parquet tables do not,
+    and use :func:`merge_into` instead."""
+    view = f"landfall_increment_{spec.name}"
+    increment.select(*spec.columns).createOrReplaceTempView(view)
+    try:
+        spark.sql(merge_statement(table, view, spec.keys, spec.columns))
+    finally:
+        spark.catalog.dropTempView(view)

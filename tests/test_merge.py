@@ -214,3 +214,14 @@ def test_quarantine_matches_plain_python(spark, rows):
             want_ok.append((run, i, g, *next(iter(vs))))
     assert sorted(map(tuple, loadable.collect()), key=str) == sorted(want_ok, key=str)
     assert sorted(map(tuple, bad.collect()), key=str) == sorted(want_bad, key=str)
+
+
+def test_merge_statement_text():
+    sql = keyed.merge_statement("catalog.artists", "inc", ("id", "genres"), keyed.ARTISTS.columns)
+    assert sql == (
+        "MERGE INTO catalog.artists AS t USING inc AS s ON t.`id` = s.`id` AND t.`genres` = s.`genres` "
+        "WHEN MATCHED THEN UPDATE SET t.`name` = s.`name`, t.`followers_total` = s.`followers_total`, "
+        "t.`popularity` = s.`popularity` "
+        "WHEN NOT MATCHED THEN INSERT (`id`, `name`, `genres`, `followers_total`, `popularity`) "
+        "VALUES (s.`id`, s.`name`, s.`genres`, s.`followers_total`, s.`popularity`)"
+    )
