@@ -56,8 +56,17 @@ def validate_item_type(item_type: str) -> str:
     return item_type
 
 
+# Status landed when no HTTP response arrived at all (connection error, timeout).
+NO_RESPONSE = 0
+
+
 def http_transport(headers: dict[str, str] | None = None, timeout: float = 30.0) -> Transport:
-    """GET with query parameters over HTTPS; answers ``(status, body text)``."""
+    """GET with query parameters over HTTPS; answers ``(status, body text)``.
+
+    An HTTP error keeps its status and body; a request that got no response (connection
+    refused, timeout) lands as status ``NO_RESPONSE`` with the error text, so it is
+    classified as a failed request instead of failing the job.
+    """
     hdrs = dict(headers or {})
 
     def get(url: str, params: dict) -> tuple[int, str | None]:
@@ -69,6 +78,8 @@ def http_transport(headers: dict[str, str] | None = None, timeout: float = 30.0)
         except urllib.error.HTTPError as err:
             body = err.read().decode("utf-8", "replace") if err.fp else None
             return err.code, body
+        except (urllib.error.URLError, TimeoutError, OSError) as err:
+            return NO_RESPONSE, f"no response: {err}"
 
     return get
 

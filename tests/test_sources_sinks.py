@@ -162,3 +162,10 @@ def test_kafka_sender_turns_delivery_reports_into_receipts(monkeypatch):
     send = kafka_sender({"bootstrap.servers": "unused:9092"})
     batch = pd.DataFrame({"key": ["a1", "a2", "a3"], "value": ["{}", "{}", "{}"]})
     assert send("t", batch) == [(1, 0, None), (1, 1, None), (None, None, "broker down")]
+
+
+def test_http_transport_lands_unreachable_hosts_as_failed_requests():
+    # nothing listens on this local port, so the connection is refused on the machine itself
+    get = lk.http_transport(timeout=0.5)
+    status, body = get("http://127.0.0.1:1/none", {"q": "x"})
+    assert status == lk.NO_RESPONSE and body.startswith("no response")
