@@ -93,26 +93,33 @@ def _call(
     key_cols: Sequence[str],
     transport: Transport,
     num_partitions: int | None,
+    requests_per_task: int = 1,
 ) -> DataFrame:
     fields = ", ".join(f"{k} {t}" for k, t in keys.select(*key_cols).dtypes)
     schema = f"{fields}, request string, status int, body string, requested_at timestamp_ntz"
 
+    def one(url: str, params: str | None) -> tuple[int, str | None, _dt.datetime, str]:
+        p = json.loads(params) if params else {}
+        stamp = _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
+        status, body = transport(url, p)
+        return status, body, stamp, f"{url}?{urllib.parse.urlencode(p)}"
+
     def fetch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            statuses, bodies, stamps, texts = [], [], [], []
-            for url, params in zip(batch["_url"], batch["_params"]):
-                p = json.loads(params) if params else {}
-                stamps.append(_dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None))
-                status, body = transport(url, p)
-                statuses.append(status)
-                bodies.append(body)
-                texts.append(f"{url}?{urllib.parse.urlencode(p)}")
-            out = batch[list(key_cols)].copy()
-            out["request"] = texts
-            out["status"] = pd.array(statuses, dtype="Int32")
-            out["body"] = bodies
-            out["requested_at"] = stamps
-            yield out
+        from concurrent.futures import ThreadPoolExecutor
+
+        with ThreadPoolExecutor(max_workers=max(1, requests_per_task)) as pool:
+            for batch in batches:
+                answers = list(pool.map(one, batch["_url"], batch["_params"]))
+                statuses = [a[0] for a in answers]
+                bodies = [a[1] for a in answers]
+                stamps = [a[2] for a in answers]
+                texts = [a[3] for a in answers]
+                out = batch[list(key_cols)].copy()
+                out["request"] = texts
+                out["status"] = pd.array(statuses, dtype="Int32")
+                out["body"] = bodies
+                out["requested_at"] = stamps
+                yield out
 
     spread = keys.repartition(num_partitions) if num_partitions else keys
     return spread.mapInPandas(fetch, schema)
@@ -140,8 +147,13 @@ def lookup(
     params: dict[str, Column],
     transport: Transport | Recorded,
     num_partitions: int | None = None,
+    requests_per_task: int = 1,
 ) -> DataFrame:
-    """Land one request per distinct key: ``url`` and ``params`` are built from the key."""
+    """Land one request per distinct key: ``url`` and ``params`` are built from the key.
+
+    With a callable transport, at most ``num_partitions`` tasks call the API at once, each
+    with up to ``requests_per_task`` requests in flight, which bounds the request rate.
+    """
     param_map = F.create_map(*[x for k, v in params.items() for x in (F.lit(k), v.cast("string"))])
     distinct = keys.select(*key_cols).distinct()
     req = distinct.select(
@@ -158,7 +170,7 @@ def lookup(
     )
     if isinstance(transport, Recorded):
         return _replay(req, key_cols, transport)
-    return _call(req, key_cols, transport, num_partitions)
+    return _call(req, key_cols, transport, num_partitions, requests_per_task)
 
 
 API = "https://api.catalog.example/v1"

@@ -64,7 +64,7 @@ def test_lookup_calls_transport_once_per_distinct_key(spark):
             return 400, '{"error": {"status": 400}}'
         return 200, '{"artists": {"items": [{"id": "%s", "name": "%s"}]}}' % (params["q"], params["q"])
 
-    landed = lk.lookup_search(keys, "query", transport, num_partitions=2)
+    landed = lk.lookup_search(keys, "query", transport, num_partitions=2, requests_per_task=3)
     rows = sorted((r.query or "", r.status) for r in landed.collect())
     assert rows == [("", 400), ("Korn", 200), ("Prodigy", 200)]
     assert all("type=artist" in r.request and "limit=2" in r.request for r in landed.collect())
