@@ -234,10 +234,10 @@ def start_keyed_stream_upsert(
             F.col("run_id").alias("_cur_run"), *keys
         ).withColumn("_cur_bad", F.lit(True))
 
+        # derived from the checkpointed pairs, so cheap to evaluate more than once
         touched = (
             pairs.filter(~any_null(keys)).select(*keys).distinct()
             .withColumn(spec.partition_col, spec.partition_expr().cast(spec.partition_type))
-            .checkpoint(eager=True)
         )
         parts = [r[0] for r in touched.select(spec.partition_col).distinct().collect()]
         if not parts:
