@@ -11,7 +11,7 @@ from __future__ import annotations
 import logging
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from landfall.operators.clean import (
@@ -204,8 +204,6 @@ def top_stations_per_day(spark: SparkSession, tables_dir: str, top: int = 10) ->
     no ties. The ``row_number() <= top`` filter becomes a window group limit that keeps at
     most ``top`` rows per day before the final sort.
     """
-    from pyspark.sql import Window
-
     trips = read_table(spark, tables_dir, "trips").filter(F.col("start_station_name").isNotNull())
     counts = (
         distinct_rows(trips)

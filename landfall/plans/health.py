@@ -7,6 +7,13 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from landfall.operators.clean import keep_first
+from landfall.sources.landed import (
+    parse_album_pages,
+    parse_geocodes,
+    parse_observations,
+    parse_searches,
+)
 from landfall.sources.tables import read_table
 
 LOADED_TABLES = [
@@ -30,13 +37,6 @@ def load_row_count(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every landed request of every source with its lookup key and outcome."""
-    from landfall.sources.landed import (
-        parse_album_pages,
-        parse_geocodes,
-        parse_observations,
-        parse_searches,
-    )
-
     cols = ["source", "run_id", "lookup_key", "outcome", "status", "request_id", "requested_at"]
     search = parse_searches(read_table(spark, tables_dir, "artist_search")).select(
         F.lit("artist_search").alias("source"), "run_id", F.col("query").alias("lookup_key"),
@@ -69,8 +69,6 @@ def response_status_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def lookup_failures(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lookup keys whose newest request did not end 'ok', for quarantine and retry."""
-    from landfall.operators.clean import keep_first
-
     newest = keep_first(
         _outcomes(spark, tables_dir).select(
             "source", "lookup_key", "requested_at", "request_id", "outcome", "status"
