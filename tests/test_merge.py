@@ -110,6 +110,7 @@ def test_weather_decimals_round_half_away_from_zero_and_reject_overflow(spark):
     from landfall.plans import weather
 
     def body(temp, wind, country, lon):
+        # made-up observation body in the weather API's shape
         return (
             '{"coord": {"lon": %s, "lat": 52.52}, "weather": [{"main": "Rain"}, {"main": "Mist"}],'
             ' "main": {"temp": %s, "feels_like": 1, "temp_min": 1, "temp_max": 1, "humidity": 50},'
