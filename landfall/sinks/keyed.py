@@ -21,8 +21,8 @@ from landfall.operators.merge import upsert
 from landfall.session import path_exists
 from landfall.sources import tables
 
-# Number of hash buckets of a table keyed by a text id. Fixed per table: changing it
-# would move keys between partitions.
+# Default number of hash buckets of a table keyed by a text id. Fixed per table once it
+# exists: changing it would move keys between partitions.
 ID_BUCKETS = 64
 
 
@@ -50,12 +50,24 @@ class KeyedTableSpec:
         )
 
 
-def _id_bucket(col: str) -> Callable[[], Column]:
-    return lambda: F.pmod(F.xxhash64(F.col(col)), F.lit(ID_BUCKETS)).cast("int")
+def _id_bucket(col: str, buckets: int = ID_BUCKETS) -> Callable[[], Column]:
+    return lambda: F.pmod(F.xxhash64(F.col(col)), F.lit(buckets)).cast("int")
 
 
-ARTISTS = KeyedTableSpec("artists", tables.ARTISTS, ("id", "genres"), "id_bucket", _id_bucket("id"))
-ALBUMS = KeyedTableSpec("albums", tables.ALBUMS, ("id", "artist_id"), "id_bucket", _id_bucket("id"))
+def bucketed_spec(
+    name: str, schema: T.StructType, keys: tuple[str, ...], id_col: str, buckets: int = ID_BUCKETS
+) -> KeyedTableSpec:
+    """Spec of a keyed table partitioned by a hash bucket of ``id_col``.
+
+    An upsert rewrites every bucket its keys fall into, so pick ``buckets`` for the table's
+    size (around a gigabyte per bucket) and the typical increment (far fewer keys than
+    buckets keeps rewrites small). The count is fixed once the table exists.
+    """
+    return KeyedTableSpec(name, schema, keys, "id_bucket", _id_bucket(id_col, buckets))
+
+
+ARTISTS = bucketed_spec("artists", tables.ARTISTS, ("id", "genres"), "id")
+ALBUMS = bucketed_spec("albums", tables.ALBUMS, ("id", "artist_id"), "id")
 WEATHER_DATA = KeyedTableSpec(
     "weather_data",
     tables.WEATHER_DATA,

@@ -226,3 +226,14 @@ def test_merge_statement_text():
         "WHEN NOT MATCHED THEN INSERT (`id`, `name`, `genres`, `followers_total`, `popularity`) "
         "VALUES (s.`id`, s.`name`, s.`genres`, s.`followers_total`, s.`popularity`)"
     )
+
+
+def test_bucketed_spec_partitions_by_its_own_bucket_count(spark, scratch):
+    from landfall.sources import tables
+
+    spec = keyed.bucketed_spec("artists_small", tables.ARTISTS, ("id", "genres"), "id", buckets=4)
+    rows = spark.createDataFrame([(f"id{i}", "g", "n", i, i) for i in range(40)], SCHEMA).select(*spec.columns)
+    keyed.write_table(rows, f"{scratch}/t", spec)
+    stored = spark.read.schema(spec.stored_schema).parquet(f"{scratch}/t")
+    assert {r.id_bucket for r in stored.select("id_bucket").distinct().collect()} <= {0, 1, 2, 3}
+    assert stored.count() == 40
