@@ -102,3 +102,10 @@ def test_station_report_edge_cases_on_small_rows(spark):
         (dt.date(2016, 8, 1), "B St", "Customer", "not_defined", 1),
         (dt.date(2016, 8, 1), "D St", "Customer", "not_defined", 1),
     ]
+
+
+def test_scan_table_reads_catalog_tables(spark):
+    spark.range(5).createOrReplaceTempView("numbers_for_scan")
+    assert scan_table(spark, "numbers_for_scan").count() == 5
+    odd = scan_table(spark, "numbers_for_scan", "SELECT id FROM source_table WHERE id % 2 = 1")
+    assert sorted(r.id for r in odd.collect()) == [1, 3]
