@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from landfall.llm.vectors import usable_vectors
+from landfall.llm.vectors import matrix, unit, usable_vectors
 
 TREES = 24
 BITS = 64
@@ -41,16 +41,6 @@ def shared_prefix(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return BITS - np.ceil(np.log2((a ^ b).astype(np.float64) + 1)).astype(int)
 
 
-def _matrix(column: pa.ChunkedArray | pa.Array) -> np.ndarray:
-    column = column.combine_chunks() if isinstance(column, pa.ChunkedArray) else column
-    return column.flatten().to_numpy(zero_copy_only=False).reshape(len(column), -1)
-
-
-def _unit(vectors: np.ndarray) -> np.ndarray:
-    vectors = vectors / np.abs(vectors).max(axis=1, keepdims=True)
-    return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
-
-
 def _best(ids: np.ndarray, scores: np.ndarray, k: int) -> np.ndarray:
     return np.lexsort((ids, -scores))[:k]
 
@@ -97,13 +87,13 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 5, recall: float =
     def search(rows: pa.Table, asked: pa.Table) -> pa.Table:
         out: list[tuple[np.ndarray, ...]] = []
         if rows.num_rows and asked.num_rows:
-            ids, units = rows.column("vec_id").to_numpy(), _unit(_matrix(rows.column("embedding")))
+            ids, units = rows.column("vec_id").to_numpy(), unit(matrix(rows.column("embedding")))
             forest = Forest(hash_strings(units))
-            wanted = _unit(_matrix(asked.column("embedding")))
-            for query, unit, strings in zip(asked.column("vec_id").to_numpy(), wanted, hash_strings(wanted), strict=True):
+            wanted = unit(matrix(asked.column("embedding")))
+            for query, own, strings in zip(asked.column("vec_id").to_numpy(), wanted, hash_strings(wanted), strict=True):
                 met = forest.candidates(strings, depth, k + 1)
                 met = met[ids[met] != query]
-                scores = units[met] @ unit
+                scores = units[met] @ own
                 top = _best(ids[met], scores, k)
                 out.append((np.full(len(top), query), ids[met][top], scores[top]))
         columns = [np.concatenate(c) for c in zip(*out, strict=True)] if out else [[], [], []]
@@ -124,7 +114,7 @@ def exact_nearest(rows: DataFrame, ids: np.ndarray, wanted: np.ndarray, k: int)
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             own = batch.column(0).to_numpy()
-            scores = wanted @ _unit(_matrix(batch.column(1))).T if len(own) else np.empty((len(ids), 0))
+            scores = wanted @ unit(matrix(batch.column(1))).T if len(own) else np.empty((len(ids), 0))
             scores[ids[:, None] == own] = -np.inf
             tops = [_best(own, s, k) for s in scores]
             picked = pa.array(np.concatenate([np.asarray(t, np.int64) for t in tops]))
@@ -135,7 +125,8 @@ def exact_nearest(rows: DataFrame, ids: np.ndarray, wanted: np.ndarray, k: int)
                 names=["query_id", "vec_id", "score", "embedding"],
             ).filter(pa.array(near > -np.inf))
 
-    return _ranked(rows.select("vec_id", "embedding").mapInArrow(compare, _FOUND + ", embedding array<double>"), k)
+    kind = rows.schema["embedding"].dataType.simpleString()
+    return _ranked(rows.select("vec_id", "embedding").mapInArrow(compare, f"{_FOUND}, embedding {kind}"), k)
 
 
 def _ascent(rows: DataFrame, asked: DataFrame, k: int, recall: float) -> int:
@@ -143,13 +134,13 @@ def _ascent(rows: DataFrame, asked: DataFrame, k: int, recall: float) -> int:
     sample = asked.orderBy(F.xxhash64("vec_id")).limit(AUDITED).toArrow()
     if not sample.num_rows:
         return 0
-    ids, wanted = sample.column("vec_id").to_numpy(), _unit(_matrix(sample.column("embedding")))
+    ids, wanted = sample.column("vec_id").to_numpy(), unit(matrix(sample.column("embedding")))
     truth = exact_nearest(rows, ids, wanted, k).toArrow()
     if not truth.num_rows:
         return 0
     places = {q: i for i, q in enumerate(ids)}
     strings = hash_strings(wanted)[[places[q] for q in truth.column("query_id").to_pylist()]]
-    shared = shared_prefix(strings, hash_strings(_unit(_matrix(truth.column("embedding"))))).max(axis=1)
+    shared = shared_prefix(strings, hash_strings(unit(matrix(truth.column("embedding"))))).max(axis=1)
     return int(np.sort(shared)[int((1 - recall) * len(shared))])
 
 
