@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
 
 def text_buffer(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -17,7 +19,6 @@ def text_buffer(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data or b"", np.uint8), bounds
 
 
-def replace_columns(batch: pa.RecordBatch, **columns: pa.Array) -> pa.RecordBatch:
-    """The batch with the given columns set, in place where the name exists and else at the end."""
-    kept = {name: batch.column(i) for i, name in enumerate(batch.schema.names)}
-    return pa.RecordBatch.from_pydict(kept | columns)
+def schema_with(table: DataFrame, added: str) -> StructType:
+    """The table's schema followed by the columns that ``added`` declares."""
+    return StructType([*table.schema.fields, *StructType.fromDDL(added).fields])

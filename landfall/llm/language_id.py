@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from landfall.llm.arrow_text import text_buffer
+from landfall.llm.arrow_text import schema_with, text_buffer
 
 TRAINING_ROWS = 400
 """Most labelled texts that a language is learned from."""
@@ -132,8 +132,7 @@ def predict_language(documents: DataFrame, model: LanguageModel | None) -> DataF
             yield pa.RecordBatch.from_arrays(columns, names=[*names, "lang_pred", "score"])
 
     letters = F.when(F.col("text").rlike(r"\p{L}"), F.lower("text"))
-    result = plain.schema.add("lang_pred", "string").add("score", "double")
-    return plain.select("*", letters.alias("_lower_text")).mapInArrow(run, result)
+    return plain.select("*", letters.alias("_lower_text")).mapInArrow(run, schema_with(plain, "lang_pred string, score double"))
 
 
 def held_out(doc_id: str = "doc_id"):

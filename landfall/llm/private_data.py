@@ -17,6 +17,8 @@ from collections.abc import Callable, Iterator
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
+from landfall.llm.arrow_text import schema_with
+
 KEY = b"replace this key in production"
 
 # Given names by script and gender.
@@ -193,7 +195,7 @@ def replace_private_data(documents: DataFrame, key: bytes = KEY) -> DataFrame:
             columns[place] = pa.array([t for t, _ in done], pa.string())
             yield pa.RecordBatch.from_arrays(columns, names=[*names, "replaced"])
 
-    return plain.mapInArrow(run, plain.schema.add("replaced", "map<string,int>"))
+    return plain.mapInArrow(run, schema_with(plain, "replaced map<string,int>"))
 
 
 def documents_with_surrogates(spark: SparkSession, sf_dir: str) -> DataFrame:

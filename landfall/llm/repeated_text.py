@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from landfall.llm.arrow_text import text_buffer
+from landfall.llm.arrow_text import schema_with, text_buffer
 from landfall.llm.byte_windows import GRAM, anchor_runs
 from landfall.session import checkpoint_root
 
@@ -64,8 +64,7 @@ def remove_repeats(documents: DataFrame, window: int = WINDOW) -> DataFrame:
     joined = texts.join(
         per_text, texts.doc_id.eqNullSafe(F.col("_id")) & (F.col("_text_key") == F.col("_key")), "left"
     ).drop("_id", "_key", "_text_key")
-    kept = joined.drop("_spans").schema.add("kept", "binary").add("n_removed", "long").add("n_spans", "long")
-    return joined.mapInArrow(_cut, kept)
+    return joined.mapInArrow(_cut, schema_with(joined.drop("_spans"), "kept binary, n_removed long, n_spans long"))
 
 
 def _runs_of(window: int):

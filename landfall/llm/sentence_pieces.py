@@ -1,7 +1,7 @@
 """SentencePiece encoding and decoding that shares work between words with a common start.
 
-The distinct words of a batch, marked with their leading spaces, are sorted, which lays them out as a
-depth-first walk through their trie. For every node a forward pass keeps the piece that ends the best
+The distinct new words of a batch, marked with their leading spaces, are sorted, which lays them out as
+a depth-first walk through their trie. For every node a forward pass keeps the piece that ends the best
 encoding of that prefix, and a word starts from the node where it leaves the word before it.
 
 The vocabulary is of the BPE kind, whose best encoding is the one its merges give, not the one with the
@@ -23,9 +23,14 @@ import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from landfall.llm.arrow_text import schema_with
+
 VOCABULARY = "piece_bpe_32k.model"
 SPACE = "▁"
-_MOST_PAIRS = 2_000_000
+_MOST_PAIRS = 1_000_000
+_MOST_WORDS = 500_000
+_PORTION = 2_000_000
+"""Characters whose new words are encoded together."""
 _WORDS = re.compile(r" *[^ \n]+| +|\n")
 
 
@@ -47,6 +52,8 @@ class PieceEncoder:
         for i in ids:
             if model.is_control(i):
                 self.raw[i] = b""
+        self.codes = {piece: self._code(piece) for piece in self.ids}
+        self.words: dict[str, bytes] = {}
         self.pairs: dict[tuple[str, str], bool] = {}
 
     def merge(self, text: str) -> list[str]:
@@ -68,15 +75,17 @@ class PieceEncoder:
             known = self.pairs[left, right] = self.merge(left + right) == [left, right]
         return known
 
-    def _ids_of(self, piece: str) -> list[int]:
+    def _code(self, piece: str) -> bytes:
+        """Ids of a piece, or of the bytes of a character outside the vocabulary, as 32-bit integers."""
         known = self.ids.get(piece)
-        return [known] if known is not None else [self.bytes[b] for b in piece.encode()]
+        return np.array([known] if known is not None else [self.bytes[b] for b in piece.encode()], np.int32).tobytes()
 
-    def encode_words(self, words: list[str]) -> dict[str, list[int]]:
-        """Piece ids of distinct words, in which spaces are written as ``SPACE``."""
-        found, ends, before = {}, [""], ""
+    def encode_words(self, words: set[str]) -> dict[str, bytes]:
+        """Piece ids of distinct words, as 32-bit integers."""
+        found, ends, before, codes = {}, [""], "", self.codes
         vocabulary, reach, pairs, fits = self.ids, self.reach, self.pairs, self.fits
-        for word in sorted(words):
+        for plain in sorted(words):
+            word = plain.replace(" ", SPACE)
             shared = 0
             for a, b in zip(word, before, strict=False):
                 if a != b:
@@ -94,19 +103,26 @@ class PieceEncoder:
             while at:
                 pieces.append(ends[at])
                 at -= len(ends[at])
-            found[word] = [i for p in reversed(pieces) for i in self._ids_of(p)]
+            pieces.reverse()
+            found[plain] = b"".join([codes.get(p) or self._code(p) for p in pieces])
             before = word
         return found
 
-    def encode(self, texts: list[str | None]) -> list[list[int]]:
+    def encode(self, texts: list[str | None]) -> list[np.ndarray]:
         """Piece ids of each whole text; null and empty texts have none."""
-        split = [_WORDS.findall(" " + t) if t else [] for t in texts]
-        known: dict[str, list[int]] = {}
-        distinct = {w for words in split for w in words}
-        marked = self.encode_words([w.replace(" ", SPACE) for w in distinct])
-        for word in distinct:
-            known[word] = marked[word.replace(" ", SPACE)]
-        return [[i for w in words for i in known[w]] for words in split]
+        found, at = [], 0
+        while at < len(texts):
+            split, size = [], 0
+            while at < len(texts) and size < _PORTION:
+                text = texts[at]
+                split.append(_WORDS.findall(" " + text) if text else [])
+                size, at = size + len(text or ""), at + 1
+            if len(self.words) > _MOST_WORDS:
+                self.words.clear()
+            known = self.words
+            known.update(self.encode_words({w for words in split for w in words if w not in known}))
+            found += [np.frombuffer(b"".join([known[w] for w in words]), np.int32) for words in split]
+        return found
 
     def decode(self, ids: list[int]) -> str:
         """The text of piece ids, without the space that encoding puts first."""
@@ -137,12 +153,12 @@ def encode_pieces(documents: DataFrame, path: str | None = None) -> DataFrame:
         for batch in batches:
             found = encoder.encode(batch.column(len(names)).to_pylist())
             sizes = np.append(0, np.cumsum([len(f) for f in found])).astype(np.int32)
-            flat = np.fromiter((i for f in found for i in f), np.int32, sizes[-1])
+            flat = np.concatenate([np.empty(0, np.int32), *found])
             yield pa.RecordBatch.from_arrays(
                 [*batch.columns[:-1], pa.ListArray.from_arrays(pa.array(sizes), pa.array(flat))], names=[*names, "pieces"]
             )
 
-    return plain.select("*", F.col("text").alias("_encoded")).mapInArrow(run, plain.schema.add("pieces", "array<int>"))
+    return plain.select("*", F.col("text").alias("_encoded")).mapInArrow(run, schema_with(plain, "pieces array<int>"))
 
 
 def decode_pieces(encoded: DataFrame, path: str | None = None) -> DataFrame:
@@ -157,7 +173,7 @@ def decode_pieces(encoded: DataFrame, path: str | None = None) -> DataFrame:
             texts = pa.array([None if ids is None else encoder.decode(ids) for ids in lists], pa.string())
             yield pa.RecordBatch.from_arrays([*batch.columns, texts], names=[*names, "decoded"])
 
-    return plain.mapInArrow(run, plain.schema.add("decoded", "string"))
+    return plain.mapInArrow(run, schema_with(plain, "decoded string"))
 
 
 def document_pieces(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -20,6 +20,8 @@ import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from landfall.llm.arrow_text import schema_with
+
 CHUNK = 1 << 16
 OVERLAP = 1 << 9
 TOKEN_LIMIT = 512
@@ -114,7 +116,7 @@ def with_token_counts(documents: DataFrame, path: str | None = None) -> DataFram
             counts = [count_tokens(t.as_py() or "", file) for t in batch.column(len(names))]
             yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(counts, pa.int64())], names=[*names, "n_tokens"])
 
-    return plain.select("*", F.col("text").alias("_counted")).mapInArrow(run, plain.schema.add("n_tokens", "long"))
+    return plain.select("*", F.col("text").alias("_counted")).mapInArrow(run, schema_with(plain, "n_tokens long"))
 
 
 def document_token_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
