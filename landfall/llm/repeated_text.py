@@ -8,10 +8,12 @@ threshold depth. A digit here is a stretch of bytes:
    64-byte gram at the anchor. A suffix alone in its group leaves the sort.
 2. The second digit is everything the anchor's windows cover. Where a group has one value of it,
    all its windows are repeated.
-3. Groups that still differ are told apart window by window, over the full depth.
+3. Groups that still differ are split by the next digit: the 68 bytes before the gram for windows that
+   reach so far back, and the 68 bytes after it for the others. What is left together is told apart window
+   by window, over the full depth.
 
-Every group is counted with partial aggregation, so a passage that a large share of all documents
-holds does not meet in one task.
+The first two passes count with partial aggregation, and equal surroundings go on as one, so copies of a
+passage do not meet in one task however many there are.
 """
 
 from __future__ import annotations
@@ -20,7 +22,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from landfall.llm.arrow_text import schema_with, text_buffer
@@ -28,10 +30,14 @@ from landfall.llm.byte_windows import GRAM, anchor_runs
 from landfall.session import checkpoint_root
 
 WINDOW = 200
-CROWDED = 2000
-"""Distinct surroundings of one gram from which its windows are compared offset by offset."""
 
-_RUNS = "id long, text_key int, start int, windows int, gram long, shape long, place int"
+_RUNS = "id long, text_key int, gram long, shape long, run long"
+"""``run`` packs where a run starts (upper bits), its windows and its anchor's place (a byte each)."""
+
+
+def _unpacked(run: str = "run") -> tuple[Column, Column, Column]:
+    """Start, number of windows and anchor's place of a packed run."""
+    return tuple(F.expr(f"int({e})") for e in (f"shiftright({run}, 16)", f"shiftright({run}, 8) & 255", f"{run} & 255"))
 
 
 def remove_repeats(documents: DataFrame, window: int = WINDOW) -> DataFrame:
@@ -54,9 +60,8 @@ def remove_repeats(documents: DataFrame, window: int = WINDOW) -> DataFrame:
         .select("gram", (F.col("low") == F.col("high")).alias("settled"))
     )
     shared = runs.join(grams, "gram").checkpoint()
-    alike = shared.where("settled").select(
-        "id", "text_key", "start", (F.col("start") + F.col("windows") + window - 1).alias("end")
-    )
+    start, windows, _ = _unpacked()
+    alike = shared.where("settled").select("id", "text_key", start.alias("start"), (start + windows + window - 1).alias("end"))
     spans = alike.unionByName(_partly_repeated(shared.where("not settled"), texts, window))
     per_text = spans.groupBy(F.col("id").alias("_id"), F.col("text_key").alias("_key")).agg(
         F.collect_set(F.struct("start", "end")).alias("_spans")
@@ -77,13 +82,11 @@ def _runs_of(window: int):
                 [
                     batch.column(0).take(rows).cast(pa.int64()),
                     batch.column(1).take(rows),
-                    pa.array(found["start"].astype(np.int32)),
-                    pa.array((found["last"] - found["start"] + 1).astype(np.int32)),
                     pa.array(found["gram"]),
                     pa.array(found["shape"]),
-                    pa.array(found["place"].astype(np.int32)),
+                    pa.array(found["start"] << 16 | found["last"] - found["start"] + 1 << 8 | found["place"]),
                 ],
-                names=["id", "text_key", "start", "windows", "gram", "shape", "place"],
+                names=["id", "text_key", "gram", "shape", "run"],
             )
 
     return runs
@@ -92,47 +95,53 @@ def _runs_of(window: int):
 def _partly_repeated(runs: DataFrame, texts: DataFrame, window: int) -> DataFrame:
     """Spans of the windows that occur again, for runs whose gram has several surroundings."""
     shapes = runs.groupBy("gram", "shape").agg(
-        F.count("*").alias("n"), F.min(F.struct("id", "text_key", "start", "windows", "place")).alias("at")
+        F.count("*").alias("n"), F.min(F.struct("id", "text_key", "run")).alias("at")
     )
-    crowds = shapes.groupBy("gram").agg(F.when(F.count("*") > CROWDED, window - GRAM + 1).otherwise(1).alias("parts"))
+    half = (window - GRAM) // 2
+    start, windows, place = _unpacked()
+    first, count, _ = _unpacked("at.run")
     stretches = (
         texts.select("doc_id", "_text_key", "text")
         .join(shapes, F.col("doc_id").eqNullSafe(F.col("at.id")) & (F.col("_text_key") == F.col("at.text_key")))
         .select(
-            "gram", "shape", "n", "at.place",
-            F.substring(F.col("text").cast("binary"), F.col("at.start") + 1, F.col("at.windows") + window - 1).alias("bytes"),
+            "gram", "shape", "n", "at.run",
+            F.substring(F.col("text").cast("binary"), first + 1, count + window - 1).alias("bytes"),
         )
-        .dropDuplicates(["gram", "shape"])
-        .join(crowds, "gram")
-        .withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-        .repartition("gram", "part")
-        .sortWithinPartitions("gram", "part")
     )
-    again = stretches.select("gram", "part", "parts", "shape", "n", "place", "bytes").mapInArrow(
-        _windows_again(window), "gram long, shape long, low int, high int"
+    before = stretches.where(place >= half).select("*", (place - half).alias("_from"), F.lit(False).alias("after"))
+    after = stretches.where(place - windows + 1 < half).select("*", place.alias("_from"), F.lit(True).alias("after"))
+    digits = before.unionByName(after).withColumn("digit", F.xxhash64(F.substring("bytes", F.col("_from") + 1, F.lit(GRAM + half)), "after"))
+    again = (
+        digits.select("digit", "gram", "shape", "n", place.alias("place"), "after", "bytes")
+        .repartition("digit")
+        .sortWithinPartitions("digit")
+        .mapInArrow(_windows_again(window, half), "gram long, shape long, low int, high int")
     )
     return runs.join(again, ["gram", "shape"]).select(
-        "id", "text_key", (F.col("start") + F.col("low")).alias("start"), (F.col("start") + F.col("high") + window).alias("end")
+        "id", "text_key", (start + F.col("low")).alias("start"), (start + F.col("high") + window).alias("end")
     )
 
 
-def _windows_again(window: int):
-    """For sorted stretches around one gram, the ranges of windows that another stretch holds too."""
+def _windows_again(window: int, half: int):
+    """For stretches sorted by digit, the ranges of windows that another stretch holds too."""
 
     def resolve(rows: list[tuple]) -> list[tuple]:
+        if len(rows) == 1 and rows[0][3] == 1:
+            return []
         first: dict[tuple[int, bytes], int] = {}
-        repeated = [set(range(len(r[6]) - window + 1)) if r[4] > 1 else set() for r in rows]
-        for k, (_, part, parts, _, _, place, data) in enumerate(rows):
-            for i in range((place - part) % parts, len(data) - window + 1, parts):
+        repeated = [set(range(len(r[6]) - window + 1)) if r[3] > 1 else set() for r in rows]
+        for k, (_, _, _, _, place, after, data) in enumerate(rows):
+            turn, count = max(0, place - half + 1), len(data) - window + 1
+            for i in range(turn, count) if after else range(min(turn, count)):
                 other = first.setdefault((place - i, data[i : i + window]), k)
                 if other != k:
                     repeated[k].add(i)
-                    repeated[other].add(i + rows[other][5] - place)
+                    repeated[other].add(i + rows[other][4] - place)
         out = []
         for row, found in zip(rows, repeated, strict=True):
             starts = np.sort(np.fromiter(found, np.int64, len(found)))
             for piece in np.split(starts, np.flatnonzero(np.diff(starts) > 1) + 1) if len(starts) else []:
-                out.append((row[0], row[3], int(piece[0]), int(piece[-1])))
+                out.append((row[1], row[2], int(piece[0]), int(piece[-1])))
         return out
 
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -140,12 +149,12 @@ def _windows_again(window: int):
         for batch in batches:
             found = []
             for row in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-                if group and row[:2] != group[0][:2]:
+                if group and row[0] != group[0][0]:
                     found += resolve(group)
                     group = []
                 group.append(row)
             yield _ranges(found)
-        yield _ranges(resolve(group))
+        yield _ranges(resolve(group) if group else [])
 
     return windows
 
