@@ -7,19 +7,15 @@ writes and per-run working tables all live under the shared folder the cluster n
 
 from __future__ import annotations
 
-import logging
 import uuid
 
 from pyspark.sql import SparkSession
 
-log = logging.getLogger(__name__)
-
-
 def checkpoint_root(spark: SparkSession) -> str:
     """The session's reliable checkpoint folder, registering ``spark.checkpoint.dir`` if needed.
 
-    When the session names no checkpoint folder, one below the SQL warehouse folder (the
-    cluster's shared table storage) is used, with a warning.
+    A cluster must name one that all its machines share. Only a local session may go without:
+    it then uses a folder below the SQL warehouse.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -27,9 +23,9 @@ def checkpoint_root(spark: SparkSession) -> str:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
-        warehouse = spark.conf.get("spark.sql.warehouse.dir")
-        configured = f"{warehouse.rstrip('/')}/_landfall_checkpoints"
-        log.warning("spark.checkpoint.dir is not set; checkpointing below %s", configured)
+        if not sc.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all machines of the cluster share")
+        configured = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_landfall_checkpoints"
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir()
 
@@ -51,6 +47,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jpath))
 
 
+def list_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the files and folders directly below a folder; none if it is missing."""
+    fs, jpath = _fs(spark, path)
+    return [status.getPath().getName() for status in fs.listStatus(jpath)] if fs.exists(jpath) else []
+
+
 def rename_path(spark: SparkSession, src: str, dst: str) -> bool:
     """Atomically move a folder this job wrote into its final place (no overwrite)."""
     fs, jsrc = _fs(spark, src)

@@ -1,16 +1,17 @@
 """Keyed target tables on parquet: creation, staging, and partition-local upserts.
 
-Parquet enforces no key and cannot be updated in place, so a keyed table here is a
-partitioned parquet folder plus a spec (schema, key columns, partition rule). The
-partition column is derived from the key, so an increment touches only the partitions
-its keys fall into; an upsert reads just those partitions, merges, cuts the lineage with
-a reliable checkpoint, and rewrites exactly those partitions. Untouched partitions are
-never read or written, and a failure before the final write leaves the table as it was.
+Parquet enforces no key and cannot be updated in place, so a keyed table here is a folder of
+immutable partition folders plus a list of those that make up the current version. An upsert
+reads the partitions its keys fall into, writes the merged ones beside them, and then makes a
+new list current by renaming it into place. Readers see the old version until that one step, so
+a write that stops anywhere leaves the table as it was, and a first write that stops leaves no
+table. Partition folders of earlier versions stay on disk for readers that still use them.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import uuid
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -18,12 +19,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from landfall.operators.merge import upsert
-from landfall.session import path_exists
+from landfall.session import list_names, rename_path
 from landfall.sources import tables
 
 # Default number of hash buckets of a table keyed by a text id. Fixed per table once it
 # exists: changing it would move keys between partitions.
-ID_BUCKETS = 64
+ID_BUCKETS = 16
 
 
 @dataclass(frozen=True)
@@ -43,12 +44,6 @@ class KeyedTableSpec:
     def values(self) -> list[str]:
         return [c for c in self.columns if c not in self.keys]
 
-    @property
-    def stored_schema(self) -> T.StructType:
-        return T.StructType(
-            self.schema.fields + [T.StructField(self.partition_col, self.partition_type)]
-        )
-
 
 def _id_bucket(col: str, buckets: int = ID_BUCKETS) -> Callable[[], Column]:
     return lambda: F.pmod(F.xxhash64(F.col(col)), F.lit(buckets)).cast("int")
@@ -94,30 +89,68 @@ def clustered(df: DataFrame, spec: KeyedTableSpec) -> DataFrame:
     return df.hint("rebalance", spec.partition_col)
 
 
-def write_table(df: DataFrame, path: str, spec: KeyedTableSpec, mode: str = "errorifexists") -> None:
-    """Write ``df`` (target columns) as a keyed table partitioned by its spec."""
-    clustered(with_partition(df, spec), spec).write.mode(mode).partitionBy(
-        spec.partition_col
-    ).parquet(path)
+def current_parts(spark: SparkSession, path: str) -> dict[str, str] | None:
+    """Folder of each partition in the table's current version; None where no version is complete."""
+    versions = list_names(spark, f"{path}/_versions")
+    if not versions:
+        return None
+    listed = spark.read.text(f"{path}/_versions/{max(versions)}").collect()
+    return {r.value.rsplit("/", 1)[1]: r.value for r in listed}
+
+
+def replace_parts(df: DataFrame, path: str, spec: KeyedTableSpec) -> None:
+    """Write the partitions that ``df`` holds (with its partition column) and make them current at once."""
+    spark = df.sparkSession
+    kept = current_parts(spark, path) or {}
+    fresh = f"data-{uuid.uuid4().hex}"
+    clustered(df, spec).write.partitionBy(spec.partition_col).parquet(f"{path}/{fresh}")
+    kept |= {name: f"{fresh}/{name}" for name in list_names(spark, f"{path}/{fresh}") if "=" in name}
+    number = len(list_names(spark, f"{path}/_versions")) + 1
+    staged = f"{path}/_staged-{uuid.uuid4().hex}"
+    spark.createDataFrame([(v,) for v in kept.values()], "value string").coalesce(1).write.text(staged)
+    if not rename_path(spark, staged, f"{path}/_versions/{number:010d}"):
+        raise RuntimeError(f"could not make version {number} of {path} current")
+
+
+def write_table(df: DataFrame, path: str, spec: KeyedTableSpec) -> None:
+    """Write ``df`` (target columns) as a new keyed table partitioned by its spec."""
+    if current_parts(df.sparkSession, path) is not None:
+        raise ValueError(f"{path} already holds a table")
+    replace_parts(with_partition(df, spec), path, spec)
+
+
+def read_parts(
+    spark: SparkSession, path: str, schema: T.StructType, names: Iterable[str] | None = None
+) -> DataFrame:
+    """Rows of the current version, of all partitions or of those named like ``column=value``."""
+    parts = current_parts(spark, path)
+    if parts is None:
+        raise FileNotFoundError(f"{path} holds no complete table")
+    folders = [f"{path}/{f}" for name, f in parts.items() if names is None or name in names]
+    return spark.read.schema(schema).parquet(*folders) if folders else spark.createDataFrame([], schema)
+
+
+def part_names(keyed: DataFrame, spec: KeyedTableSpec) -> set[str]:
+    """Names of the partitions that rows (with their partition column) fall into."""
+    return {f"{spec.partition_col}={r[0]}" for r in keyed.select(spec.partition_col).distinct().collect()}
 
 
 def read_keyed(spark: SparkSession, path: str, spec: KeyedTableSpec) -> DataFrame:
-    """The table's rows in target columns (the partition column is dropped)."""
-    return spark.read.schema(spec.stored_schema).parquet(path).select(*spec.columns)
+    """The table's rows in target columns."""
+    return read_parts(spark, path, spec.schema)
 
 
 def ensure_table(
     spark: SparkSession, path: str, spec: KeyedTableSpec, seed: DataFrame | None = None
 ) -> bool:
-    """Create the keyed table at ``path`` if it is missing; an existing table is untouched.
+    """Create the keyed table at ``path`` if no complete one is there; an existing table is untouched.
 
     ``seed`` gives the rows of a newly created table (for example an earlier export).
     Returns whether the table was created.
     """
-    if path_exists(spark, path):
+    if current_parts(spark, path) is not None:
         return False
-    rows = seed if seed is not None else spark.createDataFrame([], spec.schema)
-    write_table(rows, path, spec)
+    write_table(seed if seed is not None else spark.createDataFrame([], spec.schema), path, spec)
     return True
 
 
@@ -143,19 +176,11 @@ def merge_into(
     inc = with_partition(increment, spec)
     if not materialized:
         inc = inc.checkpoint(eager=True)
-    touched = [r[0] for r in inc.select(spec.partition_col).distinct().collect()]
+    touched = part_names(inc, spec)
     if not touched:
         return 0
-    current = spark.read.schema(spec.stored_schema).parquet(path).filter(
-        F.col(spec.partition_col).isin(touched)
-    )
-    merged = upsert(current, inc, list(spec.keys)).checkpoint(eager=True)
-    (
-        clustered(merged, spec).write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(spec.partition_col)
-        .parquet(path)
-    )
+    current = with_partition(read_parts(spark, path, spec.schema, touched), spec)
+    replace_parts(upsert(current, inc, list(spec.keys)), path, spec)
     return len(touched)
 
 

@@ -164,7 +164,7 @@ def run_day(col: str = "run_id"):
 
 
 def _with_source_run(spec: KeyedTableSpec) -> T.StructType:
-    return T.StructType(spec.stored_schema.fields + [T.StructField(SOURCE_RUN, T.LongType())])
+    return T.StructType(spec.schema.fields + [T.StructField(SOURCE_RUN, T.LongType())])
 
 
 def _latest_valid(loadable: DataFrame, keys: list[str], values: list[str]) -> DataFrame:
@@ -239,12 +239,10 @@ def start_keyed_stream_upsert(
             pairs.filter(~any_null(keys)).select(*keys).distinct()
             .withColumn(spec.partition_col, spec.partition_expr().cast(spec.partition_type))
         )
-        parts = [r[0] for r in touched.select(spec.partition_col).distinct().collect()]
+        parts = keyed.part_names(touched, spec)
         if not parts:
             return
-        current_parts = s.read.schema(stored).parquet(table_path).filter(
-            F.col(spec.partition_col).isin(parts)
-        )
+        current_parts = keyed.read_parts(s, table_path, stored, parts)
         current = current_parts.join(touched.select(*keys), keys, "left_semi").select(
             *keys, F.col(SOURCE_RUN).alias("_cur_run")
         )
@@ -257,35 +255,33 @@ def start_keyed_stream_upsert(
         take_new = F.col("_new_run").isNotNull() & (
             F.col("_cur_run").isNull() | (F.col("_new_run") >= F.col("_cur_run"))
         )
-        fallback_keys = decided.filter(~take_new & F.coalesce("_cur_bad", F.lit(False))).select(*keys)
+        fallback_keys = (
+            decided.filter(~take_new & F.coalesce("_cur_bad", F.lit(False))).select(*keys).checkpoint(eager=True)
+        )
         taken = decided.filter(take_new).select(
             *keys, *values, F.col("_new_run").alias(SOURCE_RUN)
         )
-        history, _ = quarantine(
-            log.join(fallback_keys, keys, "left_semi"), keys, values, ["run_id"]
-        )
-        recovered = upsert(
-            base.join(fallback_keys, keys, "left_semi")
-            .select(*spec.columns)
-            .withColumn(SOURCE_RUN, F.lit(None).cast("long")),
-            _latest_valid(history, keys, values),
-            keys,
-        )
-        replacement = taken.unionByName(recovered.select(*keys, *values, SOURCE_RUN))
+        replacement = taken
+        if not fallback_keys.isEmpty():
+            history, _ = quarantine(
+                log.join(fallback_keys, keys, "left_semi"), keys, values, ["run_id"]
+            )
+            recovered = upsert(
+                base.join(fallback_keys, keys, "left_semi")
+                .select(*spec.columns)
+                .withColumn(SOURCE_RUN, F.lit(None).cast("long")),
+                _latest_valid(history, keys, values),
+                keys,
+            )
+            replacement = taken.unionByName(recovered.select(*keys, *values, SOURCE_RUN))
         changed = taken.select(*keys).unionByName(fallback_keys)
         merged = (
             current_parts.join(changed, keys, "left_anti")
             .select(*spec.columns, SOURCE_RUN)
             .unionByName(replacement.select(*spec.columns, SOURCE_RUN))
             .withColumn(spec.partition_col, spec.partition_expr().cast(spec.partition_type))
-            .checkpoint(eager=True)
-        )
-        (
-            keyed.clustered(merged, spec).write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(spec.partition_col)
-            .parquet(table_path)
         )
+        keyed.replace_parts(merged, table_path, spec)
 
     writer = landed.writeStream.foreachBatch(apply_batch).option("checkpointLocation", checkpoint)
     return _trigger(writer, available_now).start()

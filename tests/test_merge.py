@@ -3,6 +3,7 @@
 import datetime as dt
 import decimal
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -144,8 +145,6 @@ def test_weather_decimals_round_half_away_from_zero_and_reject_overflow(spark):
 
 
 def test_failed_merge_leaves_the_table_as_it_was(spark, scratch):
-    import pytest
-
     path = f"{scratch}/albums"
     seed = spark.createDataFrame(
         [(f"al{i}", f"n{i}", i, dt.date(2000, 1, 1), f"ar{i % 3}") for i in range(50)],
@@ -234,6 +233,28 @@ def test_bucketed_spec_partitions_by_its_own_bucket_count(spark, scratch):
     spec = keyed.bucketed_spec("artists_small", tables.ARTISTS, ("id", "genres"), "id", buckets=4)
     rows = spark.createDataFrame([(f"id{i}", "g", "n", i, i) for i in range(40)], SCHEMA).select(*spec.columns)
     keyed.write_table(rows, f"{scratch}/t", spec)
-    stored = spark.read.schema(spec.stored_schema).parquet(f"{scratch}/t")
-    assert {r.id_bucket for r in stored.select("id_bucket").distinct().collect()} <= {0, 1, 2, 3}
-    assert stored.count() == 40
+    assert set(keyed.current_parts(spark, f"{scratch}/t")) == {f"id_bucket={i}" for i in range(4)}
+    assert keyed.read_keyed(spark, f"{scratch}/t", spec).count() == 40
+
+
+def test_a_write_that_stops_before_its_last_step_changes_nothing(spark, scratch, monkeypatch):
+    path = f"{scratch}/artists"
+    rows = [(f"id{i}", "g", f"n{i}", i, i) for i in range(50)]
+    seed = spark.createDataFrame(rows, SCHEMA).select(*keyed.ARTISTS.columns)
+    changes = seed.withColumn("name", F.lit("new"))
+
+    def stopped(*_):
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as during:
+        during.setattr(keyed, "rename_path", stopped)
+        with pytest.raises(RuntimeError):
+            keyed.ensure_table(spark, path, keyed.ARTISTS, seed)
+    assert keyed.ensure_table(spark, path, keyed.ARTISTS, seed)  # the half-written table does not count
+    with monkeypatch.context() as during:
+        during.setattr(keyed, "rename_path", stopped)
+        with pytest.raises(RuntimeError):
+            keyed.merge_into(spark, path, keyed.ARTISTS, changes)
+    assert keyed.read_keyed(spark, path, keyed.ARTISTS).where("name = 'new'").count() == 0
+    keyed.merge_into(spark, path, keyed.ARTISTS, changes)
+    assert keyed.read_keyed(spark, path, keyed.ARTISTS).where("name = 'new'").count() == 50
