@@ -11,9 +11,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# HLL with 2^12 registers: about 1.6% standard error on large counts. Below a few hundred
+# HLL with 2^14 registers: about 0.8% standard error on large counts. Below a few hundred
 # distinct values the sketch still holds exact coupons, so small counts come out exact.
-HLL_LG_K = 12
+HLL_LG_K = 14
 
 # Rank error of the quantile summary is at most n / QUANTILE_ACCURACY.
 QUANTILE_ACCURACY = 10_000

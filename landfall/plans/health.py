@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from landfall.operators.clean import keep_first
@@ -54,12 +54,17 @@ def _outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
     obs = parse_observations(read_table(spark, tables_dir, "weather_current")).select(
         F.lit("weather_current").alias("source"), "run_id",
-        F.concat_ws(",", F.col("lat").cast("string"), F.col("lon").cast("string")).alias("lookup_key"),
+        F.concat_ws(",", _decimal_text("lat"), _decimal_text("lon")).alias("lookup_key"),
         "outcome", "status", "request_id", "requested_at",
     )
     return reduce(DataFrame.unionByName, [d.select(*cols) for d in (search, albums, geo, obs)])
 
 
+def _decimal_text(col: str) -> Column:
+    """A coordinate without exponent or trailing zeros."""
+    return F.regexp_replace(F.col(col).cast("decimal(20,12)").cast("string"), r"(\.\d+?)0+$", "$1")
+
+
 def response_status_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Requests per source table, run and outcome."""
     return _outcomes(spark, tables_dir).groupBy("source", "run_id", "outcome").agg(

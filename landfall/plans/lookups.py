@@ -21,10 +21,8 @@ from landfall.sources.tables import read_table
 def lookup_search(spark: SparkSession, tables_dir: str, item_type: str = "artist", transport=None) -> DataFrame:
     """One search per configured artist name (two candidates), landed."""
     searches = read_table(spark, tables_dir, "artist_search")
-    keys = searches.select("query")
-    return lk.lookup_search(
-        keys, "query", transport or lk.Recorded(searches, ("query",)), item_type
-    )
+    recorded = lk.Recorded(searches.filter(F.col("item_type") == item_type), ("query",))
+    return lk.lookup_search(searches.select("query"), "query", transport or recorded, item_type)
 
 
 def lookup_children(

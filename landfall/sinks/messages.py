@@ -128,7 +128,8 @@ def kafka_sender(producer_conf: dict[str, str], flush_timeout: float = 30.0) ->
         for i, (key, value) in enumerate(zip(batch["key"], batch["value"])):
             producer.produce(topic, key=key, value=value, on_delivery=on_delivery(i))
             producer.poll(0)
-        producer.flush(flush_timeout)
+        while producer.flush(flush_timeout):  # until each message has its delivery report
+            pass
         return results
 
     return send

@@ -121,7 +121,7 @@ def _call(
                 out["requested_at"] = stamps
                 yield out
 
-    spread = keys.repartition(num_partitions) if num_partitions else keys
+    spread = keys.repartition(num_partitions or keys.sparkSession.sparkContext.defaultParallelism)
     return spread.mapInPandas(fetch, schema)
 
 
@@ -133,7 +133,7 @@ def _replay(keys: DataFrame, key_cols: Sequence[str], recorded: Recorded) -> Dat
     )
     w = Window.partitionBy(*key_cols).orderBy(F.col("requested_at").desc(), F.col("request_id").desc())
     newest = renamed.withColumn("_n", F.row_number().over(w)).filter("_n = 1").drop("_n", "request_id")
-    return keys.join(newest, list(key_cols), "inner").select(
+    return keys.join(newest, list(key_cols), "left").withColumn("status", F.coalesce("status", F.lit(NO_RESPONSE))).select(
         *key_cols,
         F.concat(F.col("_url"), F.lit("?"), F.col("_query")).alias("request"),
         "status", "body", "requested_at",

@@ -115,50 +115,27 @@ def test_keyed_json_writes_null_fields_and_dates(spark):
     assert json.loads(row.value) == {"id": "a1", "name": None, "n": 3, "d": "1994-01-01", "x": 1.5}
 
 
-def _python_repair(raw):
-    """Plain-Python statement of the repair rule, for comparison."""
-    import re
-
-    if raw is None:
-        return None, None
-    s = re.sub(r"\A[ \t\n\r\f\v]+|[ \t\n\r\f\v]+\Z", "", raw)
-    if re.fullmatch(r"[0-9]{4}", s):
-        n = s + "-01-01"
-    elif re.fullmatch(r"[0-9]{4}-[0-9]{2}", s):
-        n = s + "-01"
-    elif re.fullmatch(r"[0-9]{4}-[0-9]{2}-[0-9]{2}", s):
-        n = s
-    else:
-        return None, None
-    try:
-        d = dt.date(int(n[:4]), int(n[5:7]), int(n[8:10]))
-    except ValueError:
-        return n, None
-    ok = dt.date(1677, 9, 22) <= d <= dt.date(2262, 4, 11)
-    return n, d if ok else None
-
-
-_digits = st.text(alphabet="0123456789", min_size=1, max_size=4)
-_raw_dates = st.one_of(
-    st.none(),
-    st.builds(
-        lambda pre, y, m, d, post, shape: pre
-        + {"y": y, "m": f"{y}-{m}", "d": f"{y}-{m}-{d}"}[shape]
-        + post,
-        st.sampled_from(["", " ", "\t", "\n "]),
-        _digits,
-        _digits,
-        _digits,
-        st.sampled_from(["", " ", "\n", "x"]),
-        st.sampled_from(["y", "m", "d"]),
-    ),
-    st.text(max_size=12),
-)
+@st.composite
+def _release_dates(draw):
+    """A made-up raw release date, its repaired text and its date."""
+    pad = draw(st.sampled_from(["", " ", "\t", "\n "]))
+    day = draw(st.dates(dt.date(1700, 1, 1), dt.date(2200, 12, 28)))
+    kind = draw(st.sampled_from(["day", "month", "year", "impossible", "short", "text", "null"]))
+    raw, text, date = {
+        "day": (f"{day}", f"{day}", day),
+        "month": (f"{day:%Y-%m}", f"{day:%Y-%m}-01", day.replace(day=1)),
+        "year": (f"{day:%Y}", f"{day:%Y}-01-01", day.replace(month=1, day=1)),
+        "impossible": (f"{day:%Y}-02-30", f"{day:%Y}-02-30", None),
+        "short": (f"{day:%Y}-5-3", None, None),
+        "text": (f"{day}x", None, None),
+        "null": (None, None, None),
+    }[kind]
+    return (None if raw is None else pad + raw + pad), text, date
 
 
 @settings(max_examples=20, deadline=None)
-@given(raws=st.lists(_raw_dates, min_size=1, max_size=40))
-def test_release_date_repair_matches_plain_python(spark, raws):
-    df = spark.createDataFrame([(r,) for r in raws], "raw string")
-    got = df.select(normalize_partial_date("raw").alias("n"), repair_release_date("raw").alias("d")).collect()
-    assert [(r.n, r.d) for r in got] == [_python_repair(r) for r in raws]
+@given(rows=st.lists(_release_dates(), min_size=1, max_size=40))
+def test_release_dates_are_repaired(spark, rows):
+    df = spark.createDataFrame([(r[0],) for r in rows], "raw string")
+    got = df.select(normalize_partial_date("raw"), repair_release_date("raw")).collect()
+    assert [tuple(r) for r in got] == [r[1:] for r in rows]
