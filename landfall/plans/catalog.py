@@ -39,6 +39,7 @@ def first_matches(searches: DataFrame) -> DataFrame:
     return parsed.select(
         "request_id",
         "run_id",
+        "requested_at",
         first["id"].alias("artist_id"),
         first["name"].alias("name"),
         first["followers"]["total"].alias("followers_total"),
@@ -65,6 +66,13 @@ def artist_increments(searches: DataFrame) -> tuple[DataFrame, DataFrame]:
     return quarantine(artist_rows(searches), ARTIST_KEYS, ARTIST_VALUES, ["run_id"])
 
 
+def failed_searches(searches: DataFrame) -> DataFrame:
+    """Searches that gave no artist, with the reason."""
+    return parse_searches(searches).filter(F.col("outcome") != "ok").select(
+        "run_id", "request_id", "query", "status", F.col("outcome").alias("reason")
+    )
+
+
 def latest_run(df: DataFrame) -> int:
     """The newest ``run_id`` of a landed table (one scalar brought to the driver)."""
     return df.agg(F.max("run_id")).first()[0]
@@ -121,9 +129,7 @@ def load_artists(
     keyed.stage_increment(increment, staging_path)
     staged = spark.read.schema(keyed.ARTISTS.schema).parquet(staging_path)
     keyed.merge_into(spark, target_path, keyed.ARTISTS, staged, materialized=True)
-    failed = parse_searches(run).filter(F.col("outcome") != "ok").select(
-        "run_id", "request_id", "query", "status", F.col("outcome").alias("reason")
-    )
+    failed = failed_searches(run)
     if quarantine_path:
         keyed.write_quarantine(quarantined, f"{quarantine_path}/keys")
         keyed.write_quarantine(failed, f"{quarantine_path}/requests")
@@ -268,6 +274,14 @@ def album_increments(pages: DataFrame, max_pages: int = 1) -> tuple[DataFrame, D
     return quarantine(album_rows(pages, max_pages), ALBUM_KEYS, ALBUM_VALUES, ["run_id"])
 
 
+def failed_pages(pages: DataFrame, max_pages: int = 1) -> DataFrame:
+    """Requests of the pages a load uses that brought no readable page, with the reason."""
+    used = parse_album_pages(pages.filter(F.col("page") < max_pages))
+    return used.filter((F.col("status") != 200) | ~F.col("parsed")).select(
+        "run_id", "request_id", "artist_id", "page", "status", F.col("outcome").alias("reason")
+    )
+
+
 def unnest_items(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per album item of every successful page, fields projected."""
     items = album_items(read_table(spark, tables_dir, "album_pages"))
@@ -344,9 +358,7 @@ def load_albums(
     keyed.stage_increment(loadable.drop("run_id"), staging_path)
     staged = spark.read.schema(keyed.ALBUMS.schema).parquet(staging_path)
     keyed.merge_into(spark, target_path, keyed.ALBUMS, staged, materialized=True)
-    failed = parse_album_pages(run).filter(
-        (F.col("status") != 200) | ~F.col("parsed")
-    ).select("run_id", "request_id", "artist_id", "page", "status", F.col("outcome").alias("reason"))
+    failed = failed_pages(run, max_pages)
     if quarantine_path:
         keyed.write_quarantine(quarantined, f"{quarantine_path}/keys")
         keyed.write_quarantine(failed, f"{quarantine_path}/requests")
@@ -405,10 +417,7 @@ def artist_follower_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
     Each artist is first reduced to one row per run (a top-1 window limited per key before
     the shuffle), so the change window holds at most one row per run for any artist.
     """
-    fm = first_matches(read_table(spark, tables_dir, "artist_search")).join(
-        read_table(spark, tables_dir, "artist_search").select("request_id", "requested_at"),
-        "request_id",
-    ).filter(F.col("artist_id").isNotNull())
+    fm = first_matches(read_table(spark, tables_dir, "artist_search")).filter(F.col("artist_id").isNotNull())
     per_run = keep_first(
         fm.select("artist_id", "run_id", "requested_at", "request_id", "followers_total", "popularity"),
         ["artist_id", "run_id"],

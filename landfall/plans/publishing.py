@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from landfall.functions.messages import encode_keyed_json as encode
 from landfall.session import scratch_dir
-from landfall.sinks.messages import delivery_tally, publish_messages
+from landfall.sinks.messages import Sender, delivery_tally, publish_messages
 from landfall.sources import tables
 from landfall.sources.tables import read_table
 
@@ -40,15 +40,15 @@ def table_snapshot_publish(
     topic: str = DEFAULT_TOPIC,
     bootstrap_servers: str | None = None,
     topic_folder: str | None = None,
+    sender: Sender | None = None,
 ) -> DataFrame:
     """Publish the whole artists table, one message per row, and log the delivery tally.
 
     The messages are encoded once (checkpointed), sent, and returned.
     """
     messages = artist_messages(read_table(spark, tables_dir, "artists")).checkpoint(eager=True)
-    folder = None if bootstrap_servers else (topic_folder or scratch_dir(spark, "topics"))
-    tally = publish_messages(messages, topic, bootstrap_servers, folder)
-    row = tally.first()
+    folder = topic_folder or scratch_dir(spark, "topics")
+    row = publish_messages(messages, topic, bootstrap_servers, folder, sender).first()
     log.info("published to %s: sent %s, delivered %s, failed %s", topic, row.sent, row.delivered, row.failed)
     return messages
 

@@ -6,19 +6,17 @@ a run's increments, and writing and publishing the CSV report.
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from landfall.plans import catalog, weather
 from landfall.plans.bikes import REPORT_KEYS, station_usage
-from landfall.operators.clean import filter_month, month_bounds
+from landfall.operators.clean import filter_month
 from landfall.operators.merge import quarantine
 from landfall.plans.publishing import artist_messages
 from landfall.session import scratch_dir
 from landfall.sinks import keyed
-from landfall.sinks.messages import publish_messages as publish
+from landfall.sinks.messages import Sender, publish_messages as publish
 from landfall.sinks.reports import REPORT_CSV_OPTIONS, publish_report as publish_csv, write_csv as write_report
 from landfall.sources.tables import read_table
 
@@ -51,19 +49,12 @@ def ensure_targets(spark: SparkSession, warehouse: str, tables_dir: str | None =
 
 
 def ensure_table(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Create the keyed targets in a new warehouse, then ensure them again: the second
-    pass finds them and changes nothing. Returns both passes with the row counts."""
-    warehouse = scratch_dir(spark, "warehouse")
-    first = ensure_targets(spark, warehouse, tables_dir).withColumn("pass", F.lit(1))
-    second = ensure_targets(spark, warehouse, tables_dir).withColumn("pass", F.lit(2))
+    """Create the keyed targets in a new warehouse; returns each with its row count."""
     out = []
-    for r in first.unionByName(second).collect():
+    for r in ensure_targets(spark, scratch_dir(spark, "warehouse"), tables_dir).collect():
         spec = dict(TARGETS[r.namespace])[r.table_name]
-        n = keyed.read_keyed(spark, r.path, spec).count()
-        out.append((r["pass"], r.namespace, r.table_name, r.created, n))
-    return spark.createDataFrame(
-        out, "pass int, namespace string, table_name string, created boolean, rows bigint"
-    )
+        out.append((r.namespace, r.table_name, r.created, keyed.read_keyed(spark, r.path, spec).count()))
+    return spark.createDataFrame(out, "namespace string, table_name string, created boolean, rows bigint")
 
 
 def stage_increment(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -87,7 +78,6 @@ def stage_increment(spark: SparkSession, tables_dir: str) -> DataFrame:
     ]:
         path = f"{work}/{name}"
         keyed.stage_increment(df, path)
-        keyed.stage_increment(df, path)  # staging again replaces, never appends
         out.append((name, spark.read.parquet(path).count()))
     return spark.createDataFrame(out, "table_name string, rows bigint")
 
@@ -104,25 +94,23 @@ def write_csv(spark: SparkSession, tables_dir: str, month: str = "2016-08") -> D
     return spark.read.schema(REPORT_SCHEMA).options(**REPORT_CSV_OPTIONS).csv(path)
 
 
-def publish_report(spark: SparkSession, tables_dir: str, month: str = "2016-08") -> DataFrame:
-    """Publish the report of the month before ``month`` under its own name and under a
-    fixed current-report name, then publish ``month``'s report under the fixed name: it
-    replaces the earlier one there, and the dated report next to it stays. Returns the
-    current report read back."""
-    start, _ = month_bounds(month)
-    before = (start.replace(day=1) - dt.timedelta(days=1)).strftime("%Y-%m")
-    folder = scratch_dir(spark, "published")
-    earlier = _month_report(spark, tables_dir, before)
-    publish_csv(earlier, folder, f"station_usage_{before}.csv")
-    publish_csv(earlier, folder, "station_usage_current.csv")
-    path = publish_csv(_month_report(spark, tables_dir, month), folder, "station_usage_current.csv")
+def publish_report(
+    spark: SparkSession, tables_dir: str, month: str = "2016-08", folder: str | None = None
+) -> DataFrame:
+    """Put the monthly report into ``folder`` (a new one by default) under the name of the
+    current report, replacing the one there; returns it read back."""
+    target = folder or scratch_dir(spark, "published")
+    path = publish_csv(_month_report(spark, tables_dir, month), target, "station_usage_current.csv")
     return spark.read.schema(REPORT_SCHEMA).options(**REPORT_CSV_OPTIONS).csv(path)
 
 
 def publish_messages(
-    spark: SparkSession, tables_dir: str, topic: str = "catalog.artists", bootstrap_servers: str | None = None
+    spark: SparkSession,
+    tables_dir: str,
+    topic: str = "catalog.artists",
+    bootstrap_servers: str | None = None,
+    sender: Sender | None = None,
 ) -> DataFrame:
     """Send one keyed JSON message per artists row to ``topic``; returns the tally."""
     messages = artist_messages(read_table(spark, tables_dir, "artists"))
-    folder = None if bootstrap_servers else scratch_dir(spark, "topics")
-    return publish(messages, topic, bootstrap_servers, folder)
+    return publish(messages, topic, bootstrap_servers, scratch_dir(spark, "topics"), sender)

@@ -87,35 +87,38 @@ def _failing_columns() -> Column:
     checks = {"country_code": fits_text(F.col("country_code"), COUNTRY_CODE_LENGTH)}
     for name, (p, s) in DECIMAL_COLUMNS.items():
         checks[name] = fits_decimal(F.col(name), p, s)
-    checks["humidity"] = fits_int(F.col("humidity"))
+    humidity = _number("humidity")
+    checks["humidity"] = F.col("humidity").isNull() | (humidity.isNotNull() & fits_int(humidity))
     flags = F.array(*[F.when(~ok, F.lit(name)) for name, ok in checks.items()])
     return F.filter(flags, lambda x: x.isNotNull())
 
 
+def _number(column: str) -> Column:
+    return F.col(column).try_cast("decimal(38,18)")
+
+
+def rejected_values(obs: DataFrame) -> DataFrame:
+    """Values that do not fit their target column, as ``(run_id, request_id, column)``."""
+    failing = observation_values(obs).withColumn("_failing", _failing_columns())
+    return failing.select("run_id", "request_id", F.explode("_failing").alias("column"))
+
+
 def conformed(obs: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Split observations into rows typed to the target and rejects ``(request_id, column)``."""
-    vals = observation_values(obs).withColumn("_failing", _failing_columns())
-    rejects = vals.select("request_id", F.explode("_failing").alias("column"))
-    ok = vals.filter(F.size("_failing") == 0)
+    ok = observation_values(obs).filter(F.size(_failing_columns()) == 0).withColumn("humidity", _number("humidity"))
     target_types = {f.name: f.dataType for f in keyed.WEATHER_DATA.schema.fields}
     typed = ok.select(
         "request_id",
         "run_id",
         *[F.col(c).cast(target_types[c]).alias(c) for c in keyed.WEATHER_DATA.columns],
     )
-    return typed, rejects
+    return typed, rejected_values(obs).drop("run_id")
 
 
 def weather_rejects_per_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per weather run and target column, how many observations did not fit the column."""
-    obs = read_table(spark, tables_dir, "weather_current")
-    _, rejects = conformed(obs)
-    runs = obs.select("request_id", "run_id")
-    return (
-        rejects.join(runs, "request_id")
-        .groupBy("run_id", "column")
-        .agg(F.count(F.lit(1)).alias("observations"))
-    )
+    rejects = rejected_values(read_table(spark, tables_dir, "weather_current"))
+    return rejects.groupBy("run_id", "column").agg(F.count(F.lit(1)).alias("observations"))
 
 
 def conform_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -149,11 +152,11 @@ def load_observations(
     Rejected values (with the column) and quarantined keys are returned, and written below
     ``quarantine_path`` when it is given (rejects by run)."""
     keyed.ensure_table(spark, target_path, keyed.WEATHER_DATA, seed)
-    typed, rejects = conformed(observations)
+    typed, _ = conformed(observations)
+    rejects = rejected_values(observations)
     loadable, quarantined = quarantine(typed.drop("request_id", "run_id"), KEYS, VALUES)
     if quarantine_path:
-        runs = observations.select("request_id", "run_id")
-        keyed.write_quarantine(rejects.join(runs, "request_id"), f"{quarantine_path}/rejects")
+        keyed.write_quarantine(rejects, f"{quarantine_path}/rejects")
         quarantined.write.mode("overwrite").parquet(f"{quarantine_path}/keys")
     keyed.stage_increment(loadable, staging_path)
     staged = spark.read.schema(keyed.WEATHER_DATA.schema).parquet(staging_path)
@@ -210,11 +213,14 @@ def weather_conditions_text(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def flatten_observations(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Successful observation bodies flattened to ``parent_child`` columns, arrays left out."""
-    parsed = successful(
-        parse_observations(read_table(spark, tables_dir, "weather_current"), WEATHER_DOCUMENT)
-    ).select("request_id", "doc")
-    return flatten_struct(parsed, "doc", skip=("_corrupt_record",))
+    """Successful observation bodies flattened to ``parent_child`` columns, arrays left out.
+
+    A value of another type than its column is null; the rest of its row stays.
+    """
+    parsed = parse_observations(read_table(spark, tables_dir, "weather_current"), WEATHER_DOCUMENT)
+    is_object = F.col("parsed") | F.json_object_keys("body").isNotNull()
+    kept = parsed.filter((F.col("status") == 200) & is_object).select("request_id", "doc")
+    return flatten_struct(kept, "doc", skip=("_corrupt_record",))
 
 
 def places(geocodes: DataFrame) -> DataFrame:

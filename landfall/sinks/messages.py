@@ -1,19 +1,14 @@
 """Keyed messages: publishing ``(key, value)`` rows to a topic and tallying deliveries.
 
-Two ways to send:
-
-* :func:`publish_messages` uses Spark's Kafka sink when bootstrap servers are given. It is
-  at-least-once and fails the task on a send error, so it yields no per-message receipts;
-  the tally then counts the rows written. Without servers, a topic is a folder of JSON-lines
-  files on any Hadoop filesystem (one subfolder per publishing run), which tests and
-  offline runs use.
-* :func:`send_with_receipts` runs a caller-supplied producer inside each task
-  (``mapInPandas``) and returns one receipt per message, error included, so failed sends
-  are counted instead of failing the job.
+A producer runs inside each task and gives one receipt per message, error included, so failed
+sends are counted instead of failing the job. A retried task sends its messages again. Without
+a broker, a topic is a folder of JSON-lines files on any Hadoop filesystem, one subfolder per
+publishing run.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Iterator
 
 import pandas as pd
@@ -35,33 +30,31 @@ def publish_messages(
     topic: str,
     bootstrap_servers: str | None = None,
     folder: str | None = None,
-    run_label: str | None = None,
+    sender: Sender | None = None,
 ) -> DataFrame:
-    """Send every ``(key, value)`` row to ``topic``; returns a one-row tally
+    """Send every ``(key, value)`` row to ``topic`` once; returns a one-row tally
     ``(topic, sent, delivered, failed)``.
 
-    The rows are counted by an observation of the same pass that writes them.
+    Messages go through ``sender``, or a Kafka producer for ``bootstrap_servers``, and the
+    tally counts its receipts. With neither they go to a new subfolder of ``folder/topic``,
+    and those found there afterwards count as delivered.
     """
-    seen = Observation(f"publish_{topic}")
-    counted = messages.select("key", "value").observe(seen, F.count(F.lit(1)).alias("sent"))
-    if bootstrap_servers:
-        (
-            counted.write.format("kafka")
-            .option("kafka.bootstrap.servers", bootstrap_servers)
-            .option("topic", topic)
-            .save()
-        )
-    else:
-        if not folder:
-            raise ValueError("either bootstrap_servers or a topic folder is required")
-        target = f"{folder.rstrip('/')}/{topic}"
-        if run_label:
-            target = f"{target}/run={run_label}"
-        counted.write.mode("append").json(target)
-    sent = seen.get["sent"]
     spark = messages.sparkSession
+    if bootstrap_servers and not sender:
+        sender = kafka_sender({"bootstrap.servers": bootstrap_servers})
+    if sender:
+        counts = delivery_tally(send_with_receipts(messages, topic, sender)).first()
+        sent, delivered = (counts.sent, counts.delivered) if counts else (0, 0)
+    elif folder:
+        seen = Observation(f"publish_{topic}")
+        target = f"{folder.rstrip('/')}/{topic}/run={uuid.uuid4().hex}"
+        messages.select("key", "value").observe(seen, F.count(F.lit(1)).alias("sent")).write.json(target)
+        sent, delivered = seen.get["sent"], spark.read.text(target).count()
+    else:
+        raise ValueError("a sender, bootstrap_servers or a topic folder is required")
     return spark.createDataFrame(
-        [(topic, sent, sent, 0)], "topic string, sent bigint, delivered bigint, failed bigint"
+        [(topic, sent, delivered, sent - delivered)],
+        "topic string, sent bigint, delivered bigint, failed bigint",
     )
 
 

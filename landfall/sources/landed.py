@@ -19,9 +19,9 @@ from pyspark.sql import types as T
 
 CORRUPT = "_corrupt_record"
 _S, _L, _I, _D = T.StringType(), T.LongType(), T.IntegerType(), T.DoubleType()
-# Numbers that end in fixed-point target columns are parsed straight from their text, so
-# rounding later starts from the number as written, never from a binary double.
-NUM = T.DecimalType(38, 18)
+# Numbers that end in fixed-point target columns stay text here. Any value then survives
+# parsing, and what does not fit its column can be named instead of spoiling the whole body.
+NUM = _S
 
 
 def _struct(*fields: tuple[str, T.DataType]) -> T.StructType:

@@ -140,15 +140,18 @@ class StreamUpsert:
 
     spec: KeyedTableSpec
     rows: Callable[[DataFrame], DataFrame]  # landed rows -> run_id + target columns
+    refused: Callable[[DataFrame], DataFrame]  # landed rows -> failed requests or rejected values
 
     @property
     def keys(self) -> list[str]:
         return list(self.spec.keys)
 
 
-ARTIST_UPSERT = StreamUpsert(keyed.ARTISTS, catalog.artist_rows)
-ALBUM_UPSERT = StreamUpsert(keyed.ALBUMS, lambda pages: catalog.album_rows(pages, 1))
-WEATHER_UPSERT = StreamUpsert(keyed.WEATHER_DATA, lambda obs: weather.conformed(obs)[0].drop("request_id"))
+ARTIST_UPSERT = StreamUpsert(keyed.ARTISTS, catalog.artist_rows, catalog.failed_searches)
+ALBUM_UPSERT = StreamUpsert(keyed.ALBUMS, catalog.album_rows, catalog.failed_pages)
+WEATHER_UPSERT = StreamUpsert(
+    keyed.WEATHER_DATA, lambda obs: weather.conformed(obs)[0].drop("request_id"), weather.rejected_values
+)
 
 
 # Run that supplied a stored row's values; null for rows that came with the base table.
@@ -184,10 +187,14 @@ def start_keyed_stream_upsert(
     checkpoint: str,
     available_now: bool = True,
     quarantine_path: str | None = None,
+    refused_path: str | None = None,
 ):
     """Start a stream that keeps the keyed table at ``table_path`` equal to ``base`` with
     every landed run upserted in ``run_id`` order.
 
+    Failed requests, or values that do not fit the target, are written once per batch below
+    ``refused_path`` when given; each landed row is in one batch, so each appears once.
+
     Quarantined keys (with reason and the number of distinct rows seen so far) are written
     once per batch below ``quarantine_path`` when given; a key, once conflicting within a
     run, stays quarantined, so the newest record per (run, key) is the current one.
@@ -213,6 +220,8 @@ def start_keyed_stream_upsert(
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         s = batch.sparkSession
+        if refused_path:
+            write_batch_once(job.refused(batch), refused_path, batch_id)
         rows = job.rows(batch).select("run_id", *spec.columns).distinct().withColumn(RUN_DAY, run_day())
         write_batch_once(rows, log_path, batch_id, [RUN_DAY])
         pairs = rows.select(RUN_DAY, "run_id", *keys).distinct().checkpoint(eager=True)
@@ -306,6 +315,7 @@ def _stream_upsert(
         f"{root}/_increments",
         checkpoint_location(spark, root),
         quarantine_path=f"{root}/_quarantine",
+        refused_path=f"{root}/_refused",
     )
     run_to_completion(q)
     return keyed.read_keyed(spark, table, job.spec)
@@ -361,6 +371,7 @@ def start_snapshot_stream_publish(
     schema = T.StructType(
         [T.StructField("run_id", T.LongType())]
         + [T.StructField(f.name, f.dataType) for f in keyed.ARTISTS.schema.fields]
+        + [T.StructField("batch_id", T.LongType())]
     )
 
     def publish_batch(batch: DataFrame, batch_id: int) -> None:
@@ -370,7 +381,7 @@ def start_snapshot_stream_publish(
         runs = [r[0] for r in rows.select("run_id").distinct().collect()]
         if not runs:
             return
-        history = s.read.schema(schema.add("batch_id", T.LongType())).parquet(log_path).filter(
+        history = s.read.schema(schema).parquet(log_path).filter(
             F.col("run_id").isin(runs)
         )
         loadable, _ = quarantine(

@@ -63,18 +63,23 @@ def test_station_usage_stream_restarts(spark, sf_dir, scratch):
 
 
 @pytest.mark.parametrize(
-    "table, target, stream, batch",
+    "table, target, stream, batch, refused",
     [
-        ("artist_search", "artists", jobs.artist_stream_upsert, catalog.artist_history_replay),
-        ("album_pages", "albums", jobs.album_stream_upsert, catalog.album_history_replay),
-        ("weather_current", "weather_data", jobs.weather_stream_upsert, weather.weather_history_replay),
+        ("artist_search", "artists", jobs.artist_stream_upsert, catalog.artist_history_replay, catalog.failed_searches),
+        ("album_pages", "albums", jobs.album_stream_upsert, catalog.album_history_replay, catalog.failed_pages),
+        (
+            "weather_current", "weather_data", jobs.weather_stream_upsert, weather.weather_history_replay,
+            weather.rejected_values,
+        ),
     ],
 )
-def test_keyed_stream_upsert_restarts(spark, sf_dir, scratch, table, target, stream, batch):
+def test_keyed_stream_upsert_restarts(spark, sf_dir, scratch, table, target, stream, batch, refused):
     _copy(spark, sf_dir, scratch, [target])
     # splitting by request id spreads every run over several batches
     got, tables = _run_in_two_steps(spark, sf_dir, scratch, table, F.col("request_id"), stream)
     assert _rows(got) == _rows(batch(spark, tables))
+    kept = spark.read.parquet(f"{scratch}/out/_refused").drop("batch_id")
+    assert _rows(kept) == _rows(refused(read_table(spark, tables, table)))
 
 
 def test_stream_upsert_rerun_changes_nothing(spark, sf_dir, scratch):
