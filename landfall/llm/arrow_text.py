@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -19,6 +21,16 @@ def text_buffer(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data or b"", np.uint8), bounds
 
 
+def portions(batch: pa.RecordBatch, sizes: pa.Array, most: int) -> Iterator[pa.RecordBatch]:
+    """Slices of a batch whose rows' ``sizes`` add up to at most ``most``; a larger row stands alone."""
+    ends = np.cumsum(sizes.fill_null(0).to_numpy(), dtype=np.int64)
+    start = before = 0
+    while start < batch.num_rows:
+        end = max(start + 1, int(np.searchsorted(ends, before + most, "right")))
+        yield batch.slice(start, end - start)
+        start, before = end, ends[end - 1]
+
+
 def schema_with(table: DataFrame, added: str) -> StructType:
     """The table's schema followed by the columns that ``added`` declares."""
     return StructType([*table.schema.fields, *StructType.fromDDL(added).fields])

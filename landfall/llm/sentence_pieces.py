@@ -13,25 +13,25 @@ that can stand next to the one before it.
 from __future__ import annotations
 
 import os
-import re
 from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from landfall.llm.arrow_text import schema_with
+from landfall.llm.arrow_text import portions, schema_with, text_buffer
 
 VOCABULARY = "piece_bpe_32k.model"
 SPACE = "▁"
 _MOST_PAIRS = 1_000_000
-_MOST_WORDS = 500_000
-_PORTION = 2_000_000
-"""Characters whose new words are encoded together."""
-_WORDS = re.compile(r" *[^ \n]+| +|\n")
+_MOST_WORDS = 300_000
+_PORTION = 8_000_000
+"""Bytes of text that are encoded together; a longer text is a portion of its own."""
+_NOTHING = -1
 
 
 class PieceEncoder:
@@ -48,42 +48,65 @@ class PieceEncoder:
         for piece in self.ids:
             self.reach[piece[-3:]] = max(len(piece), self.reach.get(piece[-3:], 2))
         self.bytes = {int(self.texts[i][1:-1], 16): i for i in ids if model.is_byte(i)}
-        self.raw = [bytes([int(t[1:-1], 16)]) if model.is_byte(i) else t.replace(SPACE, " ").encode() for i, t in enumerate(self.texts)]
-        for i in ids:
-            if model.is_control(i):
-                self.raw[i] = b""
-        self.codes = {piece: self._code(piece) for piece in self.ids}
+        raw = [bytes([int(t[1:-1], 16)]) if model.is_byte(i) else t.replace(SPACE, " ").encode() for i, t in enumerate(self.texts)]
+        raw = [b"" if model.is_control(i) else r for i, r in enumerate(raw)]
+        # Each piece inside a text, each piece at its start, and nothing for a null id.
+        self.raw = pa.array([*raw, *(r.removeprefix(b" ") for r in raw), b""], pa.large_binary())
+        self.packed = [np.int32(i).tobytes() for i in ids]
         self.words: dict[str, bytes] = {}
-        self.pairs: dict[tuple[str, str], bool] = {}
+        self.pairs: dict[int, bool] = {}
+        self.merges: dict[str, list[tuple[float, str, str]]] = {}
 
-    def merge(self, text: str) -> list[str]:
-        """Pieces of a short text by the merge rule: best score first, then leftmost."""
-        parts = list(text)
-        while True:
-            options = [(-self.scores[a + b], k) for k, (a, b) in enumerate(zip(parts, parts[1:], strict=False)) if a + b in self.scores]
-            if not options:
-                return parts
-            k = min(options)[1]
-            parts[k : k + 2] = [parts[k] + parts[k + 1]]
-
-    def fits(self, left: str, right: str) -> bool:
-        """Whether two pieces stay as they are next to each other."""
-        known = self.pairs.get((left, right))
+    def steps(self, piece: str) -> list[tuple[float, str, str]]:
+        """The merges that build a piece from its characters, best score first, then leftmost.
+
+        Each is given by its score and the first and last part before it; the piece itself comes last.
+        """
+        known = self.merges.get(piece)
         if known is None:
-            if len(self.pairs) >= _MOST_PAIRS:
-                self.pairs.clear()
-            known = self.pairs[left, right] = self.merge(left + right) == [left, right]
+            known, parts, scores = [], list(piece), self.scores
+            while True:
+                options = [(-scores[a + b], k) for k, (a, b) in enumerate(zip(parts, parts[1:], strict=False)) if a + b in scores]
+                if not options:
+                    break
+                score, k = min(options)
+                known.append((-score, parts[0], parts[-1]))
+                parts[k : k + 2] = [parts[k] + parts[k + 1]]
+            known.append((-np.inf, parts[0], parts[-1]))
+            if len(self.merges) >= _MOST_PAIRS:
+                self.merges.clear()
+            self.merges[piece] = known
         return known
 
-    def _code(self, piece: str) -> bytes:
-        """Ids of a piece, or of the bytes of a character outside the vocabulary, as 32-bit integers."""
-        known = self.ids.get(piece)
-        return np.array([known] if known is not None else [self.bytes[b] for b in piece.encode()], np.int32).tobytes()
+    def fits(self, left: int, right: int) -> bool:
+        """Whether two pieces stay as they are next to each other: no merge across their border comes first."""
+        if len(self.pairs) >= _MOST_PAIRS:
+            self.pairs.clear()
+        fits = self.pairs[left << 32 | right] = self._stay_apart(self.steps(self.texts[left]), self.steps(self.texts[right]))
+        return fits
 
-    def encode_words(self, words: set[str]) -> dict[str, bytes]:
-        """Piece ids of distinct words, as 32-bit integers."""
-        found, ends, before, codes = {}, [""], "", self.codes
-        vocabulary, reach, pairs, fits = self.ids, self.reach, self.pairs, self.fits
+    def _stay_apart(self, left: list[tuple[float, str, str]], right: list[tuple[float, str, str]]) -> bool:
+        i = j = 0
+        while True:
+            (left_score, _, last), (right_score, first, _) = left[i], right[j]
+            across = self.scores.get(last + first)
+            if across is not None and across > left_score and across >= right_score:
+                return False
+            if i == len(left) - 1 and j == len(right) - 1:
+                return True
+            if left_score >= right_score:
+                i += 1
+            else:
+                j += 1
+
+    def encode_words(self, words: list[str]) -> dict[str, bytes]:
+        """Piece ids of distinct words, as 32-bit integers.
+
+        ``lasts`` holds the piece that ends each prefix of the word at hand and ``codes`` the ids of that
+        prefix. A character outside the vocabulary becomes byte pieces and merges with nothing.
+        """
+        found, before, lasts, codes = {}, "", [_NOTHING], [b""]
+        vocabulary, reach, pairs, packed = self.ids, self.reach, self.pairs, self.packed
         for plain in sorted(words):
             word = plain.replace(" ", SPACE)
             shared = 0
@@ -91,43 +114,71 @@ class PieceEncoder:
                 if a != b:
                     break
                 shared += 1
-            del ends[shared + 1 :]
+            del lasts[shared + 1 :], codes[shared + 1 :]
             for end in range(shared + 1, len(word) + 1):
                 for start in range(max(0, end - reach.get(word[max(0, end - 3) : end], 2)), end):
-                    piece = word[start:end]
-                    if piece in vocabulary or start == end - 1:
-                        if not start or (pairs.get((ends[start], piece)) or fits(ends[start], piece)):
-                            ends.append(piece)
-                            break
-            at, pieces = len(word), []
-            while at:
-                pieces.append(ends[at])
-                at -= len(ends[at])
-            pieces.reverse()
-            found[plain] = b"".join([codes.get(p) or self._code(p) for p in pieces])
+                    piece = vocabulary.get(word[start:end])
+                    if piece is None:
+                        continue
+                    left = lasts[start]
+                    if left != _NOTHING:
+                        fits = pairs.get(left << 32 | piece)
+                        if not (self.fits(left, piece) if fits is None else fits):
+                            continue
+                    lasts.append(piece)
+                    codes.append(codes[start] + packed[piece])
+                    break
+                else:
+                    lasts.append(_NOTHING)
+                    codes.append(codes[end - 1] + b"".join([packed[self.bytes[b]] for b in word[end - 1].encode()]))
+            found[plain] = codes[-1]
             before = word
         return found
 
-    def encode(self, texts: list[str | None]) -> list[np.ndarray]:
-        """Piece ids of each whole text; null and empty texts have none."""
-        found, at = [], 0
-        while at < len(texts):
-            split, size = [], 0
-            while at < len(texts) and size < _PORTION:
-                text = texts[at]
-                split.append(_WORDS.findall(" " + text) if text else [])
-                size, at = size + len(text or ""), at + 1
-            if len(self.words) > _MOST_WORDS:
-                self.words.clear()
-            known = self.words
-            known.update(self.encode_words({w for words in split for w in words if w not in known}))
-            found += [np.frombuffer(b"".join([known[w] for w in words]), np.int32) for words in split]
-        return found
-
-    def decode(self, ids: list[int]) -> str:
-        """The text of piece ids, without the space that encoding puts first."""
-        raw = self.raw
-        return b"".join([raw[i] for i in ids]).decode("utf-8", "replace")[1:]
+    def encode(self, texts: pa.Array) -> pa.ListArray:
+        """Piece ids of each whole text; null and empty texts have none.
+
+        Arrow finds the distinct words and puts their ids in place of the words again.
+        """
+        data, rows = text_buffer(pc.if_else(pc.equal(texts, ""), "", pc.binary_join_element_wise(" ", texts, "")))
+        starts = _word_starts(data[: rows[-1]], rows[:-1])
+        bounds = np.append(starts, rows[-1])
+        words = pa.Array.from_buffers(pa.large_string(), len(starts), [None, pa.py_buffer(bounds), pa.py_buffer(data)]).dictionary_encode()
+        distinct = words.dictionary.to_pylist()
+        if len(self.words) > _MOST_WORDS:
+            self.words.clear()
+        known = self.words
+        known.update(self.encode_words([word for word in distinct if word not in known]))
+        _, ends, ids = pa.array([known[word] for word in distinct], pa.large_binary()).take(words.indices).buffers()
+        sizes = np.frombuffer(ends, np.int64)[np.searchsorted(starts, rows)] // 4
+        flat = np.frombuffer(ids or b"", np.int32)[: sizes[-1]]
+        return pa.ListArray.from_arrays(pa.array(sizes.astype(np.int32)), pa.array(flat))
+
+    def decode(self, lists: pa.ListArray) -> pa.Array:
+        """The texts of lists of piece ids, without the space that encoding puts first; null for a null list."""
+        sizes = lists.value_lengths().fill_null(0).to_numpy()
+        ends = np.append(0, np.cumsum(sizes))
+        ids = lists.flatten().fill_null(len(self.raw) - 1).to_numpy().copy()
+        firsts = ends[:-1][sizes > 0]
+        ids[firsts] = np.minimum(ids[firsts] + len(self.texts), len(self.raw) - 1)
+        _, offsets, data = self.raw.take(pa.array(ids)).buffers()
+        bounds = np.frombuffer(offsets, np.int64)[ends]
+        joined = pa.Array.from_buffers(pa.large_binary(), len(lists), [None, pa.py_buffer(bounds), data])
+        try:
+            texts = joined.cast(pa.string())
+        except pa.ArrowInvalid:  # byte pieces that form no character
+            texts = pa.array([raw.decode("utf-8", "replace") for raw in joined.to_pylist()], pa.string())
+        return pc.if_else(lists.is_valid(), texts, None)
+
+
+def _word_starts(data: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    """Where words start in UTF-8 texts: at a row's start, the first of several spaces, and before and after a line end."""
+    space, line = data == 32, data == 10
+    first = space | line
+    first[1:] &= ~space[:-1] | line[1:]
+    first[1:] |= line[:-1]
+    first[rows[rows < len(data)]] = True
+    return np.flatnonzero(first)
 
 
 @lru_cache(maxsize=1)
@@ -147,31 +198,28 @@ def encode_pieces(documents: DataFrame, path: str | None = None) -> DataFrame:
     """
     plain = documents.drop("pieces")
     names = plain.columns
+    at = [name.lower() for name in names].index("text")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = load_pieces(_file(path))
         for batch in batches:
-            found = encoder.encode(batch.column(len(names)).to_pylist())
-            sizes = np.append(0, np.cumsum([len(f) for f in found])).astype(np.int32)
-            flat = np.concatenate([np.empty(0, np.int32), *found])
-            yield pa.RecordBatch.from_arrays(
-                [*batch.columns[:-1], pa.ListArray.from_arrays(pa.array(sizes), pa.array(flat))], names=[*names, "pieces"]
-            )
+            for part in portions(batch, pc.binary_length(batch.column(at)), _PORTION):
+                yield pa.RecordBatch.from_arrays([*part.columns, encoder.encode(part.column(at))], names=[*names, "pieces"])
 
-    return plain.select("*", F.col("text").alias("_encoded")).mapInArrow(run, schema_with(plain, "pieces array<int>"))
+    return plain.mapInArrow(run, schema_with(plain, "pieces array<int>"))
 
 
 def decode_pieces(encoded: DataFrame, path: str | None = None) -> DataFrame:
     """Adds ``decoded``, the text that ``pieces`` stand for; null for a null list."""
     plain = encoded.drop("decoded")
     names = plain.columns
+    at = [name.lower() for name in names].index("pieces")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = load_pieces(_file(path))
         for batch in batches:
-            lists = batch.column(names.index("pieces")).to_pylist()
-            texts = pa.array([None if ids is None else encoder.decode(ids) for ids in lists], pa.string())
-            yield pa.RecordBatch.from_arrays([*batch.columns, texts], names=[*names, "decoded"])
+            for part in portions(batch, pc.list_value_length(batch.column(at)), _PORTION // 4):
+                yield pa.RecordBatch.from_arrays([*part.columns, encoder.decode(part.column(at))], names=[*names, "decoded"])
 
     return plain.mapInArrow(run, schema_with(plain, "decoded string"))
 
