@@ -293,3 +293,68 @@ def station_usage_month_over_month(spark: SparkSession, tables_dir: str) -> Data
     return monthly.join(before, ["month", "start_station_name", "usertype"], "left").select(
         "month", "start_station_name", "usertype", "trips", "trips_month_before"
     )
+
+
+def bike_relocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where bikes are moved between trips: per end station and next start station that differ,
+    the number of moves and of distinct bikes.
+
+    Trips are chained within each bike and day first. Only a day's last trip meets the next day's
+    first one in a window over the whole bike, so a bike with very many trips stays split by day.
+    """
+    trips = read_table(spark, tables_dir, "trips").filter(F.col("bikeid").isNotNull())
+    order = ["starttime", "stoptime", "start_station_id", "end_station_id"]
+    of_day = Window.partitionBy("bikeid", "day").orderBy(*order)
+    chained = distinct_rows(trips).withColumn("day", F.to_date("starttime")).select(
+        "bikeid",
+        "day",
+        F.col("end_station_id").alias("ended"),
+        F.lead(F.struct("start_station_id")).over(of_day).alias("following"),
+        F.first(F.struct("start_station_id")).over(of_day).alias("day_start"),
+    )
+    of_bike = Window.partitionBy("bikeid").orderBy("day")
+    overnight = chained.filter(F.col("following").isNull()).withColumn(
+        "following", F.lead("day_start").over(of_bike)
+    )
+    pairs = chained.filter(F.col("following").isNotNull()).unionByName(overnight)
+    return (
+        pairs.select(
+            F.col("ended").alias("from_station_id"),
+            F.col("following.start_station_id").alias("to_station_id"),
+            "bikeid",
+        )
+        .filter(F.col("from_station_id") != F.col("to_station_id"))
+        .groupBy("from_station_id", "to_station_id", "bikeid")
+        .agg(F.count(F.lit(1)).alias("n"))
+        .groupBy("from_station_id", "to_station_id")
+        .agg(F.sum("n").alias("moves"), F.count(F.lit(1)).alias("bikes"))
+    )
+
+
+def station_daily_balance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily departures and arrivals per station, and the running balance of bikes.
+
+    The running sum is over one row per station and day, never over trips.
+    """
+    movement = F.explode(
+        F.array(
+            F.struct(
+                F.col("start_station_id").alias("station_id"), F.to_date("starttime").alias("day"),
+                F.lit(1).alias("departures"), F.lit(0).alias("arrivals"),
+            ),
+            F.struct(
+                F.col("end_station_id").alias("station_id"), F.to_date("stoptime").alias("day"),
+                F.lit(0).alias("departures"), F.lit(1).alias("arrivals"),
+            ),
+        )
+    )
+    daily = (
+        distinct_rows(read_table(spark, tables_dir, "trips"))
+        .select(movement.alias("m"))
+        .select("m.*")
+        .filter(F.col("station_id").isNotNull())
+        .groupBy("station_id", "day")
+        .agg(F.sum("departures").alias("departures"), F.sum("arrivals").alias("arrivals"))
+    )
+    so_far = Window.partitionBy("station_id").orderBy("day")
+    return daily.withColumn("balance", F.sum(F.col("arrivals") - F.col("departures")).over(so_far))

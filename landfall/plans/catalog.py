@@ -433,3 +433,77 @@ def artist_follower_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
         (F.col("followers_total") - F.lag("followers_total").over(w)).alias("followers_change"),
         (F.col("popularity") - F.lag("popularity").over(w)).alias("popularity_change"),
     )
+
+
+def artist_genre_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """When each artist carried each genre, as unbroken spans of the runs that found the artist."""
+    found = (
+        first_matches(read_table(spark, tables_dir, "artist_search"))
+        .filter(F.col("artist_id").isNotNull())
+        .select("artist_id", "run_id", F.explode_outer("genres").alias("genre"))
+        .distinct()
+    )
+    of_artist = Window.partitionBy("artist_id")
+    numbered = found.select(
+        "*",
+        F.dense_rank().over(of_artist.orderBy("run_id")).alias("nth_run"),
+        F.max("run_id").over(of_artist).alias("newest_run"),
+    ).filter(F.col("genre").isNotNull())
+    # Within a span, the artist's run number and the genre's own count rise together.
+    nth_with_genre = F.row_number().over(Window.partitionBy("artist_id", "genre").orderBy("run_id"))
+    return (
+        numbered.withColumn("span", F.col("nth_run") - nth_with_genre)
+        .groupBy("artist_id", "genre", "span", "newest_run")
+        .agg(
+            F.min("run_id").alias("first_run"),
+            F.max("run_id").alias("last_run"),
+            F.count(F.lit(1)).alias("runs"),
+        )
+        .select(
+            "artist_id", "genre", "first_run", "last_run", "runs",
+            (F.col("newest_run") > F.col("last_run")).alias("ended"),
+        )
+    )
+
+
+def artist_discography(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per artist after all landed runs: genres, albums, tracks, release span and
+    collaborators.
+
+    An artist with one album has its other credited artists as collaborators, a plain count. Only
+    artists with several albums need their albums joined to the credits to count each one once.
+    """
+    credits = albums_after_replay(spark, tables_dir).checkpoint()
+    per_artist = credits.groupBy("artist_id").agg(
+        F.count(F.lit(1)).alias("albums"),
+        F.sum("total_tracks").alias("tracks"),
+        F.min("release_date").alias("first_release"),
+        F.max("release_date").alias("latest_release"),
+        F.min("id").alias("only_album"),
+    )
+    credited = credits.groupBy(F.col("id").alias("only_album")).agg((F.count(F.lit(1)) - 1).alias("others"))
+    several = credits.join(per_artist.filter(F.col("albums") > 1).select("artist_id"), "artist_id", "left_semi")
+    shared = (
+        several.select("id", "artist_id")
+        .join(credits.select("id", F.col("artist_id").alias("other")), "id")
+        .filter(F.col("artist_id") != F.col("other"))
+        .distinct()
+        .groupBy("artist_id")
+        .agg(F.count(F.lit(1)).alias("shared"))
+    )
+    collaborators = F.when(F.col("albums") == 1, F.col("others")).otherwise(F.col("shared"))
+    genres = artists_after_replay(spark, tables_dir).groupBy(F.col("id").alias("artist_id")).agg(
+        F.count(F.lit(1)).alias("genres")
+    )
+    joined = (
+        genres.join(per_artist, "artist_id", "left").join(credited, "only_album", "left").join(shared, "artist_id", "left")
+    )
+    return joined.select(
+        "artist_id",
+        "genres",
+        F.coalesce("albums", F.lit(0)).alias("albums"),
+        F.coalesce("tracks", F.lit(0)).alias("tracks"),
+        "first_release",
+        "latest_release",
+        F.coalesce(collaborators, F.lit(0)).alias("collaborators"),
+    )

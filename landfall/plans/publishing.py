@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from landfall.functions.messages import encode_keyed_json as encode
@@ -66,3 +66,21 @@ def message_key_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
 def delivery_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Messages sent, delivered and failed per publishing run and topic, from receipts."""
     return delivery_tally(read_table(spark, tables_dir, "deliveries"), ("run_id", "topic"))
+
+
+def failed_delivery_recovery(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Message keys that failed in a run, and the first later run that delivered all of theirs
+    (null while there is none, so the key still needs to be sent again)."""
+    per_run = (
+        read_table(spark, tables_dir, "deliveries")
+        .filter(F.col("msg_key").isNotNull())
+        .groupBy("topic", "run_id", "msg_key")
+        .agg(F.count_if(F.col("error").isNotNull()).alias("failed"))
+    )
+    later = (
+        Window.partitionBy("topic", "msg_key")
+        .orderBy(F.col("run_id").desc())
+        .rowsBetween(Window.unboundedPreceding, -1)
+    )
+    delivered = F.min(F.when(F.col("failed") == 0, F.col("run_id"))).over(later)
+    return per_run.withColumn("recovered_run", delivered).filter(F.col("failed") > 0)

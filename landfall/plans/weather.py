@@ -31,6 +31,7 @@ from landfall.sources.landed import WEATHER_DOCUMENT, parse_geocodes, parse_obse
 from landfall.sources.tables import read_table
 
 KEYS = list(keyed.WEATHER_DATA.keys)
+PLACE = ["country_code", "lon", "lat"]
 VALUES = keyed.WEATHER_DATA.values
 
 # Target columns and the fixed-point type each must fit.
@@ -264,3 +265,26 @@ def geocode_first_match(spark: SparkSession, tables_dir: str) -> DataFrame:
         first["lat"].alias("lat"),
         first["lon"].alias("lon"),
     )
+
+
+def weather_daily_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily weather per place after all landed runs: observations, temperatures, strongest wind
+    and the condition that most observations list (ties go to the smallest text)."""
+    day = [*PLACE, "day"]
+    rows = weather_after_replay(spark, tables_dir).withColumn("day", F.to_date("dt")).checkpoint()
+    figures = rows.groupBy(*day).agg(
+        F.count(F.lit(1)).alias("observations"),
+        F.min("temp").alias("min_temp"),
+        F.max("temp").alias("max_temp"),
+        F.avg(F.col("temp").cast("double")).alias("avg_temp"),
+        F.max("wind_speed").alias("max_wind"),
+    )
+    main = (
+        rows.select(*day, F.explode(F.array_distinct(F.split("weather_desc", ", "))).alias("condition"))
+        .filter(F.col("condition") != "")
+        .groupBy(*day, "condition")
+        .agg(F.count(F.lit(1)).alias("n"))
+        .groupBy(*day)
+        .agg(F.min_by("condition", F.struct(-F.col("n"), F.col("condition"))).alias("main_condition"))
+    )
+    return figures.join(main, day, "left")
