@@ -190,13 +190,15 @@ def _file(path: str | None) -> str:
     return path or os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY)
 
 
-def encode_pieces(documents: DataFrame, path: str | None = None) -> DataFrame:
+def encode_pieces(documents: DataFrame, path: str | None = None, decode: bool = False) -> DataFrame:
     """Adds ``pieces``, the piece ids of each whole ``text``; null and empty texts have an empty list.
 
     ``path`` is a SentencePiece BPE model that each executor can read; without one it is
     ``piece_bpe_32k.model`` in the folder that ``TOKENIZER_DIR`` names there. Rows and other columns stay.
+    ``decode`` adds ``decoded`` in the same pass, the text that the pieces stand for.
     """
-    plain = documents.drop("pieces")
+    added = ["pieces", "decoded"] if decode else ["pieces"]
+    plain = documents.drop(*added)
     names = plain.columns
     at = [name.lower() for name in names].index("text")
 
@@ -204,9 +206,11 @@ def encode_pieces(documents: DataFrame, path: str | None = None) -> DataFrame:
         encoder = load_pieces(_file(path))
         for batch in batches:
             for part in portions(batch, pc.binary_length(batch.column(at)), _PORTION):
-                yield pa.RecordBatch.from_arrays([*part.columns, encoder.encode(part.column(at))], names=[*names, "pieces"])
+                pieces = encoder.encode(part.column(at))
+                results = [pieces, encoder.decode(pieces)] if decode else [pieces]
+                yield pa.RecordBatch.from_arrays([*part.columns, *results], names=[*names, *added])
 
-    return plain.mapInArrow(run, schema_with(plain, "pieces array<int>"))
+    return plain.mapInArrow(run, schema_with(plain, "pieces array<int>" + ", decoded string" * decode))
 
 
 def decode_pieces(encoded: DataFrame, path: str | None = None) -> DataFrame:
@@ -227,5 +231,5 @@ def decode_pieces(encoded: DataFrame, path: str | None = None) -> DataFrame:
 def document_pieces(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Piece ids of every document, and whether they decode to its text."""
     documents = spark.read.parquet(f"{sf_dir}/documents.parquet").select("doc_id", "text")
-    decoded = decode_pieces(encode_pieces(documents))
-    return decoded.select("doc_id", "pieces", (F.col("decoded") == F.coalesce("text", F.lit(""))).alias("restored"))
+    encoded = encode_pieces(documents, decode=True)
+    return encoded.select("doc_id", "pieces", (F.col("decoded") == F.coalesce("text", F.lit(""))).alias("restored"))

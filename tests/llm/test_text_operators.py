@@ -87,6 +87,8 @@ def test_pieces_equal_the_library_and_decode_to_the_text(documents):
     for row in decode_pieces(encode_pieces(documents)).collect():
         assert row.pieces == library.encode(row.text or "")
         assert row.decoded == (row.text or "")
+    for row in encode_pieces(documents, decode=True).collect():
+        assert row.decoded == (row.text or "")
 
 
 def test_surrogates_are_distinct_consistent_and_of_the_same_format():
