@@ -5,9 +5,11 @@ to each other, and each keeps the nearest it has met. The first lists come from
 prefix. Rounds go on until a bounded sample, compared with every vector, shows that the lists hold the
 links they should.
 
-A full list of links means that a vector may have more. Such lists are enlarged to the whole component that
-the links form, whose members are then compared block by block. Equal vectors are one vector throughout, so
-copies cost nothing but their count.
+A full list of links means that a vector may have more, and all of them may lead into its own dense group. So
+the components that the lists form are joined before links are counted: vectors of different components that
+share a hash prefix are all compared, in so many trees that a pair at the threshold meets almost surely. Then
+the members of each component are compared block by block. Equal vectors are one vector throughout, so copies
+cost nothing but their count.
 """
 
 from __future__ import annotations
@@ -33,6 +35,8 @@ BLOCK_ROWS = 1024
 AUDITED = 500
 RECALL = 0.995
 MOST_ROUNDS = 8
+MISSED = 1e-3
+"""Chance that a pair at the threshold shares no hash prefix when components are joined."""
 
 
 def near_duplicate_vectors(table: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
@@ -48,11 +52,9 @@ def near_duplicate_vectors(table: DataFrame, threshold: float = THRESHOLD) -> Da
     classes = rows.groupBy("embedding").agg(F.min("vec_id").alias("id"), F.count("*").alias("copies")).checkpoint()
     near = _descend(classes, threshold).where(F.col("score") >= threshold)
     roots = connected_components(near.select(F.col("id").alias("a"), F.col("other").alias("b")))
-    members = roots.unionByName(roots.select(F.col("root").alias("id"), "root").distinct())
-    links = _count_links(classes.join(members, "id"), threshold)
-    known = (
-        classes.join(members, "id", "left").join(links, "id", "left")
-        .select("embedding", "copies", F.coalesce("root", "id").alias("component_id"), F.coalesce("links", F.lit(0)).alias("links"))
+    members = _join_components(classes.join(roots, "id", "left").withColumn("root", F.coalesce("root", "id")), threshold)
+    known = members.join(_count_links(members, threshold), "id", "left").select(
+        "embedding", "copies", F.col("root").alias("component_id"), F.coalesce("links", F.lit(0)).alias("links")
     )
     found = rows.join(known, "embedding").select("vec_id", (F.col("links") + F.col("copies") - 1).alias("n_links"), "component_id")
     ids = table.select(F.col("vec_id").cast("long").alias("vec_id")).distinct()
@@ -88,20 +90,29 @@ def _descend(classes: DataFrame, threshold: float) -> DataFrame:
 
 def _first_places(classes: DataFrame) -> DataFrame:
     """Vectors with equal hash prefixes, dealt to places of about ``PLACE_ROWS``."""
-    bits = max(0, int(np.log2(max(1, classes.count() / PLACE_ROWS))))
+    found = _prefixes(classes, _prefix_bits(classes), FIRST_TREES)
+    sizes = found.groupBy("tree", "prefix").agg(F.ceil(F.count("*") / PLACE_ROWS).alias("parts"))
+    part = F.pmod(F.xxhash64("id", "tree"), F.col("parts"))
+    return found.join(sizes, ["tree", "prefix"]).select(F.struct("tree", "prefix", part).alias("place"), "id")
+
+
+def _prefix_bits(classes: DataFrame) -> int:
+    """Length of the hash prefixes that about ``PLACE_ROWS`` vectors share."""
+    return max(0, int(np.log2(max(1, classes.count() / PLACE_ROWS))))
+
+
+def _prefixes(classes: DataFrame, bits: int, trees: int, seed: int = 6) -> DataFrame:
+    """The first ``bits`` of each vector's hash string in each tree."""
 
     def prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if len(batch):
-                strings = hash_strings(unit(matrix(batch.column(1))), FIRST_TREES)
+                strings = hash_strings(unit(matrix(batch.column(1))), trees, seed)
                 prefix = (strings >> np.uint64(64 - bits) if bits else strings & np.uint64(0)).astype(np.int64)
-                columns = [np.repeat(batch.column(0).to_numpy(), FIRST_TREES), np.tile(np.arange(FIRST_TREES), len(batch)), prefix.ravel()]
+                columns = [np.repeat(batch.column(0).to_numpy(), trees), np.tile(np.arange(trees), len(batch)), prefix.ravel()]
                 yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["id", "tree", "prefix"])
 
-    found = classes.select("id", "embedding").mapInArrow(prefixes, "id long, tree long, prefix long")
-    sizes = found.groupBy("tree", "prefix").agg(F.ceil(F.count("*") / PLACE_ROWS).alias("parts"))
-    part = F.pmod(F.xxhash64("id", "tree"), F.col("parts"))
-    return found.join(sizes, ["tree", "prefix"]).select(F.struct("tree", "prefix", part).alias("place"), "id")
+    return classes.select("id", "embedding").mapInArrow(prefixes, "id long, tree long, prefix long")
 
 
 def _compare(places: DataFrame, classes: DataFrame) -> DataFrame:
@@ -136,12 +147,79 @@ def _nearest_met(found: DataFrame) -> DataFrame:
     return once.withColumn("n", F.row_number().over(order)).where(F.col("n") <= NEIGHBOURS).drop("n")
 
 
+def trees_needed(bits: int, threshold: float) -> int:
+    """Trees in which all but ``MISSED`` of the pairs at the threshold share a prefix of ``bits`` at least once."""
+    shared = (1 - np.arccos(np.clip(threshold, -1, 1)) / np.pi) ** bits
+    return 1 if shared > 1 - MISSED else int(np.ceil(np.log(MISSED) / np.log1p(-shared)))
+
+
+def _join_components(members: DataFrame, threshold: float) -> DataFrame:
+    """``members`` with one ``root`` for all components between which there is a link."""
+    return _with_links(members, _links_across(members.checkpoint(), threshold, seed=7)).checkpoint()
+
+
+def _with_links(members: DataFrame, links: DataFrame) -> DataFrame:
+    """``members`` after joining the components whose roots ``links`` (``a``, ``b``) names."""
+    joined = connected_components(links).select(F.col("id").alias("root"), F.col("root").alias("_joined"))
+    return members.join(joined, "root", "left").withColumn("root", F.coalesce("_joined", "root")).drop("_joined")
+
+
+def _links_across(members: DataFrame, threshold: float, seed: int) -> DataFrame:
+    """Pairs of roots (``a``, ``b``) with a link between members that share a hash prefix.
+
+    The vectors of a prefix are dealt to lots, and each pair of lots is compared on its own. A component
+    with more than ``BLOCK_ROWS`` vectors there has its own lots, which are not compared with each other.
+    """
+    bits = _prefix_bits(members)
+    found = _prefixes(members, bits, trees_needed(bits, threshold), seed).join(members.select("id", "root"), "id")
+    place = ["tree", "prefix"]
+    sizes = found.groupBy(*place, "root").agg(F.count("*").alias("n")).withColumn("large", F.col("n") > BLOCK_ROWS)
+    mixed = sizes.groupBy(place).agg(F.count("*").alias("roots"), F.sum(F.when(~F.col("large"), F.col("n"))).alias("rest")).where("roots > 1")
+    dealt = sizes.join(mixed, place).select(
+        *place, "root", F.when(F.col("large"), F.col("root")).alias("owner"),
+        F.ceil(F.when(F.col("large"), F.col("n")).otherwise(F.col("rest")) / BLOCK_ROWS).alias("parts"),
+    )
+    lots = (
+        dealt.select(*place, "owner", "parts").distinct()
+        .withColumn("part", F.explode(F.expr("sequence(0L, parts - 1)")))
+        .select(*place, F.struct("owner", "part").alias("lot"))
+    )
+    pairs = (
+        lots.withColumnRenamed("lot", "one").join(lots.withColumnRenamed("lot", "two"), place)
+        .where("one <= two and (one.owner is null or two.owner is null or one.owner <> two.owner)")
+        .select(*place, "one", "two", F.explode(F.array_distinct(F.array("one", "two"))).alias("lot"))
+    )
+    part = F.pmod(F.when(F.col("owner").isNull(), F.xxhash64("root")).otherwise(F.xxhash64("id")), F.col("parts"))
+    own = found.join(dealt, [*place, "root"]).select(*place, "id", "root", F.struct("owner", part.alias("part")).alias("lot"))
+    met = (
+        own.join(pairs, (own.tree == pairs.tree) & (own.prefix == pairs.prefix) & own.lot.eqNullSafe(pairs.lot))
+        .select(F.struct(own.tree, own.prefix, "one", "two").alias("place"), "id", "root")
+        .join(members.select("id", "embedding"), "id")
+        .groupBy("place").agg(F.collect_list(F.struct("root", "embedding")).alias("met"))
+    )
+
+    def across(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            members = batch.column(0).flatten()
+            if not len(members):
+                continue
+            roots, vectors = members.field("root").to_numpy(), unit(matrix(members.field("embedding")))
+            bounds = np.append(0, np.asarray(batch.column(0).value_lengths()).cumsum())
+            out = []
+            for a, b in zip(bounds, bounds[1:], strict=False):
+                one, two = np.nonzero((vectors[a:b] @ vectors[a:b].T >= threshold) & (roots[a:b, None] < roots[a:b]))
+                out.append(np.unique(np.column_stack([roots[a:b][one], roots[a:b][two]]), axis=0))
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in np.concatenate(out).T], names=["a", "b"])
+
+    return met.select("met").mapInArrow(across, "a long, b long")
+
+
 def _count_links(members: DataFrame, threshold: float) -> DataFrame:
     """Linked vectors of each id in its component (``root``), copies included, its own left out.
 
     Components are cut into blocks, and each pair of blocks is compared on its own.
     """
-    sizes = members.groupBy("root").agg(F.ceil(F.count("*") / BLOCK_ROWS).alias("blocks"))
+    sizes = members.groupBy("root").agg(F.count("*").alias("n")).where("n > 1").select("root", F.ceil(F.col("n") / BLOCK_ROWS).alias("blocks"))
     own = F.pmod(F.xxhash64("id"), F.col("blocks"))
     pairs = (
         members.join(sizes, "root")

@@ -29,9 +29,9 @@ BLOCK_QUERIES = 4096
 _FOUND = "query_id long, vec_id long, score double"
 
 
-def hash_strings(vectors: np.ndarray, trees: int = TREES) -> np.ndarray:
+def hash_strings(vectors: np.ndarray, trees: int = TREES, seed: int = 6) -> np.ndarray:
     """One 64-bit string per vector and tree."""
-    planes = np.random.default_rng(6).standard_normal((vectors.shape[1], trees * BITS))
+    planes = np.random.default_rng(seed).standard_normal((vectors.shape[1], trees * BITS))
     sides = np.packbits(vectors @ planes > 0, axis=1)
     return sides.reshape(len(vectors), trees, BITS // 8).view(">u8")[..., 0].astype(np.uint64)
 

@@ -39,6 +39,16 @@ def test_links_match_all_pairs(spark, vectors):
     assert (odd["n_links"] == 0).all() and odd["kept"].all()
 
 
+def test_dense_groups_are_joined_by_the_links_between_them(spark):
+    rng = np.random.default_rng(3)
+    centres = np.zeros((2, 24))
+    centres[0, 0], centres[1, :2] = 1, (0.965, np.sqrt(1 - 0.965**2))
+    rows = (np.repeat(centres, 20, axis=0) + 1e-3 * rng.standard_normal((40, 24))).astype(np.float32)
+    assert (_cosines(rows) >= 0.95).all()
+    table = spark.createDataFrame([(i, r.tolist()) for i, r in enumerate(rows)], SCHEMA)
+    assert {(r.n_links, r.component_id) for r in near_duplicate_vectors(table).collect()} == {(39, 0)}
+
+
 def test_neighbours_reach_the_recall(spark, vectors):
     table, rows = vectors
     whole = spark.createDataFrame(table, SCHEMA)
