@@ -2,14 +2,14 @@
 
 Every vector has a list of its nearest neighbours so far. In each round a vector introduces its neighbours
 to each other, and each keeps the nearest it has met. The first lists come from vectors that share a hash
-prefix. Rounds go on until a bounded sample, compared with every vector, shows that the lists hold the
-links they should.
+prefix. Rounds go on until they add no link.
 
 A full list of links means that a vector may have more, and all of them may lead into its own dense group. So
 the components that the lists form are joined before links are counted: vectors of different components that
-share a hash prefix are all compared, in so many trees that a pair at the threshold meets almost surely. Then
-the members of each component are compared block by block. Equal vectors are one vector throughout, so copies
-cost nothing but their count.
+share a hash prefix are all compared, in so many trees that a pair at the threshold meets almost surely. This
+finds isolated pairs too. A bounded sample of linked and other vectors, compared with every vector, shows
+whether links between components are left; if so, more trees follow. Then the members of each component are
+compared block by block. Equal vectors are one vector throughout, so copies cost nothing but their count.
 """
 
 from __future__ import annotations
@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from landfall.llm.components import connected_components
-from landfall.llm.nearest_neighbours import exact_nearest, hash_strings
+from landfall.llm.nearest_neighbours import hash_strings
 from landfall.llm.vectors import matrix, unit, usable_vectors
 from landfall.session import checkpoint_root
 
@@ -33,6 +33,7 @@ PLACE_ROWS = 64
 """Vectors that compare with each other at one place in the first round."""
 BLOCK_ROWS = 1024
 AUDITED = 500
+"""Most vectors with links, and as many without, whose links are also found by comparing with every vector."""
 RECALL = 0.995
 MOST_ROUNDS = 8
 MISSED = 1e-3
@@ -65,24 +66,16 @@ def near_duplicate_vectors(table: DataFrame, threshold: float = THRESHOLD) -> Da
 
 
 def _descend(classes: DataFrame, threshold: float) -> DataFrame:
-    """Neighbour lists (``id``, ``other``, ``score``) that hold their vectors' links."""
+    """Neighbour lists (``id``, ``other``, ``score``), better in each round until no link is added."""
     graph = _nearest_met(_compare(_first_places(classes), classes)).checkpoint()
-    sample = classes.select(F.col("id").alias("vec_id"), "embedding").orderBy(F.xxhash64("vec_id")).limit(AUDITED).toArrow()
-    if not sample.num_rows:
-        return graph
-    ids = sample.column("vec_id").to_numpy()
-    every = classes.select(F.col("id").alias("vec_id"), "embedding")
-    truth = exact_nearest(every, ids, unit(matrix(sample.column("embedding"))), NEIGHBOURS)
-    due = truth.where(F.col("score") >= threshold).count()
     before = graph.where(F.col("score") >= threshold).count()
     for _ in range(MOST_ROUNDS):
         places = graph.select(F.col("id").alias("place"), F.col("other").alias("id")).unionByName(
             graph.select(F.col("id").alias("place"), "id").distinct()
         )
         graph = _nearest_met(graph.unionByName(_compare(places, classes))).checkpoint()
-        links = graph.where(F.col("score") >= threshold)
-        met, now = links.where(F.col("id").isin(ids.tolist())).count(), links.count()
-        if met >= RECALL * due and now == before:
+        now = graph.where(F.col("score") >= threshold).count()
+        if now == before:
             break
         before = now
     return graph
@@ -154,8 +147,44 @@ def trees_needed(bits: int, threshold: float) -> int:
 
 
 def _join_components(members: DataFrame, threshold: float) -> DataFrame:
-    """``members`` with one ``root`` for all components between which there is a link."""
-    return _with_links(members, _links_across(members.checkpoint(), threshold, seed=7)).checkpoint()
+    """``members`` with one ``root`` for all components between which there is a link.
+
+    Raises an error if samples still show too many links between components after ``MOST_ROUNDS`` sets of trees.
+    """
+    members = members.checkpoint()
+    for turn in range(MOST_ROUNDS):
+        members = _with_links(members, _links_across(members, threshold, seed=7 + turn)).checkpoint()
+        links = _sampled_links(members, threshold, turn).checkpoint()
+        across = links.where("a <> b")
+        due, missed = (t.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0] for t in (links, across))
+        if missed:
+            members = _with_links(members, across).checkpoint()
+        if missed <= (1 - RECALL) * due:
+            return members
+    raise RuntimeError(f"{missed} of {due} sampled links lead to another component after {MOST_ROUNDS} sets of trees")
+
+
+def _sampled_links(members: DataFrame, threshold: float, turn: int) -> DataFrame:
+    """All links of some vectors that have links and of some others, counted by the roots ``a`` and ``b`` of both ends."""
+    linked = members.groupBy("root").count().where("count > 1").select("root")
+    samples = [
+        members.join(linked, "root", how).select("id", "root", "embedding").orderBy(F.xxhash64("id", F.lit(turn))).limit(AUDITED).toArrow()
+        for how in ("left_semi", "left_anti")
+    ]
+    sample = pa.concat_tables(samples)
+    ids, roots = (sample.column(c).to_numpy() for c in ("id", "root"))
+    wanted = unit(matrix(sample.column("embedding"))) if len(ids) else None
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if len(batch):
+                links = wanted @ unit(matrix(batch.column(2))).T >= threshold
+                one, two = np.nonzero(links & (ids[:, None] != batch.column(0).to_numpy()))
+                ends = np.column_stack([roots[one], batch.column(1).to_numpy()[two]])
+                pairs, counts = np.unique(ends, axis=0, return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in (*pairs.T, counts)], names=["a", "b", "n"])
+
+    return members.select("id", "root", "embedding").mapInArrow(compare, "a long, b long, n long").groupBy("a", "b").agg(F.sum("n").alias("n"))
 
 
 def _with_links(members: DataFrame, links: DataFrame) -> DataFrame:

@@ -1,6 +1,7 @@
 import numpy as np
 import pytest
 
+from landfall.llm import embedding_dedup
 from landfall.llm.components import connected_components
 from landfall.llm.embedding_dedup import near_duplicate_vectors
 from landfall.llm.nearest_neighbours import nearest
@@ -49,6 +50,20 @@ def test_dense_groups_are_joined_by_the_links_between_them(spark):
     assert {(r.n_links, r.component_id) for r in near_duplicate_vectors(table).collect()} == {(39, 0)}
 
 
+def test_missed_links_are_an_error(spark, monkeypatch):
+    rng = np.random.default_rng(4)
+    rows = np.repeat(rng.standard_normal((300, 24)), 2, axis=0) + 1e-3 * rng.standard_normal((600, 24))
+    table = spark.createDataFrame([(i, r.tolist()) for i, r in enumerate(rows)], SCHEMA)
+    nothing = spark.createDataFrame([], "id long, other long, score double")
+    monkeypatch.setattr(embedding_dedup, "_descend", lambda classes, threshold: nothing)
+    assert near_duplicate_vectors(table).where("n_links = 1 and component_id = vec_id - vec_id % 2").count() == 600
+    monkeypatch.setattr(embedding_dedup, "_links_across", lambda members, threshold, seed: nothing.selectExpr("id as a", "other as b"))
+    monkeypatch.setattr(embedding_dedup, "AUDITED", 20)
+    monkeypatch.setattr(embedding_dedup, "MOST_ROUNDS", 2)
+    with pytest.raises(RuntimeError, match="sampled links"):
+        near_duplicate_vectors(table)
+
+
 def test_neighbours_reach_the_recall(spark, vectors):
     table, rows = vectors
     whole = spark.createDataFrame(table, SCHEMA)
