@@ -41,8 +41,12 @@ _EMAIL = re.compile(r"[A-Za-z0-9][\w.+%-]*@(?:[A-Za-z0-9-]+\.)+[A-Za-z]{2,}")
 _IP = re.compile(r"\d+(?:\.\d+){3,}")
 _PHONE = re.compile(r"(?<![\w.])(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}(?!\d)|\+\d{1,3}(?:[ .-]?\d{2,4}){3,5}(?!\d)")
 _CARD = re.compile(r"(?<![\w.])\d{4}([ -]?)\d{4}\1\d{4}\1\d{1,7}(?!\d)")
-_SECRET = re.compile(r"[=:]\s*[\"']?([\w+/.~-]{6,})")
-_SECRET_NAME = re.compile(r"(?:token|secret|password|passwd|api[_-]?key)[\"']?\s*$", re.I)
+_SECRET = re.compile(
+    r"""(?:secret|passw(?:or)?d|passphrase|pwd|token|credential|(?:[_.-]|api|access|private|master|auth|signing|encryption)key"""
+    r"""|(?<![^\W_])key(?=[\w.-]*["']?\s*=))[\w.-]*["'\]]*\s*[=:]{1,3}>?\s*(?:"([^"\n]{4,})"|'([^'\n]{4,})'|["']?([^\s"']{6,}))""",
+    re.I,
+)
+"""A name that tells of a secret, and its value up to the closing quote or white space."""
 _ACCESS_KEY = re.compile(r"AKIA([0-9A-Z]{16})(?!\w)")
 _PERSON = re.compile(r"(?<!\w)([A-ZА-Я][a-zа-я]+) ([A-ZÀ-ÞА-Я][a-zß-ÿа-яё]+(?:-[A-ZÀ-ÞА-Я][a-zß-ÿа-яё]+)?)(?!\w)")
 
@@ -118,12 +122,13 @@ def _digits(found: re.Match, key: bytes) -> str:
 
 def _secret(found: re.Match, key: bytes) -> str:
     """A new value after the name of a secret; hexadecimal stays so."""
-    if not _SECRET_NAME.search(found.string[max(0, found.start() - 12) : found.start()]):
+    at = found.start(found.lastindex) - found.start()
+    value = found[found.lastindex].rstrip(",;.)]}")
+    if _EMAIL.fullmatch(value):
         return found[0]
-    value = found[1]
     is_hex = re.fullmatch(r"[0-9a-f]{16,}|[0-9A-F]{16,}", value)
     fresh = disguise(value, key + b"secret", _HEX if is_hex else _PLAIN)
-    return found[0][: -len(value)] + (fresh.upper() if is_hex and value.isupper() else fresh)
+    return found[0][:at] + (fresh.upper() if is_hex and value.isupper() else fresh) + found[0][at + len(value) :]
 
 
 def _access_key(found: re.Match, key: bytes) -> str:
@@ -142,8 +147,8 @@ def _person(found: re.Match, key: bytes) -> str:
 # Kind, pattern, what every match holds (quick to look for), and how a match is replaced; in order of precedence.
 _DIGIT = re.compile(r"\d")
 _KINDS: tuple[tuple[str, re.Pattern, str, Callable[[re.Match, bytes], str]], ...] = (
-    ("email", _EMAIL, "@", _email),
     ("secret", _SECRET, "", _secret),
+    ("email", _EMAIL, "@", _email),
     ("secret", _ACCESS_KEY, "AKIA", _access_key),
     ("ip", _IP, "digit", _address),
     ("card", _CARD, "digit", _digits),

@@ -109,6 +109,29 @@ def test_surrogates_are_distinct_consistent_and_of_the_same_format():
         assert sorted(images) == list(range(size)) and all(i != n for i, n in enumerate(images))
 
 
+@pytest.mark.parametrize(
+    ("text", "secret"),
+    [
+        # Made up for the test.
+        ("password          = hunter2secret", "hunter2secret"),
+        ("AWS_SECRET_ACCESS_KEY=wJalr/XUtnFEMIK7MDENG+bPx", "wJalr"),
+        ("password: P@ssw0rd!", "ssw0rd"),
+        ('"db_password_prod" : "two words 99"', "words"),
+        ("apiKey='ab#cd#ef#12'", "ab#cd"),
+        ("token=abc:me@host.example", "abc"),
+    ],
+)
+def test_secrets_are_replaced_whatever_their_name_spacing_and_symbols(text, secret):
+    fresh, kinds = find_and_replace(text, KEY)
+    assert kinds == {"secret": 1} and secret not in fresh and len(fresh) == len(text)
+    assert re.split("[=:]", fresh)[0] == re.split("[=:]", text)[0]
+
+
+def test_words_that_only_resemble_names_of_secrets_stay():
+    text = "The monkey: a primate. Turkey: population. One key: patience. max_tokens=4096"
+    assert find_and_replace(text, KEY) == (text, {})
+
+
 def test_texts_without_private_data_stay(documents):
     found = replace_private_data(documents)
     assert collections.Counter((r.doc_id, r.text) for r in found.collect()) == collections.Counter(r[:2] for r in odd_documents())
