@@ -21,7 +21,7 @@ from landfall.llm.arrow_text import schema_with
 
 KEY = b"replace this key in production"
 
-# Given names by script and gender.
+# Given names by script and gender that stand in for each other.
 GIVEN_NAMES = {
     "latin female": "Anna Maria Laura Emma Julia Sarah Elena Sofia Claire Camille Lucia Carmen Marie Sophie Alice Emily "
     "Olivia Charlotte Hannah Lena Katharina Ingrid Isabel Teresa Patricia Linda Susan Karen Nancy Jennifer".split(),
@@ -32,6 +32,52 @@ GIVEN_NAMES = {
 }
 _GROUP_OF = {name: group for group, names in GIVEN_NAMES.items() for name in names}
 
+# Further given names by which people are found. Names that are common words or places are left to titles and context.
+_KNOWN_GIVEN = frozenset(
+    """
+    Aaron Abdul Abdullah Abigail Abraham Ada Adam Adele Aditya Adrian Adriana Agnes Agnieszka Ahmed Ahmet Aidan Aisha Akira Alain Alan Albert
+    Alberto Alejandra Alejandro Aleksandra Alessandro Alessia Alex Alexander Alexandra Alexandre Alexis Alfred Alfredo Ali Alicia Alison
+    Allison Alvaro Amanda Amelia Amina Amir Amit Amy Ana Anastasia Anders Andrea Andreea Andrei Andrew Andrzej Angela Angelina Anil Anita
+    Anja Anjali Anke Ann Anne Annette Annie Antonia Antonio Anton Anthony Arjun Arnold Arthur Arturo Asha Ashley Astrid Audrey Aurélie Ayesha
+    Ayşe Barbara Barry Beatrice Beatriz Ben Benjamin Benoît Bernard Bernd Beth Bethany Betty Beverly Birgit Björn Bogdan Brandon Brenda Brian
+    Brigitte Bruce Bruno Bryan Caitlin Cameron Camila Carl Carla Carlo Carol Carolina Caroline Carolyn Catalina Catherine Cathy Cecilia Cédric
+    Céline Cesar Chantal Charles Chen Cheryl Chiara Chloe Chloé Chris Christian Christina Christine Christoph Christophe Christopher Cindy
+    Clara Claudia Claudio Colin Connor Craig Cristina Crystal Cynthia Damien Dan Daniela Danielle Darren Dave Deborah Debra Deepak Denis
+    Dennis Derek Diana Diane Dieter Dimitri Dmitry Dolores Dominik Dominique Donald Donna Doris Dorothy Douglas Dylan Edgar Eduardo Edwin
+    Eileen Elaine Eleanor Eleni Elias Elif Elisa Elisabeth Élise Elizabeth Ella Ellen Émilie Emilio Emine Emmanuel Emre Enrique Eric Erik Erika
+    Ernesto Esteban Esther Ethan Eugene Eva Evelyn Fabian Fatima Fatma Federico Felipe Fernanda Fernando Fiona Florian Frances Francesca
+    Francesco Francisco Franck François Françoise Frank Franz Fred Frederick Frédéric Friedrich Gabriel Gabriela Gareth Gary Geoffrey Gerald
+    Gerard Gerhard Gianluca Gilbert Giorgio Giovanni Giulia Giuseppe Gloria Gonzalo Gordon Graham Greg Gregory Guido Guillaume Guillermo
+    Günter Gustavo Hamza Hanna Hannes Harald Harold Harry Hasan Hassan Heather Heidi Heike Heinrich Heinz Helen Helena Helga Hélène Helmut
+    Henri Henrik Henry Herbert Hiroshi Holger Howard Hugo Hussein Ian Ibrahim Ignacio Igor Ilse Inès Inga Ingo Irene Irina Isaac Isabella
+    Isabelle Ivan Ivana Jack Jacob Jacqueline Jacques Jakob Jakub James Jamie Jan Jane Janet Janice Jason Javier Jean Jeff Jeffrey Jenny Jens
+    Jeremy Jérôme Jessica Jesús Jill Jim Joachim Joan Joana Joanna Joanne Joao João Joaquín Jochen Joe Joel Johan Johann Johannes Johanna
+    Jonas Jonathan José Josef Joseph Josephine Joshua Joyce Juan Juana Judith Judy Jules Julian Juliana Julie Julien Juliette Julio Jürgen
+    Justin Kai Karim Karin Karina Karl-Heinz Karolina Katarzyna Kate Katherine Kathleen Kathryn Katie Katja Katrin Kavita Keith Kelly Ken Kenji
+    Kenneth Kerstin Kevin Khalid Kimberly Kiran Klaus Krishna Kristen Kristina Krzysztof Kumar Kurt Kyle Larry Lars Laurent Lauren Laurence
+    Lea Léa Leila Leo Leon Leonardo Leslie Li Liam Lisa Lorenzo Lorraine Louise Luca Lucas Lucie Lucy Luis Luisa Luiz Łukasz Lydia Lynn
+    Maciej Madison Magdalena Mahmoud Malik Manfred Manish Manon Manuel Manuela Marc Marcel Marcello Marco Marcos Marcus Margaret Margarita
+    Maria-José Marina Mario Marion Marilyn Marisol Mark Markus Marta Martha Martina Martine Mary Massimo Mateo Mateusz Mathieu Mats Matteo
+    Matthew Matthias Maureen Maurice Max Maximilian Megan Mehmet Mei Melanie Melissa Mercedes Michał Michel Michele Michelle Miguel-Ángel Mike
+    Mikhail Milan Minh Miriam Mohamed Mohammad Mohammed Monica Monika Monique Muhammad Mustafa Nadia Naomi Natalia Natalie Natasha Nathan
+    Nathalie Neha Neil Nicholas Nick Nicola Nicolas Nicole Nikhil Niklas Nikolai Nina Noah Noémie Nora Norma Norman Nuria Olaf Oleg Olga Oliver
+    Olivier Omar Oscar Oskar Otto Pamela Paola Paolo Pascal Patrice Patrick Paula Paulina Pauline Paulo Pawel Paweł Peggy Penelope Petra
+    Philip Philipp Philippe Phillip Phyllis Pilar Piotr Priya Rachel Rafael Raj Rajesh Ralph Ramón Raúl Raymond Rebecca Regina Reinhard Renate
+    René Ricardo Rita Robin Roberto Rodrigo Roger Rohan Roland Rolf Roman Ronald Rosa Rosemary Roy Ruben Rudolf Russell Ruth Ryan Sabine Sabrina
+    Said Salma Sam Samantha Samir Samuel Sandra Sanjay Santiago Sara Scott Sean Sebastian Sébastien Serge Sergei Sergio Sharon Shirley Silvia
+    Simone Sneha Sofie Sonia Sophia Stanislav Stefanie Stephan Stéphane Stephanie Stephen Steve Steven Stuart Sunil Sunita Susana Susanne Suzanne
+    Sven Svetlana Sylvia Sylvie Takashi Tamara Tania Tanja Tatiana Terry Theo Theodore Theresa Thierry Thorsten Tim Timothy Tina Tobias Todd Tom
+    Tomás Tomasz Tony Tracy Ulrich Ulrike Umar Ursula Uwe Valentina Valérie Vanessa Vera Verónica Veronica Vicente Vijay Vikram Vincent Viktor
+    Virginie Vivian Vladimir Walter Wanda Wayne Wei Wendy Werner Wilhelm Wolfgang Xavier Yan Yasmin Yolanda Youssef Yuki Yusuf Yves Yvonne
+    Zachary Zainab Zeynep Zoe Zoé
+    Агата Алина Алиса Алла Анастасия Анатолий Ангелина Антон Антонина Аркадий Арсений Артем Артём Богдан Борис Вадим Валентин Валентина Валерий
+    Валерия Варвара Василий Вероника Виктор Виктория Виталий Владислав Всеволод Вячеслав Галина Геннадий Георгий Глеб Григорий Данил Даниил Дарья
+    Денис Диана Евгений Евгения Егор Елизавета Захар Зинаида Зоя Игорь Илья Инна Кирилл Кристина Ксения Лариса Леонид Лидия Людмила Макар
+    Максим Маргарита Марина Матвей Надежда Никита Нина Оксана Олег Павел Петр Пётр Полина Раиса Римма Роман Руслан Семен Семён Софья Станислав
+    Степан Тамара Тарас Тимофей Тимур Ульяна Федор Фёдор Эдуард Эльвира Юрий Яна Ярослав
+    """.split()
+) | frozenset(_GROUP_OF)
+
 # Characters that may stand in for each other.
 _PLAIN = ("0123456789", "abcdefghijklmnopqrstuvwxyz", "абвгдежзийклмнопрстуфхцчшщъыьэюяё")
 _SPOKEN = ("aeiou", "bcdfghjklmnpqrstvwxyz", "àáâäãèéêëìíîïòóôöõùúûü", "çñß", "аеиоуыэюяё", "бвгджзйклмнпрстфхцчшщъь")
@@ -48,7 +94,19 @@ _SECRET = re.compile(
 )
 """A name that tells of a secret, and its value up to the closing quote or white space."""
 _ACCESS_KEY = re.compile(r"AKIA([0-9A-Z]{16})(?!\w)")
-_PERSON = re.compile(r"(?<!\w)([A-ZА-Я][a-zа-я]+) ([A-ZÀ-ÞА-Я][a-zß-ÿа-яё]+(?:-[A-ZÀ-ÞА-Я][a-zß-ÿа-яё]+)?)(?!\w)")
+_UPPER = "A-ZÀ-ÖØ-ÞĀĂĄĆČĎĐĒĘĚĞĢĪİĶŁĻŃŅŇŌŐŒŘŚŞŠŢŤŪŮŰŹŻŽА-ЯЁ"
+_NAME = rf"[{_UPPER}][^\W\d_]+(?:-[{_UPPER}][^\W\d_]+)*"
+_SURNAME = rf"(?:[OD]['’])?{_NAME}"
+_GAP = r"(?:[ \xa0]|\n)"
+_BETWEEN = rf"(?:{_GAP}[{_UPPER}]\.)*{_GAP}(?:(?:van|von|de|der|den|del|della|di|da|dos|du|la|le|bin|ben|al|el|ter|zu){_GAP})*"
+"""Initials and particles between a given name and a surname."""
+_FULL_NAME = re.compile(rf"(?<!\w)({_NAME})(?=({_BETWEEN})({_SURNAME})(?!\w))")
+_INTRODUCED = re.compile(
+    r"(?<!\w)(?:(?:Mr|Mrs|Ms|Mx|Dr|Prof|Sr|Sra|Mme|Mlle)\b\.?|Miss|Professor|Doctor|Herrn?|Frau|Señora?|Monsieur|Madame|Господин|Госпожа|господин|госпожа|г-н|г-жа"
+    r"|[Mm]y name is|I am called|[Ss]igned by|[Rr]egards,|[Ss]incerely,|[Mm]e llamo|[Mm]i nombre es|[Jj]e m['’]appelle|[Ii]ch heiße|[Mm]ein Name ist|[Мм]еня зовут)"
+    rf"\s+(?:({_NAME})({_BETWEEN}))?({_SURNAME})(?!\w)"
+)
+"""A title or an introduction, and the name after it."""
 
 
 def _permute(value: int, size: int, key: bytes, back: bool = False) -> int:
@@ -135,13 +193,46 @@ def _access_key(found: re.Match, key: bytes) -> str:
     return "AKIA" + disguise(found[1], key + b"secret")
 
 
-def _person(found: re.Match, key: bytes) -> str:
-    group = _GROUP_OF.get(found[1])
+def _given_name(name: str, key: bytes) -> str:
+    """A name of the same script and gender, or of the same letters' kinds where those are not known."""
+    group = _GROUP_OF.get(name)
     if not group:
-        return found[0]
+        return disguise(name, key + b"given", _SPOKEN)
     names = GIVEN_NAMES[group]
-    given = names[_next_in_cycle(names.index(found[1]), len(names), key + group.encode())]
-    return f"{given} {disguise(found[2], key + b'surname', _SPOKEN)}"
+    return names[_next_in_cycle(names.index(name), len(names), key + group.encode())]
+
+
+def _people(text: str, key: bytes) -> list[tuple[int, int, str]]:
+    """Start, end and surrogate of each name of a person.
+
+    People are found by a known given name before another name, by a title and by how they are introduced.
+    Where a text has someone's name, each part of it is replaced alone too, so that it still means the same person.
+    """
+    surnames: dict[str, str] = {}
+    given: dict[str, str] = {}
+    spans = []
+    introduced = [m for m in _INTRODUCED.finditer(text)]
+    known = [m for m in _FULL_NAME.finditer(text) if m[1] in _KNOWN_GIVEN or m[1].isupper() and m[1].title() in _KNOWN_GIVEN]
+    for found in sorted([*introduced, *known], key=lambda m: m.start(1) if m[1] else m.start(3)):
+        start, end = found.start(1) if found[1] else found.start(3), found.end(3)
+        if spans and start < spans[-1][1]:
+            continue
+        surnames[found[3]] = fresh = disguise(found[3], key + b"surname", _SPOKEN)
+        if found[1]:
+            given[found[1]] = first = _given_name(found[1], key)
+            fresh = first + found[2] + fresh
+        spans.append((start, end, fresh))
+    if not spans:
+        return []
+    parts = given | surnames
+    whole = {start: (end, fresh) for start, end, fresh in spans}
+    alone, at = [], 0
+    for word in re.finditer(rf"(?<!\w){_SURNAME}(?!\w)", text):
+        if word.start() in whole:
+            at = whole[word.start()][0]
+        elif word.start() >= at and word[0] in parts:
+            alone.append((word.start(), word.end(), parts[word[0]]))
+    return spans + alone
 
 
 # Kind, pattern, what every match holds (quick to look for), and how a match is replaced; in order of precedence.
@@ -153,14 +244,13 @@ _KINDS: tuple[tuple[str, re.Pattern, str, Callable[[re.Match, bytes], str]], ...
     ("ip", _IP, "digit", _address),
     ("card", _CARD, "digit", _digits),
     ("phone", _PHONE, "digit", _digits),
-    ("person", _PERSON, "", _person),
 )
 
 
 def find_and_replace(text: str, key: bytes) -> tuple[str, dict[str, int]]:
     """The text with surrogates, and how many of each kind were put in.
 
-    All kinds are found in the original; where two overlap the first kind in ``_KINDS`` wins.
+    All kinds are found in the original; where two overlap the first kind in ``_KINDS`` wins, and people come last.
     """
     taken: list[tuple[int, int, str, str]] = []
     digits = _DIGIT.search(text)
@@ -173,6 +263,10 @@ def find_and_replace(text: str, key: bytes) -> tuple[str, dict[str, int]]:
             fresh = replace(found, key)
             if fresh != found[0]:
                 taken.append((found.start(), found.end(), kind, fresh))
+    others = list(taken)
+    for begin, stop, fresh in _people(text, key):
+        if not any(begin < end and start < stop for start, end, _, _ in others):
+            taken.append((begin, stop, "person", fresh))
     if not taken:
         return text, {}
     out, at, counts = [], 0, {}

@@ -127,6 +127,21 @@ def test_secrets_are_replaced_whatever_their_name_spacing_and_symbols(text, secr
     assert re.split("[=:]", fresh)[0] == re.split("[=:]", text)[0]
 
 
+def test_people_are_found_by_name_title_and_introduction():
+    # Made up for the test.
+    text = (
+        "Yesterday Elizabeth Turner met Mehmet Yilmaz and Priya Sharma. Dr. Okonkwo wrote to Maria L. Stone; Ms Stone answered. "
+        "My name is Xochitl Quispe. Later Turner and Priya left with Jan van der Berg and Sean O'Brien."
+    )
+    fresh, kinds = find_and_replace(text, KEY)
+    for name in "Elizabeth Turner Mehmet Yilmaz Priya Sharma Okonkwo Maria Stone Xochitl Quispe Berg Brien".split():
+        assert name not in fresh, name
+    assert kinds == {"person": 11}
+    surname = re.search(r"L\. (\w+); Ms (\w+) answered", fresh)
+    assert surname[1] == surname[2]
+    assert re.search(r"Yesterday \w+ (\w+) met", fresh)[1] == re.search(r"Later (\w+) and", fresh)[1]
+
+
 def test_words_that_only_resemble_names_of_secrets_stay():
     text = "The monkey: a primate. Turkey: population. One key: patience. max_tokens=4096"
     assert find_and_replace(text, KEY) == (text, {})
