@@ -10,14 +10,15 @@ threshold depth. A digit here is a stretch of bytes:
    all its windows are repeated.
 3. Groups that still differ are split by the next digit: the 68 bytes before the gram for windows that
    reach so far back, and the 68 bytes after it for the others. What is left together is told apart window
-   by window, over the full depth.
+   by window, over the full depth: a small group in one task, a crowded one by counting a digest per window.
 
-The first two passes count with partial aggregation, and equal surroundings go on as one, so copies of a
-passage do not meet in one task however many there are.
+All counts use partial aggregation, and equal surroundings go on as one, so neither copies of a passage nor
+texts that share one in different surroundings meet in one task, however many there are.
 """
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -30,6 +31,8 @@ from landfall.llm.byte_windows import GRAM, anchor_runs
 from landfall.session import checkpoint_root
 
 WINDOW = 200
+CROWDED = 4000
+"""Most surroundings with one digit that a task compares by itself; it holds about 22 KB for each."""
 
 _RUNS = "id long, text_key int, gram long, shape long, run long"
 """``run`` packs where a run starts (upper bits), its windows and its anchor's place (a byte each)."""
@@ -39,6 +42,8 @@ def _unpacked(run: str = "run") -> tuple[Column, Column, Column]:
     """Start, number of windows and anchor's place of a packed run."""
     return tuple(F.expr(f"int({e})") for e in (f"shiftright({run}, 16)", f"shiftright({run}, 8) & 255", f"{run} & 255"))
 
+_RANGES = "gram long, shape long, low int, high int"
+
 
 def remove_repeats(documents: DataFrame, window: int = WINDOW) -> DataFrame:
     """Drops every byte covered by a ``window``-byte string that also starts anywhere else.
@@ -107,21 +112,61 @@ def _partly_repeated(runs: DataFrame, texts: DataFrame, window: int) -> DataFram
             "gram", "shape", "n", "at.run",
             F.substring(F.col("text").cast("binary"), first + 1, count + window - 1).alias("bytes"),
         )
+        .checkpoint()
     )
     before = stretches.where(place >= half).select("*", (place - half).alias("_from"), F.lit(False).alias("after"))
     after = stretches.where(place - windows + 1 < half).select("*", place.alias("_from"), F.lit(True).alias("after"))
     digits = before.unionByName(after).withColumn("digit", F.xxhash64(F.substring("bytes", F.col("_from") + 1, F.lit(GRAM + half)), "after"))
+    digits = digits.select("digit", "gram", "shape", "n", place.alias("place"), "after", "bytes")
+    crowded = digits.groupBy("digit").count().where(F.col("count") > CROWDED).select("digit")
     again = (
-        digits.select("digit", "gram", "shape", "n", place.alias("place"), "after", "bytes")
+        digits.join(crowded, "digit", "left_anti")
         .repartition("digit")
         .sortWithinPartitions("digit")
-        .mapInArrow(_windows_again(window, half), "gram long, shape long, low int, high int")
+        .mapInArrow(_windows_again(window, half), _RANGES)
+        .unionByName(_counted_again(digits.join(crowded, "digit", "left_semi"), window, half))
     )
     return runs.join(again, ["gram", "shape"]).select(
         "id", "text_key", (start + F.col("low")).alias("start"), (start + F.col("high") + window).alias("end")
     )
 
 
+def _counted_again(digits: DataFrame, window: int, half: int) -> DataFrame:
+    """The ranges of windows that another stretch holds too, by counting digests of all windows."""
+
+    def digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for _, gram, shape, n, place, after, data in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+                at = _own_windows(place, after, len(data) - window + 1, half)
+                found = [hashlib.blake2b(data[i : i + window], digest_size=16, salt=b"%d" % (place - i)).digest() for i in at]
+                columns = [pa.array(found, pa.binary()), *(pa.array([v] * len(at), pa.int64()) for v in (gram, shape, n)), pa.array(at, pa.int32())]
+                yield pa.RecordBatch.from_arrays(columns, names=["digest", "gram", "shape", "n", "at"])
+
+    windows = digits.mapInArrow(digests, "digest binary, gram long, shape long, n long, at int")
+    repeated = windows.groupBy("digest").agg(F.sum("n").alias("n")).where("n > 1").select("digest")
+    starts = windows.join(repeated, "digest", "left_semi").groupBy("gram", "shape").agg(F.collect_set("at").alias("starts"))
+
+    def ranges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = zip(*(c.to_pylist() for c in batch.columns), strict=True)
+            yield _ranges([(gram, shape, *r) for gram, shape, found in rows for r in _joined(found)])
+
+    return starts.mapInArrow(ranges, _RANGES)
+
+
+def _own_windows(place: int, after: bool, count: int, half: int) -> range:
+    """Which of a stretch's ``count`` windows are told apart by the digit after the gram, or by the one before it."""
+    turn = max(0, place - half + 1)
+    return range(turn, count) if after else range(min(turn, count))
+
+
+def _joined(found: set[int] | list[int]) -> list[tuple[int, int]]:
+    """First and last of each run of neighbouring numbers."""
+    starts = np.sort(np.fromiter(found, np.int64, len(found)))
+    pieces = np.split(starts, np.flatnonzero(np.diff(starts) > 1) + 1) if len(starts) else []
+    return [(int(p[0]), int(p[-1])) for p in pieces]
+
+
 def _windows_again(window: int, half: int):
     """For stretches sorted by digit, the ranges of windows that another stretch holds too."""
 
@@ -131,18 +176,12 @@ def _windows_again(window: int, half: int):
         first: dict[tuple[int, bytes], int] = {}
         repeated = [set(range(len(r[6]) - window + 1)) if r[3] > 1 else set() for r in rows]
         for k, (_, _, _, _, place, after, data) in enumerate(rows):
-            turn, count = max(0, place - half + 1), len(data) - window + 1
-            for i in range(turn, count) if after else range(min(turn, count)):
+            for i in _own_windows(place, after, len(data) - window + 1, half):
                 other = first.setdefault((place - i, data[i : i + window]), k)
                 if other != k:
                     repeated[k].add(i)
                     repeated[other].add(i + rows[other][4] - place)
-        out = []
-        for row, found in zip(rows, repeated, strict=True):
-            starts = np.sort(np.fromiter(found, np.int64, len(found)))
-            for piece in np.split(starts, np.flatnonzero(np.diff(starts) > 1) + 1) if len(starts) else []:
-                out.append((row[1], row[2], int(piece[0]), int(piece[-1])))
-        return out
+        return [(row[1], row[2], *r) for row, found in zip(rows, repeated, strict=True) for r in _joined(found)]
 
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         group: list[tuple] = []

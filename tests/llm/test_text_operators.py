@@ -10,6 +10,7 @@ import xxhash
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from landfall.llm import repeated_text
 from landfall.llm.language_id import predict_language, train
 from landfall.llm.license_scan import find_licenses
 from landfall.llm.packing import bucket_bounds, pack
@@ -30,7 +31,9 @@ def tokenizer_file(name):
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
-def test_repeated_strings_are_removed_as_by_brute_force(documents):
+@pytest.mark.parametrize("crowded", [repeated_text.CROWDED, 1])
+def test_repeated_strings_are_removed_as_by_brute_force(documents, monkeypatch, crowded):
+    monkeypatch.setattr(repeated_text, "CROWDED", crowded)
     texts = [(i, (t or "").encode()) for i, t, *_ in odd_documents()]
     seen = collections.Counter(t[i : i + 200] for _, t in texts for i in range(len(t) - 199))
     expected = collections.Counter()
