@@ -186,6 +186,23 @@ def test_license_notices_are_found_in_any_case_and_place(spark):
     assert {(r.doc_id, r.license) for r in found} == {(1, "Apache-2.0"), (2, "MIT"), (6, "BSD")} and len(found) == 3
 
 
+def test_common_licenses_are_told_apart(spark):
+    gnu = "under the terms of the GNU {} Public License as published by the Free Software Foundation, either version {} of the License"
+    texts = {
+        "GPL-3.0": gnu.format("General", 3), "LGPL-3.0": gnu.format("Lesser General", 3), "AGPL-3.0": gnu.format("Affero General", 3),
+        "GPL-2.0": gnu.format("General", 2), "LGPL-2.1": gnu.format("Lesser General", 2.1),
+        "ISC": "Permission to use, copy, modify, and distribute this software for any purpose with or without fee is hereby granted, "
+        "provided that the above copyright notice and this permission notice appear in all copies.",
+        "EPL-2.0": "are made available under the terms of the Eclipse Public License 2.0 which is available at",
+        "Unlicense": "This is free and unencumbered software released into the public domain.",
+        "BSL-1.0": "Distributed under the Boost Software License, Version 1.0.",
+        "CC0-1.0": "The author has waived all copyright and related or neighboring rights to this work.",
+        "MIT": "in no event shall the authors or copyright holders be liable for any claim, damages or other liability",
+    }
+    rows = spark.createDataFrame(list(enumerate(texts.values())), "doc_id long, text string")
+    assert sorted((r.doc_id, r.license) for r in find_licenses(rows).collect()) == list(enumerate(texts))
+
+
 def test_language_is_learned_and_unknown_where_there_is_no_letter(spark):
     english, german = "the house is on the hill and the river runs by", "das Haus steht auf dem Hügel und der Fluss fließt vorbei"
     rows = [(i, " ".join((english if i % 2 else german).split()[i % 5 :]), "en" if i % 2 else "de") for i in range(40)]
