@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from landfall.llm.arrow_text import schema_with, text_buffer
 
 TRAINING_ROWS = 400
-"""Most labelled texts that a language is learned from."""
+"""Most different labelled texts that a language is learned from."""
 MOST_LANGUAGES = 200
 """Most languages learned, the frequent ones first."""
 LANDMARKS = 128
@@ -78,20 +78,26 @@ def fit(sets: list[np.ndarray], labels: np.ndarray) -> LanguageModel:
 
 
 def train(labelled: DataFrame) -> LanguageModel | None:
-    """Learns from ``text`` and ``lang`` of at most ``TRAINING_ROWS`` rows a language; None without any.
+    """Learns from at most ``TRAINING_ROWS`` different values of ``text`` for each ``lang``; None without any.
 
-    The rows are picked by a hash of the text. Only their n-gram sets reach Spark's driver, whose size
+    The texts are picked by their hash. Only their n-gram sets reach Spark's driver, whose size
     does not depend on the length of the texts.
     """
     usable = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
     frequent = usable.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(MOST_LANGUAGES)
-    chosen = (
-        usable.select("lang", "text")
+    hashed = usable.select("lang", F.xxhash64("text").alias("pick"), "text")
+    picks = (
+        hashed.select("lang", "pick")
         .join(F.broadcast(frequent.select("lang")), "lang", "left_semi")
-        .select("lang", F.xxhash64("text").alias("pick"), F.lower("text").alias("text"))
+        .distinct()
         .withColumn("n", F.row_number().over(Window.partitionBy("lang").orderBy("pick")))
         .where(F.col("n") <= TRAINING_ROWS)
     )
+    chosen = (
+        hashed.join(F.broadcast(picks.select("lang", "pick")), ["lang", "pick"])
+        .dropDuplicates(["lang", "pick"])
+        .select("lang", F.lower("text").alias("text"))
+    )
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = np.zeros(_GRAMS, bool)

@@ -10,7 +10,7 @@ import xxhash
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from landfall.llm import repeated_text
+from landfall.llm import language_id, repeated_text
 from landfall.llm.language_id import predict_language, train
 from landfall.llm.license_scan import find_licenses
 from landfall.llm.packing import bucket_bounds, pack
@@ -203,6 +203,15 @@ def test_common_licenses_are_told_apart(spark):
     assert sorted((r.doc_id, r.license) for r in find_licenses(rows).collect()) == list(enumerate(texts))
 
 
+def test_copies_take_no_place_in_the_language_sample(spark, monkeypatch):
+    learned = []
+    monkeypatch.setattr(language_id, "TRAINING_ROWS", 5)
+    monkeypatch.setattr(language_id, "fit", lambda sets, labels: learned.extend(tuple(s) for s in sets))
+    texts = [text for k in range(8) for text in ["word " + "abcdefgh"[k] * 4] * 50]
+    train(spark.createDataFrame([(t, "en") for t in texts], "text string, lang string"))
+    assert len(learned) == len(set(learned)) == 5
+
+
 def test_language_is_learned_and_unknown_where_there_is_no_letter(spark):
     english, german = "the house is on the hill and the river runs by", "das Haus steht auf dem Hügel und der Fluss fließt vorbei"
     rows = [(i, " ".join((english if i % 2 else german).split()[i % 5 :]), "en" if i % 2 else "de") for i in range(40)]
