@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from landfall.llm.language_id import UNKNOWN, predict_language, train_on_documents
-from landfall.llm.packing import pack
+from landfall.llm.packing import pack_tokens
 from landfall.llm.private_data import replace_private_data
 from landfall.llm.repeated_text import remove_repeats
 from landfall.llm.simhash_dedup import near_duplicates
@@ -51,8 +51,8 @@ def disguise_private_data(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Assigns all documents to padded batches of a byte-level model."""
-    return pack(docs, F.octet_length("text"))
+    """Assigns all documents to padded batches by their tokens."""
+    return pack_tokens(docs)
 
 
 def _with_text(docs: DataFrame, changed: DataFrame) -> DataFrame:

@@ -6,6 +6,9 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from landfall.llm.token_counts import with_token_counts
+from landfall.session import checkpoint_root
+
 CONTEXT = 4096
 BUCKETS = 16
 BATCH_TOKENS = 131_072
@@ -93,6 +96,13 @@ def pack(
     )
 
 
+def pack_tokens(documents: DataFrame) -> DataFrame:
+    """``documents`` packed by the exact tokens of ``text`` (see ``with_token_counts``), which are counted once."""
+    checkpoint_root(documents.sparkSession)
+    counted = with_token_counts(documents.select("doc_id", "text")).select("doc_id", "n_tokens").checkpoint()
+    return pack(counted, F.col("n_tokens"))
+
+
 def packed_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """All documents packed for a byte-level model, whose tokens are the bytes of the text."""
-    return pack(spark.read.parquet(f"{sf_dir}/documents.parquet"), F.octet_length("text"))
+    """All documents packed by their tokens."""
+    return pack_tokens(spark.read.parquet(f"{sf_dir}/documents.parquet"))

@@ -1,4 +1,7 @@
+import os
+
 import corpus_pipeline
+from landfall.llm.token_counts import VOCABULARY, count_tokens
 from tests.llm.rows import SCHEMA, odd_documents
 
 
@@ -13,5 +16,6 @@ def test_each_stage_keeps_the_columns_and_the_last_packs_what_is_left(spark, tmp
     texts = {r.doc_id: r.text for r in left.collect()}
     assert len([i for i in (3, 25, 26) if i in texts]) == 1
     assert all(texts.values())
+    file = os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY)
     packed = corpus_pipeline.run(spark, str(tmp_path))
-    assert packed.agg({"length": "sum"}).first()[0] == sum(len(t.encode()) for t in texts.values())
+    assert packed.agg({"length": "sum"}).first()[0] == sum(count_tokens(t, file) for t in texts.values())
