@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType
@@ -45,7 +46,7 @@ def digests(texts: pa.Array) -> pa.Array:
 
 def likenesses(left: pa.Array, right: pa.Array) -> pa.Array:
     """1 for equal digests, 0 for those that differ as much as unrelated texts do, null beside a null."""
-    both = pa.compute.and_(left.is_valid(), right.is_valid())
+    both = pc.and_(left.is_valid(), right.is_valid())
     a, b = (np.frombuffer(bytes.fromhex("".join(s.filter(both).to_pylist())), np.uint8) for s in (left, right))
     a, b = (x.reshape(-1, 1 + BUCKETS // 4).astype(np.int16) for x in (a, b))
     apart = np.abs(a[:, 0] - b[:, 0]) / LENGTH_STEPS  # one for each doubling of the length
