@@ -10,12 +10,15 @@ loaded a key decides its values.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from landfall.functions.dates import normalize_partial_date, release_date_outcome, repair_release_date
 from landfall.functions.nested import count_elements, first_element, pluck
 from landfall.operators.clean import keep_first
+from landfall.operators.components import group_members
 from landfall.operators.merge import quarantine, replay_upserts
 from landfall.operators.sketches import approx_distinct
 from landfall.session import scratch_dir
@@ -115,12 +118,14 @@ def load_artists(
     staging_path: str,
     seed: DataFrame | None = None,
     quarantine_path: str | None = None,
+    base: keyed.Version | None = None,
 ) -> dict:
     """Load one run into the keyed artists table at ``target_path``.
 
     Creates the table if missing, stages the run's increment, and upserts it. Quarantined
     keys and failed requests never reach the table; they are returned, and written below
-    ``quarantine_path`` (``keys`` and ``requests``, by run) when it is given.
+    ``quarantine_path`` (``keys`` and ``requests``, by run) when it is given. ``base`` is the
+    version of the table that the caller has read; what others load meanwhile is kept.
     """
     keyed.ensure_table(spark, target_path, keyed.ARTISTS, seed)
     run = searches.filter(F.col("run_id") == run_id)
@@ -128,7 +133,7 @@ def load_artists(
     increment = loadable.drop("run_id")
     keyed.stage_increment(increment, staging_path)
     staged = spark.read.schema(keyed.ARTISTS.schema).parquet(staging_path)
-    keyed.merge_into(spark, target_path, keyed.ARTISTS, staged, materialized=True)
+    keyed.merge_into(spark, target_path, keyed.ARTISTS, staged, materialized=True, base=base)
     failed = failed_searches(run)
     if quarantine_path:
         keyed.write_quarantine(quarantined, f"{quarantine_path}/keys")
@@ -149,6 +154,35 @@ def artist_genre_load(spark: SparkSession, tables_dir: str, run_id: int | None =
     return keyed.read_keyed(spark, f"{work}/catalog/artists", keyed.ARTISTS)
 
 
+def overlapping_run_loads(
+    spark: SparkSession, tables_dir: str, run_ids: tuple[int, ...] | None = None
+) -> DataFrame:
+    """Load two landed runs (default: the newest two) into a copy of the artists table at the same time.
+
+    Both loads start from the same version of the table. The one that finishes second merges its keys
+    into what the first one left, so no row of either is lost; if one fails, the other's rows stay.
+    """
+    searches = read_table(spark, tables_dir, "artist_search")
+    if run_ids is None:
+        newest = searches.select("run_id").distinct().orderBy(F.desc("run_id")).limit(2)
+        run_ids = tuple(r.run_id for r in newest.collect())
+    work = scratch_dir(spark, "overlapping_run_loads")
+    table = f"{work}/catalog/artists"
+    keyed.ensure_table(spark, table, keyed.ARTISTS, read_table(spark, tables_dir, "artists"))
+    base = keyed.current_version(spark, table)
+
+    def load(run: int) -> None:
+        load_artists(
+            spark, searches, table, run, f"{work}/staging/artists_inc_{run}",
+            quarantine_path=f"{work}/quarantine/artists_{run}", base=base,
+        )
+
+    with ThreadPoolExecutor(max_workers=2) as writers:
+        for done in [writers.submit(load, run) for run in run_ids]:
+            done.result()
+    return keyed.read_keyed(spark, table, keyed.ARTISTS)
+
+
 def artists_after_replay(spark: SparkSession, tables_dir: str) -> DataFrame:
     searches = read_table(spark, tables_dir, "artist_search")
     loadable, _ = artist_increments(searches)
@@ -466,6 +500,15 @@ def artist_genre_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def collaboration_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Artists that shared albums connect, directly or over any chain of collaborators: the smallest
+    artist id of each one's group and the group's size."""
+    credits = albums_after_replay(spark, tables_dir).select("id", "artist_id").checkpoint()
+    grouped = group_members(credits, "artist_id", "id").withColumnRenamed("root", "group_id")
+    sizes = grouped.groupBy("group_id").agg(F.count(F.lit(1)).alias("group_size"))
+    return grouped.join(sizes, "group_id").select("artist_id", "group_id", "group_size")
+
+
 def artist_discography(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per artist after all landed runs: genres, albums, tracks, release span and
     collaborators.

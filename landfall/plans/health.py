@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -35,29 +37,37 @@ def load_row_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reduce(DataFrame.unionByName, counts)
 
 
+@dataclass(frozen=True)
+class LandedSource:
+    """A landed table: how its bodies parse, which columns a request is for, and those as one text."""
+
+    parse: Callable[[DataFrame], DataFrame]
+    keys: tuple[str, ...]
+    key_text: Callable[[], Column]
+
+
+LANDED_SOURCES = {
+    "artist_search": LandedSource(parse_searches, ("query",), lambda: F.col("query")),
+    "album_pages": LandedSource(
+        parse_album_pages, ("artist_id", "page"), lambda: F.concat_ws("/", "artist_id", F.col("page").cast("string"))
+    ),
+    "geocode_results": LandedSource(parse_geocodes, ("city", "country"), lambda: F.concat_ws(", ", "city", "country")),
+    "weather_current": LandedSource(
+        parse_observations, ("lat", "lon"), lambda: F.concat_ws(",", _decimal_text("lat"), _decimal_text("lon"))
+    ),
+}
+
+
 def _outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every landed request of every source with its lookup key and outcome."""
-    cols = ["source", "run_id", "lookup_key", "outcome", "status", "request_id", "requested_at"]
-    search = parse_searches(read_table(spark, tables_dir, "artist_search")).select(
-        F.lit("artist_search").alias("source"), "run_id", F.col("query").alias("lookup_key"),
-        "outcome", "status", "request_id", "requested_at",
-    )
-    albums = parse_album_pages(read_table(spark, tables_dir, "album_pages")).select(
-        F.lit("album_pages").alias("source"), "run_id",
-        F.concat_ws("/", "artist_id", F.col("page").cast("string")).alias("lookup_key"),
-        "outcome", "status", "request_id", "requested_at",
-    )
-    geo = parse_geocodes(read_table(spark, tables_dir, "geocode_results")).select(
-        F.lit("geocode_results").alias("source"), "run_id",
-        F.concat_ws(", ", "city", "country").alias("lookup_key"),
-        "outcome", "status", "request_id", "requested_at",
-    )
-    obs = parse_observations(read_table(spark, tables_dir, "weather_current")).select(
-        F.lit("weather_current").alias("source"), "run_id",
-        F.concat_ws(",", _decimal_text("lat"), _decimal_text("lon")).alias("lookup_key"),
-        "outcome", "status", "request_id", "requested_at",
-    )
-    return reduce(DataFrame.unionByName, [d.select(*cols) for d in (search, albums, geo, obs)])
+    parsed = [
+        source.parse(read_table(spark, tables_dir, name)).select(
+            F.lit(name).alias("source"), "run_id", source.key_text().alias("lookup_key"),
+            "outcome", "status", "request_id", "requested_at",
+        )
+        for name, source in LANDED_SOURCES.items()
+    ]
+    return reduce(DataFrame.unionByName, parsed)
 
 
 def _decimal_text(col: str) -> Column:

@@ -12,9 +12,9 @@ import logging
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from landfall.functions.messages import encode_keyed_json as encode
+from landfall.functions.messages import encode_keyed_json as encode, json_value
 from landfall.session import scratch_dir
-from landfall.sinks.messages import Sender, delivery_tally, publish_messages
+from landfall.sinks.messages import Sender, delivery_tally, publish_messages, send_once
 from landfall.sources import tables
 from landfall.sources.tables import read_table
 
@@ -53,6 +53,18 @@ def table_snapshot_publish(
     return messages
 
 
+def publish_with_receipts(
+    artists: DataFrame, sender: Sender, receipts_path: str, topic: str = DEFAULT_TOPIC
+) -> DataFrame:
+    """Publish artist rows as messages; returns for each row whether its message arrived, or the error.
+
+    The receipts are stored first, so reading the result again sends nothing.
+    """
+    encoded = artists.select("id", "genres", F.col("id").alias("key"), json_value(ARTIST_COLUMNS).alias("value"))
+    receipts = send_once(encoded, topic, sender, receipts_path)
+    return receipts.select("id", "genres", F.col("error").isNull().alias("delivered"), "error")
+
+
 def message_key_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Message keys of the artists snapshot carried by more than one row."""
     return (

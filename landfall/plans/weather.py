@@ -9,6 +9,8 @@ partitioned by the date of ``dt``, so a load rewrites only the dates it touches.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,10 +28,12 @@ from landfall.operators.merge import (
     replay_upserts,
 )
 from landfall.session import scratch_dir
-from landfall.sinks import keyed
+from landfall.sinks import keyed, relational
 from landfall.sources.landed import WEATHER_DOCUMENT, parse_geocodes, parse_observations, successful
 from landfall.sources.tables import read_table
 
+log = logging.getLogger(__name__)
+
 KEYS = list(keyed.WEATHER_DATA.keys)
 PLACE = ["country_code", "lon", "lat"]
 VALUES = keyed.WEATHER_DATA.values
@@ -98,22 +102,50 @@ def _number(column: str) -> Column:
     return F.col(column).try_cast("decimal(38,18)")
 
 
-def rejected_values(obs: DataFrame) -> DataFrame:
-    """Values that do not fit their target column, as ``(run_id, request_id, column)``."""
-    failing = observation_values(obs).withColumn("_failing", _failing_columns())
-    return failing.select("run_id", "request_id", F.explode("_failing").alias("column"))
+def _checked(obs: DataFrame) -> DataFrame:
+    """Observation values with the names of the columns that theirs do not fit."""
+    return observation_values(obs).withColumn("failing", _failing_columns())
 
 
-def conformed(obs: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Split observations into rows typed to the target and rejects ``(request_id, column)``."""
-    ok = observation_values(obs).filter(F.size(_failing_columns()) == 0).withColumn("humidity", _number("humidity"))
+def _typed(checked: DataFrame) -> DataFrame:
     target_types = {f.name: f.dataType for f in keyed.WEATHER_DATA.schema.fields}
-    typed = ok.select(
+    ok = checked.filter(F.size("failing") == 0).withColumn("humidity", _number("humidity"))
+    return ok.select(
         "request_id",
         "run_id",
         *[F.col(c).cast(target_types[c]).alias(c) for c in keyed.WEATHER_DATA.columns],
     )
-    return typed, rejected_values(obs).drop("run_id")
+
+
+def _rejects(checked: DataFrame) -> DataFrame:
+    return checked.select("run_id", "request_id", F.explode("failing").alias("column"))
+
+
+def rejected_values(obs: DataFrame) -> DataFrame:
+    """Values that do not fit their target column, as ``(run_id, request_id, column)``."""
+    return _rejects(_checked(obs))
+
+
+def conformed(obs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Split observations into rows typed to the target and rejects ``(request_id, column)``."""
+    return _typed(_checked(obs)), rejected_values(obs).drop("run_id")
+
+
+def observation_increment(
+    observations: DataFrame, quarantine_path: str | None = None
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """One increment of landed observations: loadable rows, rejected values and quarantined keys.
+
+    The bodies are parsed once. Rejects (by run) and quarantined keys are also written below
+    ``quarantine_path`` when it is given.
+    """
+    checked = _checked(observations).checkpoint()
+    rejects = _rejects(checked)
+    loadable, quarantined = quarantine(_typed(checked).drop("request_id", "run_id"), KEYS, VALUES)
+    if quarantine_path:
+        keyed.write_quarantine(rejects, f"{quarantine_path}/rejects")
+        quarantined.write.mode("overwrite").parquet(f"{quarantine_path}/keys")
+    return loadable, rejects, quarantined
 
 
 def weather_rejects_per_run(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -153,18 +185,36 @@ def load_observations(
     Rejected values (with the column) and quarantined keys are returned, and written below
     ``quarantine_path`` when it is given (rejects by run)."""
     keyed.ensure_table(spark, target_path, keyed.WEATHER_DATA, seed)
-    typed, _ = conformed(observations)
-    rejects = rejected_values(observations)
-    loadable, quarantined = quarantine(typed.drop("request_id", "run_id"), KEYS, VALUES)
-    if quarantine_path:
-        keyed.write_quarantine(rejects, f"{quarantine_path}/rejects")
-        quarantined.write.mode("overwrite").parquet(f"{quarantine_path}/keys")
+    loadable, rejects, quarantined = observation_increment(observations, quarantine_path)
     keyed.stage_increment(loadable, staging_path)
     staged = spark.read.schema(keyed.WEATHER_DATA.schema).parquet(staging_path)
     dates = keyed.merge_into(spark, target_path, keyed.WEATHER_DATA, staged, materialized=True)
     return {"rejects": rejects, "quarantined": quarantined, "dates_rewritten": dates}
 
 
+def load_observations_into_database(
+    spark: SparkSession,
+    observations: DataFrame,
+    database: relational.Database,
+    table: str,
+    staging_table: str,
+    quarantine_path: str | None = None,
+) -> dict:
+    """Load landed observations as one increment into the weather table of a relational database.
+
+    The increment is typed, rejected and quarantined as in :func:`load_observations`. The tasks
+    write it into the staging table, and the database merges that in one statement; until then,
+    and after a failure, the target holds what it held before.
+    """
+    relational.ensure_table(spark, database, table, keyed.WEATHER_DATA)
+    loadable, rejects, quarantined = observation_increment(observations, quarantine_path)
+    increment = loadable.checkpoint()
+    relational.stage(increment, database, staging_table, keyed.WEATHER_DATA)
+    merged = relational.merge_staged(spark, database, staging_table, table, keyed.WEATHER_DATA, increment.count())
+    log.info("%s rows merged into %s", merged, table)
+    return {"rejects": rejects, "quarantined": quarantined, "merged": merged}
+
+
 def weather_observation_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Load every landed observation into a copy of the weather time series."""
     work = scratch_dir(spark, "weather_observation_load")

@@ -9,7 +9,9 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
 
 def checkpoint_root(spark: SparkSession) -> str:
     """The session's reliable checkpoint folder, registering ``spark.checkpoint.dir`` if needed.
@@ -65,3 +67,26 @@ def delete_own_path(spark: SparkSession, path: str) -> None:
     """Remove a staging folder created earlier in the same run by the caller."""
     fs, jpath = _fs(spark, path)
     fs.delete(jpath, True)
+
+
+def write_once(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> bool:
+    """Write rows to ``path`` unless a complete result is already there; returns whether it wrote.
+
+    The rows go to a fresh staging folder first and are renamed into place, so a reader
+    never sees half of them.
+    """
+    spark = df.sparkSession
+    if path_exists(spark, path):
+        return False
+    root, name = path.rstrip("/").rsplit("/", 1)
+    staging = f"{root}/_staging/{name}-{uuid.uuid4().hex[:12]}"
+    if partition_by:
+        # gather each partition value into few tasks: few files per folder
+        writer = df.hint("rebalance", *partition_by).write.partitionBy(*partition_by)
+    else:
+        writer = df.write
+    writer.parquet(staging)
+    if path_exists(spark, path) or not rename_path(spark, staging, path):
+        delete_own_path(spark, staging)
+        return False
+    return True

@@ -6,6 +6,10 @@ reads the partitions its keys fall into, writes the merged ones beside them, and
 new list current by renaming it into place. Readers see the old version until that one step, so
 a write that stops anywhere leaves the table as it was, and a first write that stops leaves no
 table. Partition folders of earlier versions stay on disk for readers that still use them.
+
+Several writers may load one table at once. Each version has one number, and only the first writer
+to take it succeeds. The others keep what they wrote if the new version left those partitions
+alone, and otherwise merge again.
 """
 
 from __future__ import annotations
@@ -19,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from landfall.operators.merge import upsert
-from landfall.session import list_names, rename_path
+from landfall.session import delete_own_path, list_names, path_exists, rename_path
 from landfall.sources import tables
 
 # Default number of hash buckets of a table keyed by a text id. Fixed per table once it
@@ -89,44 +93,80 @@ def clustered(df: DataFrame, spec: KeyedTableSpec) -> DataFrame:
     return df.hint("rebalance", spec.partition_col)
 
 
+@dataclass(frozen=True)
+class Version:
+    """A complete state of a keyed table: the folder of each partition. Number 0: no table yet."""
+
+    number: int
+    parts: dict[str, str]
+
+
+def current_version(spark: SparkSession, path: str) -> Version:
+    names = list_names(spark, f"{path}/_versions")
+    if not names:
+        return Version(0, {})
+    listed = spark.read.text(f"{path}/_versions/{max(names)}").collect()
+    return Version(int(max(names)), {r.value.rsplit("/", 1)[1]: r.value for r in listed})
+
+
 def current_parts(spark: SparkSession, path: str) -> dict[str, str] | None:
     """Folder of each partition in the table's current version; None where no version is complete."""
-    versions = list_names(spark, f"{path}/_versions")
-    if not versions:
-        return None
-    listed = spark.read.text(f"{path}/_versions/{max(versions)}").collect()
-    return {r.value.rsplit("/", 1)[1]: r.value for r in listed}
+    version = current_version(spark, path)
+    return version.parts if version.number else None
+
+
+def _take_next(spark: SparkSession, path: str, base: Version, parts: dict[str, str]) -> bool:
+    """Make ``parts`` the version after ``base``; False if another writer has taken that number."""
+    staged = f"{path}/_staged-{uuid.uuid4().hex}"
+    spark.createDataFrame([(v,) for v in parts.values()], "value string").coalesce(1).write.text(staged)
+    own = set(list_names(spark, staged))
+    target = f"{path}/_versions/{base.number + 1:010d}"
+    if path_exists(spark, target) or not rename_path(spark, staged, target):
+        delete_own_path(spark, staged)
+        return False
+    # A rename onto a folder that has just appeared moves into it instead of failing.
+    return own <= set(list_names(spark, target))
+
 
+def replace_parts(df: DataFrame, path: str, spec: KeyedTableSpec, base: Version) -> bool:
+    """Write the partitions that ``df`` holds (with its partition column) and make them current at once.
 
-def replace_parts(df: DataFrame, path: str, spec: KeyedTableSpec) -> None:
-    """Write the partitions that ``df`` holds (with its partition column) and make them current at once."""
+    ``base`` is the version that ``df`` was made from. Returns False, with the table left as it is, if
+    another writer has changed one of these partitions since.
+    """
     spark = df.sparkSession
-    kept = current_parts(spark, path) or {}
     fresh = f"data-{uuid.uuid4().hex}"
     clustered(df, spec).write.partitionBy(spec.partition_col).parquet(f"{path}/{fresh}")
-    kept |= {name: f"{fresh}/{name}" for name in list_names(spark, f"{path}/{fresh}") if "=" in name}
-    number = len(list_names(spark, f"{path}/_versions")) + 1
-    staged = f"{path}/_staged-{uuid.uuid4().hex}"
-    spark.createDataFrame([(v,) for v in kept.values()], "value string").coalesce(1).write.text(staged)
-    if not rename_path(spark, staged, f"{path}/_versions/{number:010d}"):
-        raise RuntimeError(f"could not make version {number} of {path} current")
+    written = {name: f"{fresh}/{name}" for name in list_names(spark, f"{path}/{fresh}") if "=" in name}
+    while not _take_next(spark, path, base, base.parts | written):
+        now = current_version(spark, path)
+        if any(now.parts.get(name) != base.parts.get(name) for name in written):
+            delete_own_path(spark, f"{path}/{fresh}")
+            return False
+        base = now
+    return True
 
 
 def write_table(df: DataFrame, path: str, spec: KeyedTableSpec) -> None:
     """Write ``df`` (target columns) as a new keyed table partitioned by its spec."""
-    if current_parts(df.sparkSession, path) is not None:
+    if current_parts(df.sparkSession, path) is not None or not replace_parts(
+        with_partition(df, spec), path, spec, Version(0, {})
+    ):
         raise ValueError(f"{path} already holds a table")
-    replace_parts(with_partition(df, spec), path, spec)
 
 
 def read_parts(
-    spark: SparkSession, path: str, schema: T.StructType, names: Iterable[str] | None = None
+    spark: SparkSession,
+    path: str,
+    schema: T.StructType,
+    names: Iterable[str] | None = None,
+    version: Version | None = None,
 ) -> DataFrame:
-    """Rows of the current version, of all partitions or of those named like ``column=value``."""
-    parts = current_parts(spark, path)
-    if parts is None:
+    """Rows of a version (default: the current), of all partitions or of those named like ``column=value``."""
+    version = version or current_version(spark, path)
+    if not version.number:
         raise FileNotFoundError(f"{path} holds no complete table")
-    folders = [f"{path}/{f}" for name, f in parts.items() if names is None or name in names]
+    folders = [f"{path}/{f}" for name, f in version.parts.items() if names is None or name in names]
     return spark.read.schema(schema).parquet(*folders) if folders else spark.createDataFrame([], schema)
 
 
@@ -150,8 +190,8 @@ def ensure_table(
     """
     if current_parts(spark, path) is not None:
         return False
-    write_table(seed if seed is not None else spark.createDataFrame([], spec.schema), path, spec)
-    return True
+    rows = seed if seed is not None else spark.createDataFrame([], spec.schema)
+    return replace_parts(with_partition(rows, spec), path, spec, Version(0, {}))
 
 
 def stage_increment(increment: DataFrame, path: str) -> None:
@@ -165,22 +205,27 @@ def merge_into(
     spec: KeyedTableSpec,
     increment: DataFrame,
     materialized: bool = False,
+    base: Version | None = None,
 ) -> int:
     """Upsert ``increment`` (unique, non-null keys) into the keyed table at ``path``.
 
     Only the partitions holding increment keys are read and rewritten. The increment is
     used twice (its partitions, then its rows), so unless it is ``materialized`` already
     (for example a staged table read back) it is checkpointed first. Returns the number
-    of partitions rewritten.
+    of partitions rewritten. ``base`` is a version read earlier, if the caller has one;
+    where another load has changed the same partitions since, the merge starts again from
+    what that load left.
     """
     inc = with_partition(increment, spec)
     if not materialized:
         inc = inc.checkpoint(eager=True)
     touched = part_names(inc, spec)
-    if not touched:
-        return 0
-    current = with_partition(read_parts(spark, path, spec.schema, touched), spec)
-    replace_parts(upsert(current, inc, list(spec.keys)), path, spec)
+    while touched:
+        base = base or current_version(spark, path)
+        current = with_partition(read_parts(spark, path, spec.schema, touched, base), spec)
+        if replace_parts(upsert(current, inc, list(spec.keys)), path, spec, base):
+            break
+        base = None
     return len(touched)
 
 
@@ -194,34 +239,3 @@ def write_quarantine(rows: DataFrame, path: str, partition_col: str = "run_id")
         .partitionBy(partition_col)
         .parquet(path)
     )
-
-
-def merge_statement(table: str, source_view: str, keys: list[str] | tuple[str, ...], columns: list[str]) -> str:
-    """``MERGE INTO`` text upserting ``source_view`` into ``table`` on ``keys``: matched keys
-    take every other column (nulls included), new keys are inserted, nothing is deleted."""
-    def q(c: str) -> str:
-        return f"`{c}`"
-
-    on = " AND ".join(f"t.{q(k)} = s.{q(k)}" for k in keys)
-    updates = ", ".join(f"t.{q(c)} = s.{q(c)}" for c in columns if c not in keys)
-    cols = ", ".join(q(c) for c in columns)
-    vals = ", ".join(f"s.{q(c)}" for c in columns)
-    return (
-        f"MERGE INTO {table} AS t USING {source_view} AS s ON {on} "
-        f"WHEN MATCHED THEN UPDATE SET {updates} "
-        f"WHEN NOT MATCHED THEN INSERT ({cols}) VALUES ({vals})"
-    )
-
-
-def merge_into_catalog_table(
-    spark: SparkSession, table: str, spec: KeyedTableSpec, increment: DataFrame
-) -> None:
-    """Upsert an increment (unique, non-null keys) into a catalog table that supports
-    ``MERGE INTO`` (a table format with row-level updates); plain parquet tables do not,
-    and use :func:`merge_into` instead."""
-    view = f"landfall_increment_{spec.name}"
-    increment.select(*spec.columns).createOrReplaceTempView(view)
-    try:
-        spark.sql(merge_statement(table, view, spec.keys, spec.columns))
-    finally:
-        spark.catalog.dropTempView(view)

@@ -8,12 +8,18 @@ publishing run.
 
 from __future__ import annotations
 
+import logging
 import uuid
 from collections.abc import Callable, Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from landfall.session import write_once
+
+log = logging.getLogger(__name__)
 
 RECEIPT_SCHEMA = (
     "topic string, msg_key string, partition int, msg_offset bigint, error string, "
@@ -43,7 +49,7 @@ def publish_messages(
     if bootstrap_servers and not sender:
         sender = kafka_sender({"bootstrap.servers": bootstrap_servers})
     if sender:
-        counts = delivery_tally(send_with_receipts(messages, topic, sender)).first()
+        counts = delivery_tally(send_with_receipts(messages.select("key", "value"), topic, sender)).first()
         sent, delivered = (counts.sent, counts.delivered) if counts else (0, 0)
     elif folder:
         seen = Observation(f"publish_{topic}")
@@ -59,13 +65,20 @@ def publish_messages(
 
 
 def send_with_receipts(messages: DataFrame, topic: str, sender: Sender) -> DataFrame:
-    """Send from the executors with ``sender`` and return one receipt per message."""
+    """Send from the executors with ``sender`` and return one receipt per message.
+
+    Columns beside ``key`` and ``value`` come back with the receipt. Each action on the result
+    sends the messages again; :func:`send_once` keeps the receipts.
+    """
+    carried = [f for f in messages.schema.fields if f.name not in ("key", "value")]
+    schema = T.StructType([*carried, *T.StructType.fromDDL(RECEIPT_SCHEMA).fields])
 
     def send(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             results = sender(topic, batch)
             yield pd.DataFrame(
                 {
+                    **{f.name: batch[f.name] for f in carried},
                     "topic": topic,
                     "msg_key": batch["key"],
                     "partition": pd.array([r[0] for r in results], dtype="Int32"),
@@ -78,7 +91,22 @@ def send_with_receipts(messages: DataFrame, topic: str, sender: Sender) -> DataF
                 }
             )
 
-    return messages.select("key", "value").mapInPandas(send, RECEIPT_SCHEMA)
+    return messages.mapInPandas(send, schema)
+
+
+def send_once(messages: DataFrame, topic: str, sender: Sender, receipts_path: str) -> DataFrame:
+    """Send the messages and keep every receipt at ``receipts_path`` before anything reads them.
+
+    Where that folder is complete, its receipts are returned and nothing is sent. All results are in
+    when this returns, and the topic's counts are logged from them.
+    """
+    spark = messages.sparkSession
+    write_once(send_with_receipts(messages, topic, sender), receipts_path)
+    receipts = spark.read.parquet(receipts_path)
+    counts = delivery_tally(receipts).first()
+    sent, delivered, failed = (counts.sent, counts.delivered, counts.failed) if counts else (0, 0, 0)
+    log.info("sent to %s: %s, delivered %s, failed %s", topic, sent, delivered, failed)
+    return receipts
 
 
 def delivery_tally(receipts: DataFrame, group: tuple[str, ...] = ("topic",)) -> DataFrame:

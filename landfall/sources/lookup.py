@@ -20,11 +20,13 @@ from __future__ import annotations
 
 import datetime as _dt
 import json
+import time
 import urllib.error
 import urllib.parse
 import urllib.request
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from email.utils import parsedate_to_datetime
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
@@ -44,10 +46,12 @@ Transport = Callable[[str, dict], tuple[int, str | None]]
 @dataclass(frozen=True)
 class Recorded:
     """Earlier landed responses: ``key_cols`` identify the request, ``status`` and ``body``
-    its answer, ``requested_at`` (ties by ``request_id``) picks the newest."""
+    its answer, ``requested_at`` (ties by ``request_id``) picks the newest. A request that was
+    never answered gets the status ``missing``."""
 
     landed: DataFrame
     key_cols: tuple[str, ...]
+    missing: int = 0
 
 
 def validate_item_type(item_type: str) -> str:
@@ -60,22 +64,41 @@ def validate_item_type(item_type: str) -> str:
 NO_RESPONSE = 0
 
 
+def asked_wait(retry_after: str | None) -> float:
+    """Seconds that a ``Retry-After`` header asks to wait: a number, or the time until a date."""
+    if not retry_after:
+        return 0.0
+    try:
+        return max(0.0, float(retry_after))
+    except ValueError:
+        pass
+    try:
+        return max(0.0, parsedate_to_datetime(retry_after).timestamp() - time.time())
+    except ValueError:
+        return 0.0
+
+
 def http_transport(headers: dict[str, str] | None = None, timeout: float = 30.0) -> Transport:
     """GET with query parameters over HTTPS; answers ``(status, body text)``.
 
     An HTTP error keeps its status and body; a request that got no response (connection
     refused, timeout) lands as status ``NO_RESPONSE`` with the error text, so it is
-    classified as a failed request instead of failing the job.
+    classified as a failed request instead of failing the job. Where an answer asks to wait
+    (``Retry-After``), the task's next request waits that long.
     """
     hdrs = dict(headers or {})
+    pause = {"until": 0.0}
 
     def get(url: str, params: dict) -> tuple[int, str | None]:
         full = f"{url}?{urllib.parse.urlencode(params)}" if params else url
         req = urllib.request.Request(full, headers=hdrs)
+        while (left := pause["until"] - time.time()) > 0:
+            time.sleep(left)
         try:
             with urllib.request.urlopen(req, timeout=timeout) as resp:
                 return resp.status, resp.read().decode("utf-8")
         except urllib.error.HTTPError as err:
+            pause["until"] = max(pause["until"], time.time() + asked_wait(err.headers.get("Retry-After")))
             body = err.read().decode("utf-8", "replace") if err.fp else None
             return err.code, body
         except (urllib.error.URLError, TimeoutError, OSError) as err:
@@ -125,7 +148,7 @@ def _call(
     return spread.mapInPandas(fetch, schema)
 
 
-def _replay(keys: DataFrame, key_cols: Sequence[str], recorded: Recorded) -> DataFrame:
+def _replay(keys: DataFrame, key_cols: Sequence[str], recorded: Recorded, carry: Sequence[str]) -> DataFrame:
     landed = recorded.landed
     renamed = landed.select(
         *[F.col(src).alias(dst) for src, dst in zip(recorded.key_cols, key_cols)],
@@ -133,8 +156,8 @@ def _replay(keys: DataFrame, key_cols: Sequence[str], recorded: Recorded) -> Dat
     )
     w = Window.partitionBy(*key_cols).orderBy(F.col("requested_at").desc(), F.col("request_id").desc())
     newest = renamed.withColumn("_n", F.row_number().over(w)).filter("_n = 1").drop("_n", "request_id")
-    return keys.join(newest, list(key_cols), "left").withColumn("status", F.coalesce("status", F.lit(NO_RESPONSE))).select(
-        *key_cols,
+    return keys.join(newest, list(key_cols), "left").withColumn("status", F.coalesce("status", F.lit(recorded.missing))).select(
+        *carry, *key_cols,
         F.concat(F.col("_url"), F.lit("?"), F.col("_query")).alias("request"),
         "status", "body", "requested_at",
     )
@@ -148,16 +171,18 @@ def lookup(
     transport: Transport | Recorded,
     num_partitions: int | None = None,
     requests_per_task: int = 1,
+    carry: Sequence[str] = (),
 ) -> DataFrame:
     """Land one request per distinct key: ``url`` and ``params`` are built from the key.
 
-    With a callable transport, at most ``num_partitions`` tasks call the API at once, each
+    ``carry`` names columns that are landed with the answer, such as the run that asks; a key is
+    requested once for each of their values. With a callable transport, at most ``num_partitions`` tasks call the API at once, each
     with up to ``requests_per_task`` requests in flight, which bounds the request rate.
     """
     param_map = F.create_map(*[x for k, v in params.items() for x in (F.lit(k), v.cast("string"))])
-    distinct = keys.select(*key_cols).distinct()
+    distinct = keys.select(*carry, *key_cols).distinct()
     req = distinct.select(
-        *key_cols,
+        *carry, *key_cols,
         url.alias("_url"),
         F.to_json(param_map).alias("_params"),
         F.array_join(
@@ -169,8 +194,8 @@ def lookup(
         ).alias("_query"),
     )
     if isinstance(transport, Recorded):
-        return _replay(req, key_cols, transport)
-    return _call(req, key_cols, transport, num_partitions, requests_per_task)
+        return _replay(req, key_cols, transport, carry)
+    return _call(req, [*carry, *key_cols], transport, num_partitions, requests_per_task)
 
 
 API = "https://api.catalog.example/v1"

@@ -2,40 +2,20 @@
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from landfall.session import delete_own_path, path_exists, rename_path
+from landfall.session import write_once
 
 
 def write_batch_once(
     df: DataFrame, root: str, batch_id: int, partition_by: Sequence[str] = ()
 ) -> bool:
-    """Write a micro-batch's rows to ``root/batch_id=<id>`` unless that batch is already there.
-
-    The rows go to a fresh staging folder first and are renamed into place, so a reader
-    never sees half a batch and a replayed batch is skipped. Returns whether it wrote.
-    """
-    spark = df.sparkSession
-    final = f"{root.rstrip('/')}/batch_id={batch_id}"
-    if path_exists(spark, final):
-        return False
-    staging = f"{root.rstrip('/')}/_staging/batch_id={batch_id}-{uuid.uuid4().hex[:12]}"
-    if partition_by:
-        # gather each partition value into few tasks: few files per folder
-        writer = df.hint("rebalance", *partition_by).write.mode("errorifexists")
-        writer = writer.partitionBy(*partition_by)
-    else:
-        writer = df.write.mode("errorifexists")
-    writer.parquet(staging)
-    if not rename_path(spark, staging, final):
-        delete_own_path(spark, staging)
-        return False
-    return True
+    """Write a micro-batch's rows to ``root/batch_id=<id>``; a batch that is there already is skipped."""
+    return write_once(df, f"{root.rstrip('/')}/batch_id={batch_id}", partition_by)
 
 
 def run_to_completion(query: StreamingQuery) -> None:

@@ -8,12 +8,13 @@
   only the partitions holding touched keys are rewritten. A run split across batches, a
   replayed batch, or a restart therefore gives the same table as applying the runs in
   order in batch.
-* Snapshot publishing: the artist rows each landed run loads, as keyed JSON messages per run.
+* Snapshot publishing: the artist rows each run loads, as keyed JSON messages, once it has landed.
 * Delivery tally: running sent, delivered and failed counts per run and topic.
 """
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -24,10 +25,10 @@ from pyspark.sql import types as T
 from landfall.functions.messages import json_value
 from landfall.operators.merge import any_null, quarantine, upsert
 from landfall.plans import bikes, catalog, weather
-from landfall.session import scratch_dir
+from landfall.session import path_exists, scratch_dir, write_once
 from landfall.sinks import keyed
 from landfall.sinks.keyed import KeyedTableSpec
-from landfall.sinks.messages import delivery_tally
+from landfall.sinks.messages import RECEIPT_SCHEMA, Sender, delivery_tally, send_with_receipts
 from landfall.sources.tables import read_table, stream_table
 from landfall.streaming.batches import (
     checkpoint_location,
@@ -37,6 +38,8 @@ from landfall.streaming.batches import (
     write_batch_once,
 )
 
+log = logging.getLogger(__name__)
+
 REPORT = KeyedTableSpec(
     "station_usage",
     T.StructType(
@@ -249,48 +252,53 @@ def start_keyed_stream_upsert(
             .withColumn(spec.partition_col, spec.partition_expr().cast(spec.partition_type))
         )
         parts = keyed.part_names(touched, spec)
-        if not parts:
-            return
-        current_parts = keyed.read_parts(s, table_path, stored, parts)
-        current = current_parts.join(touched.select(*keys), keys, "left_semi").select(
-            *keys, F.col(SOURCE_RUN).alias("_cur_run")
-        )
-        decided = (
-            touched.select(*keys)
-            .join(best, keys, "left")
-            .join(current, keys, "left")
-            .join(conflicted, [*keys, "_cur_run"], "left")
-        )
-        take_new = F.col("_new_run").isNotNull() & (
-            F.col("_cur_run").isNull() | (F.col("_new_run") >= F.col("_cur_run"))
-        )
-        fallback_keys = (
-            decided.filter(~take_new & F.coalesce("_cur_bad", F.lit(False))).select(*keys).checkpoint(eager=True)
-        )
-        taken = decided.filter(take_new).select(
-            *keys, *values, F.col("_new_run").alias(SOURCE_RUN)
-        )
-        replacement = taken
-        if not fallback_keys.isEmpty():
-            history, _ = quarantine(
-                log.join(fallback_keys, keys, "left_semi"), keys, values, ["run_id"]
+
+        def upsert_touched() -> bool:
+            version = keyed.current_version(s, table_path)
+            current_parts = keyed.read_parts(s, table_path, stored, parts, version)
+            current = current_parts.join(touched.select(*keys), keys, "left_semi").select(
+                *keys, F.col(SOURCE_RUN).alias("_cur_run")
             )
-            recovered = upsert(
-                base.join(fallback_keys, keys, "left_semi")
-                .select(*spec.columns)
-                .withColumn(SOURCE_RUN, F.lit(None).cast("long")),
-                _latest_valid(history, keys, values),
-                keys,
+            decided = (
+                touched.select(*keys)
+                .join(best, keys, "left")
+                .join(current, keys, "left")
+                .join(conflicted, [*keys, "_cur_run"], "left")
             )
-            replacement = taken.unionByName(recovered.select(*keys, *values, SOURCE_RUN))
-        changed = taken.select(*keys).unionByName(fallback_keys)
-        merged = (
-            current_parts.join(changed, keys, "left_anti")
-            .select(*spec.columns, SOURCE_RUN)
-            .unionByName(replacement.select(*spec.columns, SOURCE_RUN))
-            .withColumn(spec.partition_col, spec.partition_expr().cast(spec.partition_type))
-        )
-        keyed.replace_parts(merged, table_path, spec)
+            take_new = F.col("_new_run").isNotNull() & (
+                F.col("_cur_run").isNull() | (F.col("_new_run") >= F.col("_cur_run"))
+            )
+            fallback_keys = (
+                decided.filter(~take_new & F.coalesce("_cur_bad", F.lit(False))).select(*keys).checkpoint(eager=True)
+            )
+            taken = decided.filter(take_new).select(
+                *keys, *values, F.col("_new_run").alias(SOURCE_RUN)
+            )
+            replacement = taken
+            if not fallback_keys.isEmpty():
+                history, _ = quarantine(
+                    log.join(fallback_keys, keys, "left_semi"), keys, values, ["run_id"]
+                )
+                recovered = upsert(
+                    base.join(fallback_keys, keys, "left_semi")
+                    .select(*spec.columns)
+                    .withColumn(SOURCE_RUN, F.lit(None).cast("long")),
+                    _latest_valid(history, keys, values),
+                    keys,
+                )
+                replacement = taken.unionByName(recovered.select(*keys, *values, SOURCE_RUN))
+            changed = taken.select(*keys).unionByName(fallback_keys)
+            merged = (
+                current_parts.join(changed, keys, "left_anti")
+                .select(*spec.columns, SOURCE_RUN)
+                .unionByName(replacement.select(*spec.columns, SOURCE_RUN))
+                .withColumn(spec.partition_col, spec.partition_expr().cast(spec.partition_type))
+            )
+            return keyed.replace_parts(merged, table_path, spec, version)
+
+        # False where another load has changed the same partitions meanwhile: merge with what it left
+        while parts and not upsert_touched():
+            pass
 
     writer = landed.writeStream.foreachBatch(apply_batch).option("checkpointLocation", checkpoint)
     return _trigger(writer, available_now).start()
@@ -351,82 +359,96 @@ def weather_stream_upsert(
 # ---------------------------------------------------------------- publishing
 
 
+# A run has landed once the stream has moved this far past its last request.
+SETTLE = "1 hour"
+
+
+@dataclass(frozen=True)
+class RunPublisher:
+    """Sends the artist rows that landed runs load, each run once and only when it is whole.
+
+    ``landed`` is the table of all searches that have landed. What was published is kept at
+    ``record_path``, in the same step for all runs of a publication: the messages of a folder topic,
+    or with ``sender`` the receipts of every message. A sender that stops half-way sends the
+    messages of that publication again.
+    """
+
+    landed: DataFrame
+    record_path: str
+    topic: str = "catalog.artists"
+    sender: Sender | None = None
+
+    def published(self) -> DataFrame:
+        """Messages published so far; with a sender, and their receipts."""
+        spark = self.landed.sparkSession
+        own = "key string, value string" if self.sender is None else RECEIPT_SCHEMA
+        kept = T.StructType.fromDDL(f"run_id bigint, {own}")
+        if not path_exists(spark, self.record_path):
+            return spark.createDataFrame([], kept)
+        return spark.read.schema(kept).parquet(self.record_path).select(*kept.names)
+
+    def publish(self, runs: list[int], name: str) -> None:
+        """Publish those of ``runs`` that were not; ``name`` tells one publication from another."""
+        known = self.published().filter(F.col("run_id").isin(runs)).select("run_id").distinct()
+        late = {r.run_id for r in known.collect()}
+        if late:
+            log.warning("runs %s went on after they had been published; what came late is left out", sorted(late))
+        due = [run for run in runs if run not in late]
+        if not due:
+            return
+        loadable, _ = catalog.artist_increments(self.landed.filter(F.col("run_id").isin(due)))
+        messages = loadable.select("run_id", F.col("id").alias("key"), json_value(keyed.ARTISTS.columns).alias("value"))
+        if self.sender is not None:
+            messages = send_with_receipts(messages, self.topic, self.sender)
+        write_once(messages, f"{self.record_path}/batch_id={name}", ["run_id"])
+
+    def publish_rest(self) -> None:
+        """Publish every landed run that was not, because nothing more will land."""
+        runs = self.landed.select("run_id").distinct()
+        rest = [r.run_id for r in runs.join(self.published(), "run_id", "left_anti").collect()]
+        if rest:
+            self.publish(rest, f"rest-{max(rest)}-{len(rest)}")
+
+
 def start_snapshot_stream_publish(
-    searches: DataFrame,
-    topic_path: str,
-    log_path: str,
-    checkpoint: str,
-    available_now: bool = True,
-    bootstrap_servers: str | None = None,
-    topic: str = "catalog.artists",
+    searches: DataFrame, publisher: RunPublisher, checkpoint: str, available_now: bool = True, settle: str = SETTLE
 ):
-    """Publish, per landed run, the artist rows its increment loads as keyed JSON messages.
+    """Publish each artist search run once it has landed; returns the running query.
 
-    A run's messages are derived from the logged rows of that whole run (its quarantine
-    needs all of them). In a folder topic they are written under ``run_id=<run>``, so a run
-    that continues in a later batch has its messages rewritten, never duplicated. With
-    ``bootstrap_servers`` they go to Kafka instead, which is at-least-once: a run landing
-    in two batches, or a replayed batch, sends its messages again.
+    Requests come in time order, and a run's own follow each other by less than ``settle``. The
+    stream keeps one small state entry for each open run. When the requests have moved on by
+    ``settle``, the run is read whole from the landed table, so that a key that its last rows make
+    conflicting is not published.
     """
-    schema = T.StructType(
-        [T.StructField("run_id", T.LongType())]
-        + [T.StructField(f.name, f.dataType) for f in keyed.ARTISTS.schema.fields]
-        + [T.StructField("batch_id", T.LongType())]
-    )
+    asked = searches.select("run_id", F.col("requested_at").cast("timestamp").alias("requested_at"))
+    span = F.session_window("requested_at", settle)
+    finished = asked.withWatermark("requested_at", "0 seconds").groupBy("run_id", span).agg(F.count(F.lit(1)).alias("requests"))
 
     def publish_batch(batch: DataFrame, batch_id: int) -> None:
-        s = batch.sparkSession
-        rows = catalog.artist_rows(batch).select("run_id", *keyed.ARTISTS.columns)
-        write_batch_once(rows, log_path, batch_id, ["run_id"])
-        runs = [r[0] for r in rows.select("run_id").distinct().collect()]
-        if not runs:
-            return
-        history = s.read.schema(schema).parquet(log_path).filter(
-            F.col("run_id").isin(runs)
-        )
-        loadable, _ = quarantine(
-            history, list(keyed.ARTISTS.keys), keyed.ARTISTS.values, ["run_id"]
-        )
-        messages = loadable.select(
-            "run_id",
-            F.col("id").cast("string").alias("key"),
-            json_value(keyed.ARTISTS.columns).alias("value"),
-        )
-        if bootstrap_servers:
-            (
-                messages.select("key", "value").write.format("kafka")
-                .option("kafka.bootstrap.servers", bootstrap_servers)
-                .option("topic", topic)
-                .save()
-            )
-            return
-        (
-            messages.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("run_id")
-            .json(topic_path)
-        )
+        publisher.publish([r.run_id for r in batch.select("run_id").distinct().collect()], str(batch_id))
 
-    writer = searches.writeStream.foreachBatch(publish_batch).option("checkpointLocation", checkpoint)
+    writer = finished.writeStream.outputMode("append").foreachBatch(publish_batch).option("checkpointLocation", checkpoint)
     return _trigger(writer, available_now).start()
 
 
 def snapshot_stream_publish(
-    spark: SparkSession, tables_dir: str, out: str | None = None, max_files_per_trigger: int | None = None
+    spark: SparkSession,
+    tables_dir: str,
+    out: str | None = None,
+    max_files_per_trigger: int | None = None,
+    more_to_come: bool = False,
 ) -> DataFrame:
-    """Messages published per landed artist run, as ``(run_id, key, value)``."""
+    """Messages published per landed artist run, as ``(run_id, key, value)``.
+
+    With ``more_to_come`` the newest run waits for the next call, which continues from the checkpoint.
+    """
     root = out or scratch_dir(spark, "snapshot_stream_publish")
-    topic = f"{root}/topic"
-    q = start_snapshot_stream_publish(
-        stream_table(spark, tables_dir, "artist_search", max_files_per_trigger),
-        topic,
-        f"{root}/_increments",
-        checkpoint_location(spark, root),
-    )
-    run_to_completion(q)
-    return spark.read.schema("key string, value string, run_id bigint").json(topic).select(
-        "run_id", "key", "value"
-    )
+    publisher = RunPublisher(read_table(spark, tables_dir, "artist_search"), f"{root}/topic")
+    searches = stream_table(spark, tables_dir, "artist_search", max_files_per_trigger)
+    run_to_completion(start_snapshot_stream_publish(searches, publisher, checkpoint_location(spark, root)))
+    if not more_to_come:
+        publisher.publish_rest()
+    return publisher.published()
 
 
 def start_delivery_stream_tally(receipts: DataFrame, table_path: str, checkpoint: str, available_now: bool = True):

@@ -41,7 +41,7 @@ def test_search_lookup_gives_the_newest_answer_per_name(spark, small_dir):
     assert albums == dict.fromkeys(expected, (NO_RESPONSE, None))
 
 
-def test_album_lookup_asks_for_every_page_of_every_found_artist(spark, small_dir):
+def test_album_lookup_follows_every_found_artist_to_the_last_page(spark, small_dir):
     artists = set()
     for r in read_table(spark, small_dir, "artist_search").filter("status = 200").collect():
         try:
@@ -50,8 +50,21 @@ def test_album_lookup_asks_for_every_page_of_every_found_artist(spark, small_dir
             continue
         artists |= {i["id"] for i in items[:1]}
     landed = _newest(read_table(spark, small_dir, "album_pages"), ["artist_id", "page"])
-    expected = {(a, p): landed.get((a, p), (NO_RESPONSE, None)) for a in artists for p in range(2)}
-    assert _answers(lookups.lookup_children(spark, small_dir, max_pages=2), ["artist_id", "page"]) == expected
+
+    def has_next(status, body):
+        try:
+            return status == 200 and json.loads(body).get("next") is not None
+        except (TypeError, ValueError):
+            return False
+
+    expected = {}
+    for artist in artists:
+        for page in range(3):
+            expected[artist, page] = landed.get((artist, page), (NO_RESPONSE, None))
+            if not has_next(*expected[artist, page]):
+                break
+    found = _answers(lookups.lookup_children(spark, small_dir, max_pages=3), ["artist_id", "page"])
+    assert found == expected and len(found) > len(artists)
 
 
 def test_place_and_observation_lookups_give_the_newest_answers(spark, small_dir):

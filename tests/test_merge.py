@@ -216,17 +216,6 @@ def test_quarantine_matches_plain_python(spark, rows):
     assert sorted(map(tuple, bad.collect()), key=str) == sorted(want_bad, key=str)
 
 
-def test_merge_statement_text():
-    sql = keyed.merge_statement("catalog.artists", "inc", ("id", "genres"), keyed.ARTISTS.columns)
-    assert sql == (
-        "MERGE INTO catalog.artists AS t USING inc AS s ON t.`id` = s.`id` AND t.`genres` = s.`genres` "
-        "WHEN MATCHED THEN UPDATE SET t.`name` = s.`name`, t.`followers_total` = s.`followers_total`, "
-        "t.`popularity` = s.`popularity` "
-        "WHEN NOT MATCHED THEN INSERT (`id`, `name`, `genres`, `followers_total`, `popularity`) "
-        "VALUES (s.`id`, s.`name`, s.`genres`, s.`followers_total`, s.`popularity`)"
-    )
-
-
 def test_bucketed_spec_partitions_by_its_own_bucket_count(spark, scratch):
     from landfall.sources import tables
 
@@ -258,3 +247,51 @@ def test_a_write_that_stops_before_its_last_step_changes_nothing(spark, scratch,
     assert keyed.read_keyed(spark, path, keyed.ARTISTS).where("name = 'new'").count() == 0
     keyed.merge_into(spark, path, keyed.ARTISTS, changes)
     assert keyed.read_keyed(spark, path, keyed.ARTISTS).where("name = 'new'").count() == 50
+
+
+def test_two_loads_at_once_lose_no_row(spark, scratch):
+    path = f"{scratch}/artists"
+    rows = [(f"id{i}", "g", f"n{i}", i, i) for i in range(60)]
+    keyed.ensure_table(spark, path, keyed.ARTISTS, spark.createDataFrame(rows, SCHEMA).select(*keyed.ARTISTS.columns))
+
+    def increment(ids, name):
+        return spark.createDataFrame([(i, "g", name, 1, 1) for i in ids], SCHEMA).select(*keyed.ARTISTS.columns)
+
+    read = keyed.current_version(spark, path)  # both loads start from this version
+    keyed.merge_into(spark, path, keyed.ARTISTS, increment(["id1", "id2", "new1"], "first"), base=read)
+    keyed.merge_into(spark, path, keyed.ARTISTS, increment(["id2", "id3", "new2"], "second"), base=read)
+    names = {r.id: r.name for r in keyed.read_keyed(spark, path, keyed.ARTISTS).collect()}
+    assert len(names) == 62 and names["id4"] == "n4"
+    assert [names[i] for i in ("id1", "id2", "id3", "new1", "new2")] == ["first", "second", "second", "first", "second"]
+    assert keyed.current_version(spark, path).number == 3
+
+
+def test_a_version_number_is_taken_by_one_writer_only(spark, scratch, monkeypatch):
+    path = f"{scratch}/albums"
+    seed = spark.createDataFrame([("al0", "n", 1, None, "ar0")], keyed.ALBUMS.schema)
+    keyed.ensure_table(spark, path, keyed.ALBUMS, seed)
+    read = keyed.current_version(spark, path)
+    assert keyed._take_next(spark, path, read, read.parts)
+    # the other writer looks before the first one has finished, and renames after
+    monkeypatch.setattr(keyed, "path_exists", lambda *_: False)
+    assert not keyed._take_next(spark, path, read, {})
+    assert keyed.current_version(spark, path).parts == read.parts
+    assert keyed.read_keyed(spark, path, keyed.ALBUMS).count() == 1
+
+
+def test_overlapping_runs_end_as_one_after_the_other(spark, data_root):
+    from landfall.plans import catalog
+    from landfall.sources.tables import read_table
+
+    for tables in (f"{data_root}/sf0.01", f"{data_root}/odd"):
+        searches = read_table(spark, tables, "artist_search")
+        runs = sorted(r.run_id for r in searches.select("run_id").distinct().collect())[-2:]
+        loads = []
+        for run in runs:
+            loadable, _ = catalog.artist_increments(searches.filter(F.col("run_id") == run))
+            loads.append({(r.id, r.genres): (r.name, r.followers_total, r.popularity) for r in loadable.collect()})
+        before = {(r.id, r.genres): (r.name, r.followers_total, r.popularity) for r in read_table(spark, tables, "artists").collect()}
+        rows = catalog.overlapping_run_loads(spark, tables).collect()
+        found = {(r.id, r.genres): (r.name, r.followers_total, r.popularity) for r in rows}
+        assert len(found) == len(rows) and set(loads[0]) & set(loads[1])
+        assert found in (before | loads[0] | loads[1], before | loads[1] | loads[0])

@@ -6,14 +6,17 @@ after some files and restarted from its checkpoint when the rest arrive.
 """
 
 import datetime as dt
+import os
+import uuid
 from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
 from landfall.plans import bikes, catalog, publishing, weather
-from landfall.sources.tables import read_table
+from landfall.sources.tables import ARTIST_SEARCH, ARTISTS, read_table, stream_table
 from landfall.streaming import jobs
+from landfall.streaming.batches import run_to_completion
 
 
 def _rows(df):
@@ -100,34 +103,72 @@ def test_delivery_stream_tally_restarts(spark, sf_dir, scratch):
     assert sums[0] == sums[1]
 
 
-def test_snapshot_stream_publish_restarts(spark, sf_dir, scratch):
-    got, tables = _run_in_two_steps(
-        spark, sf_dir, scratch, "artist_search", F.col("request_id"), jobs.snapshot_stream_publish
-    )
-    loadable, _ = catalog.artist_increments(read_table(spark, tables, "artist_search"))
-    expected = loadable.select(
-        "run_id",
-        F.col("id").alias("key"),
-        F.to_json(
-            F.struct("id", "name", "genres", "followers_total", "popularity"),
-            {"ignoreNullFields": "false"},
-        ).alias("value"),
-    )
-    assert _rows(got) == _rows(expected)
+def _land_in_time_order(spark, rows, tables):
+    """Rows landed as one file, later than all files before it."""
+    spark.createDataFrame(rows, ARTIST_SEARCH).coalesce(1).write.mode("append").parquet(f"{tables}/artist_search.parquet")
+
+
+def test_each_run_is_published_once_when_it_has_landed(spark, sf_dir, scratch):
+    searches = read_table(spark, sf_dir, "artist_search").orderBy("requested_at", "request_id").collect()
+    runs = sorted({r.run_id for r in searches})
+    cuts = [0, *(len(searches) * i // 5 for i in range(1, 5)), len(searches)]
+    parts = [searches[a:b] for a, b in zip(cuts, cuts[1:])]
+    assert sum(len({r.run_id for r in part}) for part in parts) > len(runs)  # some runs go on in the next file
+    tables, out = f"{scratch}/tables", f"{scratch}/out"
+    loadable, _ = catalog.artist_increments(read_table(spark, sf_dir, "artist_search"))
+    due = Counter(r.run_id for r in loadable.collect())
+    for part in parts:
+        _land_in_time_order(spark, part, tables)
+        got = jobs.snapshot_stream_publish(spark, tables, out=out, max_files_per_trigger=1, more_to_come=part is not parts[-1])
+        # whole runs only, and never the one that may go on
+        published = Counter(r.run_id for r in got.collect())
+        assert all(published[run] == due[run] for run in published)
+        assert part is parts[-1] or part[-1].run_id not in published
+    assert published == due
+    again = jobs.snapshot_stream_publish(spark, tables, out=out)
+    assert _rows(again) == _rows(got)
 
 
-def _search_row(request_id, run_id, artist_id, name, followers):
+def test_a_run_in_three_batches_is_sent_once_without_its_conflicting_rows(spark, scratch):
+    tables = f"{scratch}/tables"
+    parts = [
+        [_search_row(1, 1, "k", "first", 10), _search_row(2, 1, "n", "new", 5)],
+        [_search_row(3, 1, "m", "other", 20, minute=20)],
+        [_search_row(4, 1, "k", "changed", 11, minute=40)],  # k has two different rows in run 1 now
+        [_search_row(5, 2, "k", "next run", 12, minute=600)],
+    ]
+    sent = f"{scratch}/sent"
+    os.makedirs(sent)
+
+    def sender(topic, batch):
+        # made-up broker that notes each message in a file of its own
+        for key in batch["key"]:
+            open(f"{sent}/{key}-{uuid.uuid4().hex}", "w").close()
+        return [(0, i, None) for i in range(len(batch))]
+
+    for rows in parts:
+        _land_in_time_order(spark, rows, tables)
+        publisher = jobs.RunPublisher(read_table(spark, tables, "artist_search"), f"{scratch}/receipts", sender=sender)
+        stream = stream_table(spark, tables, "artist_search", 1)
+        run_to_completion(jobs.start_snapshot_stream_publish(stream, publisher, f"{scratch}/checkpoint"))
+    assert sorted(f.split("-")[0] for f in os.listdir(sent)) == ["m", "n"]
+    for _ in range(2):
+        publisher.publish_rest()
+    assert sorted(f.split("-")[0] for f in os.listdir(sent)) == ["k", "m", "n"]
+    receipts = publisher.published().collect()
+    assert sorted((r.run_id, r.msg_key, r.error) for r in receipts) == [(1, "m", None), (1, "n", None), (2, "k", None)]
+
+
+def _search_row(request_id, run_id, artist_id, name, followers, minute=0):
     # made-up search response carrying one artist with one genre
     body = (
         '{"artists": {"items": [{"id": "%s", "name": "%s", "genres": ["rock"], '
         '"followers": {"total": %d}, "popularity": 1}]}}' % (artist_id, name, followers)
     )
-    return (request_id, run_id, name, "artist", dt.datetime(2025, 3, 1), 200, body)
+    return (request_id, run_id, name, "artist", dt.datetime(2025, 3, 1) + dt.timedelta(minutes=minute), 200, body)
 
 
 def test_stream_upsert_falls_back_when_a_stored_run_turns_out_conflicting(spark, scratch):
-    from landfall.sources.tables import ARTIST_SEARCH, ARTISTS
-
     tables = f"{scratch}/tables"
     spark.createDataFrame([("k", "K", "rock", 0, 0)], ARTISTS).write.parquet(f"{tables}/artists.parquet")
     batches = [
