@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import json
 import os
+import re
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -19,6 +20,7 @@ import pyarrow as pa
 import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from landfall.llm.arrow_text import schema_with
 
@@ -26,6 +28,7 @@ CHUNK = 1 << 16
 OVERLAP = 1 << 9
 TOKEN_LIMIT = 512
 VOCABULARY = "byte_bpe_50k.json"
+_LONG_SPACE = re.compile(r"(?<!\s)\s{50000,}")
 _PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
@@ -53,10 +56,32 @@ def load_encoding(path: str) -> tuple[tiktoken.Encoding, np.ndarray]:
     return tiktoken.Encoding(path, pat_str=_PATTERN, mergeable_ranks=ranks, special_tokens=special), lengths
 
 
-def _starts(text: str, encoding: tiktoken.Encoding, lengths: np.ndarray) -> np.ndarray:
+def _tokens(text: str, path: str) -> np.ndarray:
+    """Token ids of a text.
+
+    The split pattern takes white space up to the last character before a visible one as a piece of its
+    own. A very long piece of that kind is more than tiktoken's pattern engine can hold, so the
+    ``tokenizers`` library encodes it.
+    """
+    encoding, _ = load_encoding(path)
+    parts, at = [], 0
+    for run in _LONG_SPACE.finditer(text):
+        stop = run.end() - (run.end() < len(text))
+        parts.append(encoding.encode_to_numpy(text[at : run.start()], allowed_special="all"))
+        parts.append(np.array(_plain_tokenizer(path).encode(text[run.start() : stop], add_special_tokens=False).ids, np.uint32))
+        at = stop
+    parts.append(encoding.encode_to_numpy(text[at:], allowed_special="all"))
+    return np.concatenate(parts)
+
+
+@lru_cache(maxsize=2)
+def _plain_tokenizer(path: str) -> Tokenizer:
+    return Tokenizer.from_file(path)
+
+
+def _starts(text: str, path: str) -> np.ndarray:
     """Byte offset of each token of a text, and its end."""
-    tokens = encoding.encode_to_numpy(text, allowed_special="all")
-    return np.append(0, lengths[tokens].cumsum())
+    return np.append(0, load_encoding(path)[1][_tokens(text, path)].cumsum())
 
 
 def _safe_starts(text: str, starts: np.ndarray, first: int, size: int) -> dict[int, int]:
@@ -78,20 +103,19 @@ def _safe_starts(text: str, starts: np.ndarray, first: int, size: int) -> dict[i
 
 def count_tokens(text: str, path: str, chunk: int = CHUNK, overlap: int = OVERLAP) -> int:
     """Number of tokens of the whole text; ``chunk`` and ``overlap`` are in characters."""
-    encoding, lengths = load_encoding(path)
     if len(text) <= chunk + overlap:
-        return len(encoding.encode_to_numpy(text, allowed_special="all"))
+        return len(_tokens(text, path))
     total, begin, skipped = 0, 0, 0
-    left = _starts(text[: chunk + overlap], encoding, lengths)
+    left = _starts(text[: chunk + overlap], path)
     size, shared = chunk + overlap, overlap
     while begin + size < len(text):
         start = begin + size - shared
-        right = _starts(text[start : start + chunk + overlap], encoding, lengths)
+        right = _starts(text[start : start + chunk + overlap], path)
         ends = _safe_starts(text[begin : begin + size], left, size - shared, shared)
         common = ends.keys() & _safe_starts(text[start : start + shared + 1], right, 0, shared).keys()
         if not common:
             size, shared = min(size + 2 * shared, len(text) - begin), 2 * shared
-            left = _starts(text[begin : begin + size], encoding, lengths)
+            left = _starts(text[begin : begin + size], path)
             continue
         place = max(common)
         total += ends[place] - skipped
@@ -106,6 +130,7 @@ def with_token_counts(documents: DataFrame, path: str | None = None) -> DataFram
     ``path`` is a byte-level BPE file of the ``tokenizers`` library that each executor can read; without
     one it is ``byte_bpe_50k.json`` in the folder that ``TOKENIZER_DIR`` names there. No begin or end
     tokens are added; special tokens written out in a text count as such. Rows and other columns stay.
+    Time and memory grow with a text's length only, also without any place to cut it.
     """
     plain = documents.drop("n_tokens")
     names = plain.columns
