@@ -102,10 +102,11 @@ class PieceEncoder:
     def encode_words(self, words: list[str]) -> dict[str, bytes]:
         """Piece ids of distinct words, as 32-bit integers.
 
-        ``lasts`` holds the piece that ends each prefix of the word at hand and ``codes`` the ids of that
-        prefix. A character outside the vocabulary becomes byte pieces and merges with nothing.
+        ``lasts`` holds the piece that ends each prefix of the word at hand and ``starts`` where that piece
+        starts; the word's end leads back through them. A character outside the vocabulary becomes byte
+        pieces and merges with nothing.
         """
-        found, before, lasts, codes = {}, "", [_NOTHING], [b""]
+        found, before, lasts, starts = {}, "", [_NOTHING], [0]
         vocabulary, reach, pairs, packed = self.ids, self.reach, self.pairs, self.packed
         for plain in sorted(words):
             word = plain.replace(" ", SPACE)
@@ -114,7 +115,7 @@ class PieceEncoder:
                 if a != b:
                     break
                 shared += 1
-            del lasts[shared + 1 :], codes[shared + 1 :]
+            del lasts[shared + 1 :], starts[shared + 1 :]
             for end in range(shared + 1, len(word) + 1):
                 for start in range(max(0, end - reach.get(word[max(0, end - 3) : end], 2)), end):
                     piece = vocabulary.get(word[start:end])
@@ -126,20 +127,26 @@ class PieceEncoder:
                         if not (self.fits(left, piece) if fits is None else fits):
                             continue
                     lasts.append(piece)
-                    codes.append(codes[start] + packed[piece])
+                    starts.append(start)
                     break
                 else:
                     lasts.append(_NOTHING)
-                    codes.append(codes[end - 1] + b"".join([packed[self.bytes[b]] for b in word[end - 1].encode()]))
-            found[plain] = codes[-1]
+                    starts.append(end - 1)
+            codes, end = [], len(word)
+            while end:
+                piece, start = lasts[end], starts[end]
+                codes.append(packed[piece] if piece != _NOTHING else b"".join([packed[self.bytes[b]] for b in word[start].encode()]))
+                end = start
+            found[plain] = b"".join(reversed(codes))
             before = word
         return found
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """Piece ids of each whole text; null and empty texts have none.
 
-        Arrow finds the distinct words and puts their ids in place of the words again.
+        The mark for a space, written out in a text, is a space to the vocabulary. Arrow finds the distinct words and puts their ids in place of the words again.
         """
+        texts = pc.replace_substring(texts, SPACE, " ")
         data, rows = text_buffer(pc.if_else(pc.equal(texts, ""), "", pc.binary_join_element_wise(" ", texts, "")))
         starts = _word_starts(data[: rows[-1]], rows[:-1])
         bounds = np.append(starts, rows[-1])
