@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 SHINGLE_WORDS = 5
 CONTAINMENT = 0.8
 BANDS = 24
+SEGMENT = 512
 
 # Notices and headers by SPDX identifier.
 LICENSES = [
@@ -81,6 +82,21 @@ def _shingles(words: str) -> Column:
     ).otherwise(F.array().cast("array<bigint>"))
 
 
+def _segments(shingles: str, margin: int) -> Column:
+    """Stretches of a text's shingles, each with ``margin`` more on both sides: a window around a place in a
+    stretch lies in it whole, so that no later row carries a whole text."""
+
+    def stretch(i: Column) -> Column:
+        own = i * SEGMENT
+        first = F.greatest(own - margin, F.lit(0))
+        near = F.slice(shingles, first + 1, own + SEGMENT + margin - first)
+        return F.struct(own.alias("own"), first.alias("first"), near.alias("near"))
+
+    return F.when(
+        F.size(shingles) > 0, F.transform(F.sequence(F.lit(0), F.expr(f"int((size({shingles}) - 1) div {SEGMENT})")), stretch)
+    )
+
+
 def _min_hash(shingles: Column, band: Column) -> Column:
     return F.array_min(F.transform(shingles, lambda s: F.xxhash64(s, band)))
 
@@ -110,24 +126,30 @@ def find_licenses(
     Case and punctuation do not matter. A document has a row per license found and none otherwise; null
     and empty texts have none. Rows that repeat a doc_id are taken together.
     """
-    templates = _templates(documents.sparkSession, licenses).toPandas()
+    templates = _templates(documents.sparkSession, licenses).select("anchor", "n").toPandas()
     anchors = [int(a) for a in templates["anchor"].unique()]
     known = F.broadcast(_templates(documents.sparkSession, licenses))
+    margin = 2 * int(templates["n"].max()) if len(templates) else 0
     hits = (
         documents.select("doc_id", _word_hashes("text").alias("words"))
         .select("doc_id", _shingles("words").alias("shingles"))
+        .select("doc_id", F.explode(_segments("shingles", margin)).alias("segment"))
+        .select("doc_id", "segment.*")
         .select(
-            "doc_id", "shingles",
-            F.filter(F.sequence(F.lit(0), F.size("shingles")), lambda i: F.get("shingles", i).isin(anchors)).alias("places"),
+            "doc_id", "first", "near",
+            F.filter(
+                F.sequence(F.lit(0), F.size("near") - 1),
+                lambda i: F.get("near", i).isin(anchors) & (i + F.col("first")).between(F.col("own"), F.col("own") + SEGMENT - 1),
+            ).alias("places"),
         )
-        .select("doc_id", "shingles", F.explode_outer("places").alias("place"))
-        .where("place is not null")
-        .withColumn("anchor", F.get("shingles", F.col("place")))
+        .select("doc_id", "first", "near", F.explode("places").alias("place"))
+        .withColumn("anchor", F.get("near", F.col("place")))
+        .withColumn("place", (F.col("place") + F.col("first")).cast("long"))
     )
     windows = (
         hits.join(known, "anchor")
         .withColumn("word", F.explode(F.expr("array((place div n) * n, greatest((place div n) - 1, 0L) * n)")))
-        .withColumn("window", F.slice("shingles", F.col("word").cast("int") + 1, F.col("n") * 2))
+        .withColumn("window", F.slice("near", (F.col("word") - F.col("first")).cast("int") + 1, F.col("n") * 2))
         .where(_min_hash(F.col("window"), F.col("band")) == F.col("least"))
         .withColumn("containment", F.size(F.array_intersect("window", "parts")) / F.col("n"))
         .where(F.col("containment") >= containment)
