@@ -4,7 +4,9 @@ A surrogate comes from a keyed permutation of all values that its original's for
 stay digits, letters stay letters of their script, vowels and consonants of surnames keep their places,
 given names map to names of the same gender and script. A permutation gives different originals
 different surrogates and one original the same surrogate in every document, on every machine, without
-a table of what was seen. Each one is a single cycle, so nothing maps to itself.
+a table of what was seen. Each one is a single cycle, so nothing maps to itself. Time grows with a text's
+length only, whatever it holds: matches start where a run of their characters starts, and long values are
+replaced block by block.
 """
 
 from __future__ import annotations
@@ -12,6 +14,8 @@ from __future__ import annotations
 import hashlib
 import ipaddress
 import re
+import secrets
+from bisect import bisect
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
@@ -19,22 +23,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 from landfall.llm.arrow_text import schema_with
 
-KEY = b"replace this key in production"
+KEY_SETTING = "spark.landfall.surrogateKey"
 
-# Given names by script and gender that stand in for each other.
-GIVEN_NAMES = {
-    "latin female": "Anna Maria Laura Emma Julia Sarah Elena Sofia Claire Camille Lucia Carmen Marie Sophie Alice Emily "
-    "Olivia Charlotte Hannah Lena Katharina Ingrid Isabel Teresa Patricia Linda Susan Karen Nancy Jennifer".split(),
-    "latin male": "John James Robert Michael William David Thomas Daniel Peter Paul Hans Karl Stefan Lukas Felix Pierre "
-    "Louis Antoine Carlos Miguel Jorge Pedro Diego Pablo Andreas Martin Simon George Edward Richard".split(),
-    "cyrillic female": "Анна Мария Елена Ольга Наталья Ирина Татьяна Светлана Екатерина Юлия".split(),
-    "cyrillic male": "Иван Александр Сергей Дмитрий Алексей Андрей Михаил Николай Владимир Павел".split(),
-}
-_GROUP_OF = {name: group for group, names in GIVEN_NAMES.items() for name in names}
-
-# Further given names by which people are found. Names that are common words or places are left to titles and context.
+# Given names by which people are found. Names that are common words or places are left to titles and context.
 _KNOWN_GIVEN = frozenset(
     """
+    Anna Maria Laura Emma Julia Sarah Elena Sofia Claire Camille Lucia Carmen Marie Sophie Alice Emily Olivia Charlotte Hannah Lena Katharina
+    Ingrid Isabel Teresa Patricia Linda Susan Karen Nancy Jennifer
+    John James Robert Michael William David Thomas Daniel Peter Paul Hans Karl Stefan Lukas Felix Pierre Louis Antoine Carlos Miguel Jorge Pedro
+    Diego Pablo Andreas Martin Simon George Edward Richard
+    Анна Мария Елена Ольга Наталья Ирина Татьяна Светлана Екатерина Юлия
+    Иван Александр Сергей Дмитрий Алексей Андрей Михаил Николай Владимир Павел
     Aaron Abdul Abdullah Abigail Abraham Ada Adam Adele Aditya Adrian Adriana Agnes Agnieszka Ahmed Ahmet Aidan Aisha Akira Alain Alan Albert
     Alberto Alejandra Alejandro Aleksandra Alessandro Alessia Alex Alexander Alexandra Alexandre Alexis Alfred Alfredo Ali Alicia Alison
     Allison Alvaro Amanda Amelia Amina Amir Amit Amy Ana Anastasia Anders Andrea Andreea Andrei Andrew Andrzej Angela Angelina Anil Anita
@@ -76,20 +75,53 @@ _KNOWN_GIVEN = frozenset(
     Максим Маргарита Марина Матвей Надежда Никита Нина Оксана Олег Павел Петр Пётр Полина Раиса Римма Роман Руслан Семен Семён Софья Станислав
     Степан Тамара Тарас Тимофей Тимур Ульяна Федор Фёдор Эдуард Эльвира Юрий Яна Ярослав
     """.split()
-) | frozenset(_GROUP_OF)
+)
+
+# Most of these names tell the gender by their last letter: a or я is female. These do not.
+_FEMALE = frozenset(
+    """
+    Abigail Adele Agnes Alice Alison Allison Amy Anjali Anke Ann Anne Annette Annie Ashley Astrid Audrey Aurélie Ayşe Beatrice Beatriz Beth
+    Bethany Betty Beverly Birgit Brigitte Caitlin Camille Carmen Carol Caroline Carolyn Catherine Cathy Céline Chantal Charlotte Cheryl Chloe
+    Chloé Christine Cindy Claire Crystal Danielle Deborah Diane Dolores Doris Dorothy Eileen Elaine Eleanor Eleni Elif Elisabeth Élise Elizabeth
+    Ellen Émilie Emily Emine Esther Evelyn Frances Françoise Hannah Heather Heidi Heike Helen Hélène Ilse Inès Ingrid Irene Isabel Isabelle
+    Jacqueline Jane Janet Janice Jennifer Jenny Jill Joan Joanne Josephine Joyce Judith Judy Julie Juliette Karen Karin Kate Katherine Kathleen
+    Kathryn Katie Katrin Kelly Kerstin Kimberly Kristen Lauren Laurence Leslie Lorraine Louise Lucie Lucy Lynn Madison Manon Margaret
+    Maria-José Marie Marilyn Marion Marisol Martine Mary Maureen Megan Mei Melanie Mercedes Michelle Miriam Monique Nancy Naomi Natalie
+    Nathalie Nicole Noémie Pauline Peggy Penelope Phyllis Pilar Rachel Renate Rosemary Ruth Sabine Sarah Sharon Shirley Simone Sofie Sophie
+    Stefanie Stephanie Susan Susanne Suzanne Sylvie Tracy Ulrike Valérie Virginie Vivian Wendy Yasmin Yvonne Zainab Zeynep Zoe Zoé
+    """.split()
+)
+_MALE = frozenset("Aditya Akira Andrea Hamza Joshua Krishna Luca Mustafa Nicola Илья Никита".split())
+
+
+def _name_group(name: str) -> str:
+    """Script and gender of a known given name."""
+    female = name in _FEMALE or name[-1] in "aая" and name not in _MALE
+    return ("cyrillic" if name[0] >= "Ѐ" else "latin") + (" female" if female else " male")
+
+
+# Given names by script and gender that stand in for each other.
+GIVEN_NAMES = {
+    group: sorted(n for n in _KNOWN_GIVEN if _name_group(n) == group)
+    for group in ("latin female", "latin male", "cyrillic female", "cyrillic male")
+}
 
 # Characters that may stand in for each other.
 _PLAIN = ("0123456789", "abcdefghijklmnopqrstuvwxyz", "абвгдежзийклмнопрстуфхцчшщъыьэюяё")
 _SPOKEN = ("aeiou", "bcdfghjklmnpqrstvwxyz", "àáâäãèéêëìíîïòóôöõùúûü", "çñß", "аеиоуыэюяё", "бвгджзйклмнпрстфхцчшщъь")
 _HEX = ("0123456789abcdef",)
+_BLOCK = 256
 
-_EMAIL = re.compile(r"[A-Za-z0-9][\w.+%-]*@(?:[A-Za-z0-9-]+\.)+[A-Za-z]{2,}")
-_IP = re.compile(r"\d+(?:\.\d+){3,}")
+_EMAIL = re.compile(r"(?<![\w.+%-])[\w.+%-]++@(?:[A-Za-z0-9-]++\.)+[A-Za-z]{2,}")
+_IP = re.compile(r"(?<!\d)\d++(?:\.\d++){3,}")
+_IPV6 = re.compile(r"(?<![\w:.])(?:[0-9a-fA-F]{1,4}:){1,7}(?::|[0-9a-fA-F]{1,4})(?::?[0-9a-fA-F]{1,4}){0,7}(?![\w:])")
+_IBAN = re.compile(r"(?<!\w)[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?!\w)")
+_SOCIAL = re.compile(r"(?<![\w-])\d{3}-\d{2}-\d{4}(?![\w-])")
 _PHONE = re.compile(r"(?<![\w.])(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}(?!\d)|\+\d{1,3}(?:[ .-]?\d{2,4}){3,5}(?!\d)")
 _CARD = re.compile(r"(?<![\w.])\d{4}([ -]?)\d{4}\1\d{4}\1\d{1,7}(?!\d)")
 _SECRET = re.compile(
     r"""(?:secret|passw(?:or)?d|passphrase|pwd|token|credential|(?:[_.-]|api|access|private|master|auth|signing|encryption)key"""
-    r"""|(?<![^\W_])key(?=[\w.-]*["']?\s*=))[\w.-]*["'\]]*\s*[=:]{1,3}>?\s*(?:"([^"\n]{4,})"|'([^'\n]{4,})'|["']?([^\s"']{6,}))""",
+    r"""|(?<![^\W_])key(?=[\w.-]{0,99}["']?\s*=))[\w.-]{0,99}["'\]]{0,9}\s*[=:]{1,3}>?\s*(?:"([^"\n]{4,})"|'([^'\n]{4,})'|["']?([^\s"']{6,}))""",
     re.I,
 )
 """A name that tells of a secret, and its value up to the closing quote or white space."""
@@ -136,8 +168,15 @@ def disguise(text: str, key: bytes, alphabets: tuple[str, ...] = _PLAIN) -> str:
     """Text of the same format: each character becomes one of its alphabet, in its case.
 
     The result depends on the text without regard to case, so it is the same for ``A@B.com`` and
-    ``a@b.com`` but for the case.
+    ``a@b.com`` but for the case. Each block of a long text also depends on all blocks before it.
     """
+    if len(text) > _BLOCK:
+        before, out = hashlib.sha256(key), []
+        for start in range(0, len(text), _BLOCK):
+            block = text[start : start + _BLOCK]
+            out.append(disguise(block, before.digest(), alphabets))
+            before.update(block.lower().encode())
+        return "".join(out)
     places = [next((a for a in alphabets if c.lower() in a), c) for c in text]
     value, size = 0, 1
     for char, alphabet in zip(text, places, strict=True):
@@ -159,7 +198,8 @@ def disguise(text: str, key: bytes, alphabets: tuple[str, ...] = _PLAIN) -> str:
 
 def _email(found: re.Match, key: bytes) -> str:
     name, _, ending = found[0].rpartition(".")
-    return f"{disguise(name, key + b'email')}.{ending}"
+    lead = re.match(r"[^A-Za-z0-9]*", name)[0]
+    return f"{lead}{disguise(name[len(lead) :], key + b'email')}.{ending}"
 
 
 def _address(found: re.Match, key: bytes) -> str:
@@ -170,6 +210,32 @@ def _address(found: re.Match, key: bytes) -> str:
     return str(ipaddress.IPv4Address(_next_in_cycle(address, 1 << 32, key + b"ip")))
 
 
+def _address_v6(found: re.Match, key: bytes) -> str:
+    """Another address; what has fewer than three numbers is more likely a name in a program."""
+    if len(re.findall("[0-9a-fA-F]+", found[0])) < 3:
+        return found[0]
+    try:
+        address = int(ipaddress.IPv6Address(found[0]))
+    except ValueError:
+        return found[0]
+    return str(ipaddress.IPv6Address(_next_in_cycle(address, 1 << 128, key + b"ip")))
+
+
+def _remainder(account: str) -> int:
+    """An account number's value for its check digits; 1 for a valid one."""
+    return int("".join(str(int(c, 36)) for c in account[4:] + account[:4])) % 97
+
+
+def _account(found: re.Match, key: bytes) -> str:
+    """Another account of the same country with valid check digits."""
+    number = found[0].replace(" ", "")
+    if _remainder(number) != 1:
+        return found[0]
+    fresh = number[:2] + "00" + disguise(number[4:], key + b"account" + number[:2].encode())
+    fresh = iter(f"{fresh[:2]}{98 - _remainder(fresh):02d}{fresh[4:]}")
+    return "".join(c if c == " " else next(fresh) for c in found[0])
+
+
 def _digits(found: re.Match, key: bytes) -> str:
     """New digits in the same layout; a country code stays."""
     code = re.match(r"\+\d{1,3}(?=[ .(-])|", found[0])[0]
@@ -195,11 +261,16 @@ def _access_key(found: re.Match, key: bytes) -> str:
 
 def _given_name(name: str, key: bytes) -> str:
     """A name of the same script and gender, or of the same letters' kinds where those are not known."""
-    group = _GROUP_OF.get(name)
-    if not group:
-        return disguise(name, key + b"given", _SPOKEN)
+    known = name if name in _KNOWN_GIVEN else name.title()
+    if known not in _KNOWN_GIVEN:
+        fresh = disguise(name, key + b"given", _SPOKEN)
+        while fresh.title() in _KNOWN_GIVEN:  # a known name's surrogate may look like this
+            fresh = disguise(fresh, key + b"given", _SPOKEN)
+        return fresh
+    group = _name_group(known)
     names = GIVEN_NAMES[group]
-    return names[_next_in_cycle(names.index(name), len(names), key + group.encode())]
+    fresh = names[_next_in_cycle(names.index(known), len(names), key + group.encode())]
+    return fresh if name == known else fresh.upper()
 
 
 def _people(text: str, key: bytes) -> list[tuple[int, int, str]]:
@@ -242,6 +313,9 @@ _KINDS: tuple[tuple[str, re.Pattern, str, Callable[[re.Match, bytes], str]], ...
     ("email", _EMAIL, "@", _email),
     ("secret", _ACCESS_KEY, "AKIA", _access_key),
     ("ip", _IP, "digit", _address),
+    ("ip", _IPV6, ":", _address_v6),
+    ("account", _IBAN, "digit", _account),
+    ("social", _SOCIAL, "digit", _digits),
     ("card", _CARD, "digit", _digits),
     ("phone", _PHONE, "digit", _digits),
 )
@@ -252,37 +326,54 @@ def find_and_replace(text: str, key: bytes) -> tuple[str, dict[str, int]]:
 
     All kinds are found in the original; where two overlap the first kind in ``_KINDS`` wins, and people come last.
     """
-    taken: list[tuple[int, int, str, str]] = []
+    taken: list[tuple[int, int, str, str]] = []  # in order of place, none overlapping another
+
+    def take(start: int, end: int, kind: str, fresh: str) -> None:
+        taken.insert(bisect(taken, (start, end)), (start, end, kind, fresh))
+
+    def is_free(start: int, end: int) -> bool:
+        after = bisect(taken, (start, end))
+        return (after == 0 or taken[after - 1][1] <= start) and (after == len(taken) or end <= taken[after][0])
+
     digits = _DIGIT.search(text)
     for kind, pattern, needs, replace in _KINDS:
         if not digits if needs == "digit" else needs not in text:
             continue
         for found in pattern.finditer(text):
-            if any(found.start() < end and start < found.end() for start, end, _, _ in taken):
-                continue
-            fresh = replace(found, key)
-            if fresh != found[0]:
-                taken.append((found.start(), found.end(), kind, fresh))
-    others = list(taken)
+            if is_free(found.start(), found.end()):
+                fresh = replace(found, key)
+                if fresh != found[0]:
+                    take(found.start(), found.end(), kind, fresh)
     for begin, stop, fresh in _people(text, key):
-        if not any(begin < end and start < stop for start, end, _, _ in others):
-            taken.append((begin, stop, "person", fresh))
+        if is_free(begin, stop):
+            take(begin, stop, "person", fresh)
     if not taken:
         return text, {}
     out, at, counts = [], 0, {}
-    for start, end, kind, fresh in sorted(taken):
+    for start, end, kind, fresh in taken:
         out += [text[at:start], fresh]
         at = end
         counts[kind] = counts.get(kind, 0) + 1
     return "".join([*out, text[at:]]), counts
 
 
-def replace_private_data(documents: DataFrame, key: bytes = KEY) -> DataFrame:
+def surrogate_key(spark: SparkSession) -> bytes:
+    """The key that the session's setting ``spark.landfall.surrogateKey`` gives, or a new random one.
+
+    Who knows the key can turn surrogates back, so it is neither written down nor logged here.
+    """
+    given = spark.conf.get(KEY_SETTING, None)
+    return given.encode() if given else secrets.token_bytes(32)
+
+
+def replace_private_data(documents: DataFrame, key: bytes | None = None) -> DataFrame:
     """``documents`` with surrogates in ``text``, and ``replaced``: how many of each kind.
 
     All rows and the other columns stay as they are; an input column ``replaced`` is overwritten. A null
-    text stays null and has an empty map. The same key gives the same surrogates in every run.
+    text stays null and has an empty map. The same key gives the same surrogates in every run; without one
+    it is that of :func:`surrogate_key`.
     """
+    key = key or surrogate_key(documents.sparkSession)
     plain = documents.drop("replaced")
     names = plain.columns
     place = names.index("text")

@@ -1,10 +1,28 @@
 import os
 
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 from landfall.llm.token_counts import VOCABULARY, count_tokens
 from tests.llm.rows import SCHEMA, odd_documents
 
 
+def test_further_columns_keep_their_values_whatever_their_names(spark):
+    names = ("score", "kept", "replaced", "n_removed", "lang_pred", "component_id", "pieces")
+    docs = spark.createDataFrame(odd_documents()[:-2], SCHEMA).drop("score").withColumns({n: F.concat(F.lit(n), "doc_id") for n in names})
+    docs = docs.withColumn("lang", F.when(F.col("doc_id") % 2 == 0, "mine").otherwise(F.col("lang")))
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        docs = stage(spark, docs, "").checkpoint()
+        for row in docs.collect():
+            assert [row[n] for n in names] == [f"{n}{row.doc_id}" for n in names], name
+            assert row.lang == "mine" or row.doc_id % 2 and row.lang, name
+
+
+def test_no_documents_pass_all_stages(spark, tmp_path):
+    spark.createDataFrame([], SCHEMA).write.parquet(str(tmp_path / "documents.parquet"))
+    assert corpus_pipeline.run(spark, str(tmp_path)).isEmpty()
+
+
 def test_each_stage_keeps_the_columns_and_the_last_packs_what_is_left(spark, tmp_path):
     rows = odd_documents()
     docs = spark.createDataFrame(rows, SCHEMA)

@@ -2,6 +2,7 @@ import collections
 import hashlib
 import os
 import re
+import time
 
 import numpy as np
 import pytest
@@ -14,13 +15,15 @@ from landfall.llm import language_id, repeated_text
 from landfall.llm.language_id import predict_language, train
 from landfall.llm.license_scan import find_licenses
 from landfall.llm.packing import bucket_bounds, pack
-from landfall.llm.private_data import KEY, _next_in_cycle, find_and_replace, replace_private_data
+from landfall.llm.private_data import GIVEN_NAMES, KEY_SETTING, _given_name, _next_in_cycle, find_and_replace, replace_private_data
 from landfall.llm.repeated_text import remove_repeats
 from landfall.llm.sentence_pieces import decode_pieces, encode_pieces
 from landfall.llm.simhash_dedup import near_duplicates
 from landfall.llm.token_counts import count_tokens, with_token_counts
 from tests.llm.rows import SCHEMA, odd_documents
 
+KEY = b"made up for the tests"
+
 
 @pytest.fixture(scope="module")
 def documents(spark):
@@ -150,6 +153,77 @@ def test_words_that_only_resemble_names_of_secrets_stay():
     assert find_and_replace(text, KEY) == (text, {})
 
 
+def test_further_numbers_keep_their_format():
+    # Made up for the test.
+    text = "SSN 536-90-4399, IBAN DE89 3704 0044 0532 0130 00, host 2001:db8::8a2e:370:7334; at 12:30:45 call std::move(a::b) :: done"
+    fresh, kinds = find_and_replace(text, KEY)
+    assert kinds == {"social": 1, "account": 1, "ip": 1} and fresh.endswith("; at 12:30:45 call std::move(a::b) :: done")
+    assert re.match(r"SSN \d{3}-\d{2}-\d{4}, IBAN DE\d{2} \d{4} \d{4} \d{4} \d{4} \d{2}, host [0-9a-f:]+;", fresh)
+    account = re.search(r"IBAN ([\dDE ]+),", fresh)[1].replace(" ", "")
+    assert int(account[4:] + "1314" + account[2:4]) % 97 == 1 and "3704" not in account
+
+
+def test_given_names_get_distinct_names_of_the_same_gender():
+    for names in GIVEN_NAMES.values():
+        fresh = [_given_name(n, KEY) for n in names]
+        assert sorted(fresh) == names and all(a != b for a, b in zip(names, fresh))
+    assert "Elizabeth" in GIVEN_NAMES["latin female"] and "Mehmet" in GIVEN_NAMES["latin male"] and "Илья" in GIVEN_NAMES["cyrillic male"]
+    known = {n for names in GIVEN_NAMES.values() for n in names}
+    unknown = [a + b + c for a in "BDFGHKLMNPRST" for b in "aeiou" for c in "bdfgklmnprstvz"]
+    fresh = [_given_name(n, KEY) for n in unknown if n not in known]
+    assert len(set(fresh)) == len(fresh) and not known & set(fresh)
+    assert _given_name("MARIA", KEY) == _given_name("Maria", KEY).upper()
+
+
+def test_the_key_comes_from_the_session_or_is_new(spark):
+    # Made up for the test.
+    rows = spark.createDataFrame([("write to jo.lee@mail.example.com",)], "text string")
+    one, other = (replace_private_data(rows).first().text for _ in range(2))
+    assert one != other
+    spark.conf.set(KEY_SETTING, "from the settings")
+    try:
+        one, other = (replace_private_data(rows).first().text for _ in range(2))
+    finally:
+        spark.conf.unset(KEY_SETTING)
+    assert one == other == find_and_replace("write to jo.lee@mail.example.com", b"from the settings")[0]
+
+
+@pytest.mark.parametrize(
+    "text",
+    [
+        # Made up for the test.
+        "a" * 1_000_000 + " jo@mail.example.com", "0123456789abcdef" * 60_000, "7" * 1_000_000, "1." * 400_000,
+        " ".join(f"user{i}@mail.example.com" for i in range(20_000)), "token=" + "aB3" * 300_000, "secret" * 100_000,
+        "Maria Stone and " * 30_000,
+    ],
+    ids=["word", "hexadecimal", "digits", "points", "addresses", "long secret", "names of secrets", "people"],
+)
+def test_long_texts_take_time_in_proportion(text):
+    begun = time.process_time()
+    fresh, _ = find_and_replace(text, KEY)
+    assert len(fresh) > len(text) / 2 and time.process_time() - begun < 30
+
+
+def test_long_texts_without_a_place_to_cut_are_encoded(spark):
+    letters = "".join(chr(0x4E00 + i * 7919 % 20000) for i in range(100_000))
+    texts = [letters, " " * 1_200_000, "a\n" + " " * 60_000 + "b", "word" * 60_000, "x ▁ ▁▁y▁ z"]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    library = Tokenizer.from_file(tokenizer_file("byte_bpe_50k.json"))
+    counts = {r.doc_id: r.n_tokens for r in with_token_counts(table).collect()}
+    assert counts == {i: len(library.encode(t, add_special_tokens=False).ids) for i, t in enumerate(texts)}
+    model = sentencepiece.SentencePieceProcessor(model_file=tokenizer_file("piece_bpe_32k.model"))
+    pieces = {r.doc_id: r.pieces for r in encode_pieces(table.where("doc_id <> 1")).collect()}
+    assert pieces == {i: model.encode(t) for i, t in enumerate(texts) if i != 1}
+
+
+def test_licenses_are_found_anywhere_in_a_very_long_text(spark):
+    filler = "some words that say nothing about terms " * 20_000
+    rows = [(1, "Released under the MIT License. " * 10_000), (2, filler + "Licensed under the Apache License, Version 2.0. " + filler)]
+    found = find_licenses(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id, r.license, r.containment) for r in found) == [(1, "MIT", 1.0), (2, "Apache-2.0", 1.0)]
+    assert {r.doc_id: r.word for r in found}[1] == 0
+
+
 def test_texts_without_private_data_stay(documents):
     found = replace_private_data(documents)
     assert collections.Counter((r.doc_id, r.text) for r in found.collect()) == collections.Counter(r[:2] for r in odd_documents())
