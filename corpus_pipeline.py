@@ -2,12 +2,13 @@
 
 Stages, in order: keep texts with a language, keep one of each group of near-duplicates, cut out long
 passages that occur more than once, replace personal data, and pack what is left. Each stage works on all
-documents that the one before kept.
+documents that the one before kept. Further columns keep their values through all stages but the last,
+whatever their names are.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from landfall.llm.language_id import UNKNOWN, predict_language, train_on_documents
@@ -18,10 +19,22 @@ from landfall.llm.simhash_dedup import near_duplicates
 from landfall.session import scratch_dir
 
 
+def _set_apart(docs: DataFrame) -> DataFrame:
+    """``docs`` with its columns but ``doc_id`` and ``text`` under names that no operator uses."""
+    return docs.toDF(*[name if name in ("doc_id", "text") else f"_input_{i}" for i, name in enumerate(docs.columns)])
+
+
+def _as_before(changed: DataFrame, docs: DataFrame, **fresh: Column) -> DataFrame:
+    """``changed`` with the columns of ``docs``, their own values in them but for the ``fresh`` ones."""
+    names = zip(_set_apart(docs).columns, docs.columns)
+    return changed.select(*[fresh.get(name, F.col(apart)).alias(name) for apart, name in names])
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drops texts without a letter and null texts; sets ``lang`` of the others to the language found."""
-    found = predict_language(docs, train_on_documents(docs)).where(F.col("lang_pred") != UNKNOWN)
-    return found.withColumn("lang", F.col("lang_pred")).select(docs.columns)
+    """Drops texts without a letter and null texts; fills in the language found where ``lang`` is null."""
+    found = predict_language(_set_apart(docs), train_on_documents(docs)).where(F.col("lang_pred") != UNKNOWN)
+    given = F.col(_set_apart(docs).columns[docs.columns.index("lang")])
+    return _as_before(found, docs, lang=F.coalesce(given, F.col("lang_pred")))
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -42,24 +55,23 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     """
     whole = F.regexp_replace(F.make_valid_utf8(F.col("kept").cast("string")), "�", "")
     text = F.when(F.col("n_removed") > 0, whole).otherwise(F.col("text"))
-    return _with_text(docs, remove_repeats(docs).withColumn("text", text).where("n_removed = 0 or text <> ''"))
+    return _with_text(docs, remove_repeats(_set_apart(docs)).withColumn("text", text).where("n_removed = 0 or text <> ''"))
 
 
 def disguise_private_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Puts surrogates in place of personal data and secrets."""
-    return _with_text(docs, replace_private_data(docs))
+    """Puts surrogates in place of personal data and secrets; a null text stays null."""
+    return _with_text(docs, replace_private_data(_set_apart(docs)))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Assigns all documents to padded batches by their tokens."""
+    """Assigns all documents to padded batches by their tokens; a null or empty text is one empty piece."""
     return pack_tokens(docs)
 
 
 def _with_text(docs: DataFrame, changed: DataFrame) -> DataFrame:
     """``changed`` with the columns of ``docs`` and, where there is such a column, the new text length."""
-    if "n_chars" in docs.columns:
-        changed = changed.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-    return changed.select(docs.columns)
+    length = {"n_chars": F.length("text").cast(docs.schema["n_chars"].dataType)} if "n_chars" in docs.columns else {}
+    return _as_before(changed, docs, **length)
 
 
 STAGES = [
