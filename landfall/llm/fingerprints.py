@@ -9,9 +9,9 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StringType
+from pyspark.sql.types import BooleanType, DoubleType, IntegerType, StringType
 
 from landfall.llm.arrow_text import text_buffer
 from landfall.llm.order import numbered
@@ -19,6 +19,8 @@ from landfall.llm.order import numbered
 BUCKETS = 512
 LENGTH_STEPS = 8  # steps of the length digit for each doubling of the length
 UNRELATED = 1.25  # mean difference of two quarters drawn at random
+STRETCH = 2048
+MOST_STRETCHES = 1_000_000
 _PORTION = 1 << 20
 
 
@@ -67,46 +69,56 @@ def likeness(left: Column | str, right: Column | str) -> Column:
     return F.arrow_udf(likenesses, DoubleType())(left, right)
 
 
-def with_successor_text(docs: DataFrame) -> DataFrame:
-    """Documents with the text's length and an edited text, whose last quarter is the next document's beginning.
+def with_next_text(docs: DataFrame) -> DataFrame:
+    """``doc_id`` and ``text`` with the next document's, by ascending id; after the last comes the first.
 
-    The next document is the one with the next greater id; after the last comes the first. A null id comes before all
-    others. Rows that share an id share the next document; of several rows with the next id, the one with the smallest
-    text counts. A null text counts as empty. Ids alone are put in order; of the texts, only the needed beginnings are
-    sent to their neighbours.
+    A null id comes before all others. Rows that share an id follow each other, ordered by text, and all stay in
+    one task. A null text counts as empty.
+
+    Each stretch of some thousand neighbouring ids is a group of its own. Ids alone are put in order to find where
+    stretches start; then each text is sent once to its stretch, and a stretch's first one also to the stretch
+    before.
     """
     slot = F.coalesce(F.col("doc_id").cast("long"), F.lit(-(2**63)))
     texts = docs.select(slot.alias("slot"), "doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    quarter = F.expr("char_length(text) div 4")
-    ids = numbered(texts.groupBy("slot").agg(F.max(quarter).alias("needed")), "slot").checkpoint()
-    following = F.expr("(position + 1) % total")
-    links = ids.select(F.col("slot").alias("before"), "needed", following.alias("position")).join(
-        ids.select("position", "slot"), "position"
-    )
-    heads = (
-        texts.join(links.select("slot", "before", "needed"), "slot")
-        .groupBy(F.col("before").alias("slot"), F.col("slot").alias("next_slot"))
-        .agg(F.min(F.left("text", F.col("needed"))).alias("head"))
-    )
-    length = F.char_length("text")
-    edited = F.concat(F.left("text", length - quarter), F.left("head", quarter))
-    return texts.join(heads, "slot").select(
-        "slot", "next_slot", "doc_id", "text", length.cast("long").alias("n_chars"), edited.alias("edited")
+    ids = numbered(texts.select("slot").distinct(), "slot")
+    step = F.greatest(F.lit(STRETCH), F.expr(f"total div {MOST_STRETCHES}"))
+    starts = ids.where(F.col("position") % step == 0).select("slot").toPandas()["slot"].to_numpy(np.int64)
+    shared = docs.sparkSession.sparkContext.broadcast(np.sort(starts))
+
+    def own_stretch(slots: pa.Array) -> pa.Array:
+        return pa.array(np.searchsorted(shared.value, slots.to_numpy(), "right") - 1, pa.int32())
+
+    def is_start(slots: pa.Array) -> pa.Array:
+        return pa.array(np.isin(slots.to_numpy(), shared.value))
+
+    own, before = F.col("own"), F.pmod(F.col("own") - 1, F.lit(max(1, len(starts))))
+    at = F.array(F.struct(own.alias("stretch"), F.lit(False).alias("borrowed")))
+    lent = F.array(F.struct(before.alias("stretch"), F.lit(True).alias("borrowed")))
+    placed = (
+        texts.withColumn("own", F.arrow_udf(own_stretch, IntegerType())("slot"))
+        .withColumn("first", F.arrow_udf(is_start, BooleanType())("slot"))
+        .select("slot", "doc_id", "text", F.inline(F.when(F.col("first"), F.concat(at, lent)).otherwise(at)))
     )
+    in_order = Window.partitionBy("stretch").orderBy("borrowed", "slot", "text")
+    return placed.withColumn("next_text", F.lead("text").over(in_order)).where("not borrowed").select("doc_id", "text", "next_text")
 
 
 def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Digest of every document, and how alike it is to an edited copy and to the next document.
 
-    Where several rows hold the next id, the smallest of their digests counts.
+    The edited copy has the next document's beginning in place of its own last quarter.
     """
-    docs = with_successor_text(spark.read.parquet(f"{tables_dir}/documents.parquet"))
-    marked = docs.select(
-        "slot", "next_slot", "doc_id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"),
+    docs = with_next_text(spark.read.parquet(f"{tables_dir}/documents.parquet"))
+    length, quarter = F.char_length("text"), F.expr("char_length(text) div 4")
+    edited = F.concat(F.left("text", length - quarter), F.left("next_text", quarter))
+    marked = docs.withColumn("edited", edited).select(
+        "doc_id", length.cast("long").alias("n_chars"), F.sha2("edited", 256).alias("edited_sha256"),
         fingerprint("text").alias("fingerprint"), fingerprint("edited").alias("edited_fingerprint"),
-    ).checkpoint()
-    successors = marked.groupBy(F.col("slot").alias("next_slot")).agg(F.min("fingerprint").alias("next_fingerprint"))
-    return marked.join(successors, "next_slot").select(
+        # computed again, which costs less than sending all digests to their neighbours
+        fingerprint("next_text").alias("next_fingerprint"),
+    )
+    return marked.select(
         "doc_id", "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint",
         likeness("fingerprint", "edited_fingerprint").alias("near_edited"),
         likeness("fingerprint", "next_fingerprint").alias("near_next"),

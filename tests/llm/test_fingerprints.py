@@ -1,8 +1,10 @@
 from hashlib import sha256
 
+import pyarrow as pa
 import pytest
 
-from landfall.llm.fingerprints import document_fingerprints
+from landfall.llm import fingerprints
+from landfall.llm.fingerprints import digests, document_fingerprints, likenesses
 from tests.llm.rows import odd_documents
 
 SCHEMA = "slot string, doc_id long, text string, fingerprint string"
@@ -16,17 +18,23 @@ def found(spark, tmp_path_factory):
     return document_fingerprints(spark, str(folder)).collect()
 
 
-def test_lengths_and_edited_texts(found):
-    texts = {}
-    for doc_id, text, *_ in odd_documents():
-        texts.setdefault(doc_id, text or "")
-    ids = sorted(texts, key=lambda i: (i is not None, i))
+@pytest.mark.parametrize("stretch", [fingerprints.STRETCH, 1, 7])
+def test_lengths_and_edited_texts(spark, tmp_path, monkeypatch, stretch):
+    monkeypatch.setattr(fingerprints, "STRETCH", stretch)
+    rows = [(i, t or "") for i, t, *_ in odd_documents()]
+    spark.createDataFrame(rows[::-1], "doc_id long, text string").repartition(3).write.parquet(f"{tmp_path}/documents.parquet")
+    rows.sort(key=lambda r: (r[0] is not None, *r))
     expected = []
-    for doc_id, text, *_ in odd_documents():
-        text, following = text or "", texts[ids[(ids.index(doc_id) + 1) % len(ids)]]
+    for (doc_id, text), (_, following) in zip(rows, rows[1:] + rows[:1]):
         edited = text[: len(text) - len(text) // 4] + following[: len(text) // 4]
         expected.append((str(doc_id), len(text), sha256(edited.encode()).hexdigest()))
+    found = document_fingerprints(spark, str(tmp_path)).collect()
     assert sorted((str(r.doc_id), r.n_chars, r.edited_sha256) for r in found) == sorted(expected)
+    digest = {text: d for (_, text), d in zip(rows, digests(pa.array([t for _, t in rows])).to_pylist())}
+    following = {i: digest[t] for (i, _), (_, t) in zip(rows, rows[1:] + rows[:1])}
+    for r in found:
+        if r.doc_id != 5:  # this id has two rows
+            assert r.near_next == likenesses(pa.array([r.fingerprint]), pa.array([following[r.doc_id]]))[0].as_py()
 
 
 def test_edited_texts_stay_nearer_than_other_texts(found):
