@@ -83,3 +83,10 @@ def epoch_to_timestamp(col: Column | str) -> Column:
 def timestamp_to_date(col: Column | str) -> Column:
     """Calendar date of a timestamp."""
     return F.to_date(_c(col))
+
+
+def wall_micros(col: Column | str) -> Column:
+    """Microseconds from 1970-01-01 00:00 to a wall time, whatever the session's time zone."""
+    c = _c(col)
+    seconds = F.datediff(c, F.lit("1970-01-01").cast("date")).cast("long") * 86_400 + F.hour(c) * 3600 + F.minute(c) * 60
+    return seconds * 1_000_000 + (F.extract(F.lit("SECOND"), c) * 1_000_000).cast("long")

@@ -14,6 +14,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
+from landfall.functions.dates import epoch_to_timestamp, wall_micros
 from landfall.operators.clean import (
     cast_join_key,
     distinct_rows,
@@ -358,3 +359,38 @@ def station_daily_balance(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
     so_far = Window.partitionBy("station_id").orderBy("day")
     return daily.withColumn("balance", F.sum(F.col("arrivals") - F.col("departures")).over(so_far))
+
+
+def bikes_in_use_per_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The most trips under way at once in each clock hour, and their average number.
+
+    Starts and ends are added up per instant and then per hour. Only the table of hours, whose size does
+    not depend on the number of trips, is read in order as a whole.
+    """
+    hour = 3_600_000_000
+    trips = distinct_rows(read_table(spark, tables_dir, "trips")).filter("stoptime > starttime")
+    turns = trips.select(
+        F.inline(F.array(
+            F.struct(wall_micros("starttime").alias("at"), F.lit(1).alias("change")),
+            F.struct(wall_micros("stoptime").alias("at"), F.lit(-1).alias("change")),
+        ))
+    )
+    instants = turns.groupBy("at").agg(F.sum("change").alias("change")).withColumn("n", F.expr(f"at div {hour}"))
+    so_far = F.sum("change").over(Window.partitionBy("n").orderBy("at"))
+    hours = instants.withColumn("level", so_far).groupBy("n").agg(
+        F.max("level").alias("top"),
+        F.min("at").alias("first"),
+        F.sum("change").alias("change"),
+        F.sum(F.col("change") * ((F.col("n") + 1) * hour - F.col("at"))).alias("time"),
+    )
+    in_order = Window.orderBy("n")
+    before = F.coalesce(F.sum("change").over(in_order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    levels = hours.withColumns({"before": before, "next": F.coalesce(F.lead("n").over(in_order), F.col("n") + 1)})
+    # The level at the hour's first instant counts too, unless trips start or end just then.
+    top = F.greatest("top", F.when(F.col("first") > F.col("n") * hour, 0))
+    busy = levels.select("n", (F.col("before") + top).alias("peak"), (F.col("before") + F.col("time") / hour).alias("average"))
+    quiet = levels.filter("next > n + 1").select(  # nothing starts or ends
+        F.explode(F.sequence(F.col("n") + 1, F.col("next") - 1)).alias("n"), (F.col("before") + F.col("change")).alias("peak")
+    )
+    found = busy.unionByName(quiet.withColumn("average", F.col("peak").cast("double"))).filter("peak > 0")
+    return found.select(epoch_to_timestamp(F.col("n") * 3600).alias("hour"), "peak", "average")

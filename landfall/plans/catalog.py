@@ -12,10 +12,15 @@ from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from landfall.functions.dates import normalize_partial_date, release_date_outcome, repair_release_date
+from landfall.functions.dates import (
+    normalize_partial_date,
+    release_date_outcome,
+    repair_release_date,
+    strip_whitespace,
+)
 from landfall.functions.nested import count_elements, first_element, pluck
 from landfall.operators.clean import keep_first
 from landfall.operators.components import group_members
@@ -101,6 +106,26 @@ def parse_json_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     return parsed.select("request_id", "outcome", n.alias("n_items"))
 
 
+def wrong_artist_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Searches whose first candidate, which the load takes unchecked, has another name than the one
+    asked for, and the id of the first later candidate with the right name (null if none has it).
+
+    White space at both ends and case do not count.
+    """
+
+    def plain(name: Column) -> Column:
+        return F.lower(F.upper(strip_whitespace(name)))
+
+    parsed = parse_searches(read_table(spark, tables_dir, "artist_search")).filter(F.col("outcome") == "ok")
+    asked = parsed.select("request_id", "run_id", "query", "items", plain(F.col("query")).alias("asked"))
+    first = first_element(F.col("items"))
+    right = F.filter("items", lambda a: plain(a["name"]) == F.col("asked"))
+    return asked.filter(~F.coalesce(plain(first["name"]) == F.col("asked"), F.lit(False))).select(
+        "request_id", "run_id", "query", first["id"].alias("loaded_id"), first["name"].alias("loaded_name"),
+        F.get(right, F.lit(0))["id"].alias("right_id"),
+    )
+
+
 def explode_keep_empty(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per genre (with its position) of each search's first artist; an artist
     without genres keeps one row with null position and genre."""

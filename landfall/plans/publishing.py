@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from landfall.functions.messages import encode_keyed_json as encode, json_value
+from landfall.plans.catalog import artist_increments
 from landfall.session import scratch_dir
 from landfall.sinks.messages import Sender, delivery_tally, publish_messages, send_once
 from landfall.sources import tables
@@ -96,3 +97,30 @@ def failed_delivery_recovery(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
     delivered = F.min(F.when(F.col("failed") == 0, F.col("run_id"))).over(later)
     return per_run.withColumn("recovered_run", delivered).filter(F.col("failed") > 0)
+
+
+def snapshot_delivery_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Artists that a publishing run delivered more or less often than the artists table had rows for
+    them at that time.
+
+    Upserts never delete, so a key is in the table from the first search run that loaded it on.
+    """
+    receipts = read_table(spark, tables_dir, "deliveries")
+    loadable, _ = artist_increments(read_table(spark, tables_dir, "artist_search"))
+    given = read_table(spark, tables_dir, "artists").select("id", "genres", F.lit(None).cast("long").alias("run_id"))
+    since = given.unionByName(loadable.select("id", "genres", "run_id")).groupBy("id", "genres").agg(
+        F.min(F.coalesce("run_id", F.lit(-(2**63)))).alias("since")
+    )
+    runs = receipts.select("run_id").distinct()
+    expected = (
+        since.join(runs, F.col("since") <= F.col("run_id"))  # one row for each message that was due
+        .groupBy("run_id", F.col("id").alias("artist_id"))
+        .agg(F.count(F.lit(1)).alias("expected"))
+    )
+    delivered = (
+        receipts.filter(F.col("msg_key").isNotNull())
+        .groupBy("run_id", F.col("msg_key").alias("artist_id"))
+        .agg(F.count_if(F.col("error").isNull()).alias("delivered"))
+    )
+    both = expected.join(delivered, ["run_id", "artist_id"], "full").na.fill(0, ["expected", "delivered"])
+    return both.filter(F.col("expected") != F.col("delivered"))

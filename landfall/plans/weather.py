@@ -11,10 +11,10 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from landfall.functions.dates import epoch_to_timestamp
+from landfall.functions.dates import epoch_to_timestamp, wall_micros
 from landfall.functions.nested import first_element, flatten_struct, join_values, pluck
 from landfall.operators.clean import keep_first
 from landfall.operators.projection import project_columns, rename_columns
@@ -338,3 +338,31 @@ def weather_daily_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
         .agg(F.min_by("condition", F.struct(-F.col("n"), F.col("condition"))).alias("main_condition"))
     )
     return figures.join(main, day, "left")
+
+
+def weather_hourly_series(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The temperature of every place at each full hour between its first and last observation.
+
+    Between two observations it lies on the straight line; ``gap_seconds`` is the time between them, 0
+    where an observation is exact. Each observation accounts for the hours up to the next one.
+    """
+    hour = 3_600_000_000
+    known = weather_after_replay(spark, tables_dir).filter("temp is not null").select(
+        *PLACE, wall_micros("dt").alias("at"), F.col("temp").cast("double").alias("temp")
+    )
+    of_place = Window.partitionBy(*PLACE).orderBy("at")
+    pairs = known.withColumns({"next_at": F.lead("at").over(of_place), "next_temp": F.lead("temp").over(of_place)})
+    first = F.expr(f"(at + {hour - 1}) div {hour}")
+    last = F.expr(f"coalesce(next_at - 1, at) div {hour}")
+    hours = pairs.withColumns({"first": first, "last": last}).filter("first <= last").select(
+        *PLACE, "at", "temp", "next_at", "next_temp", F.explode(F.sequence("first", "last")).alias("n")
+    )
+    exact = F.col("n") * hour == F.col("at")
+    gap = F.col("next_at") - F.col("at")
+    share = (F.col("n") * hour - F.col("at")) / gap
+    return hours.select(
+        *PLACE,
+        epoch_to_timestamp(F.col("n") * 3600).alias("hour"),
+        F.when(exact, F.col("temp")).otherwise(F.col("temp") * (1 - share) + F.col("next_temp") * share).alias("temp"),
+        F.when(exact, 0.0).otherwise(gap / 1e6).alias("gap_seconds"),
+    )
