@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from landfall.plans import bikes, catalog, publishing, weather
 from landfall.sources.tables import ARTIST_SEARCH, ARTISTS, read_table, stream_table
-from landfall.streaming import jobs
+from landfall.streaming import jobs, replica
 from landfall.streaming.batches import run_to_completion
 
 
@@ -159,6 +159,26 @@ def test_a_run_in_three_batches_is_sent_once_without_its_conflicting_rows(spark,
     assert sorted((r.run_id, r.msg_key, r.error) for r in receipts) == [(1, "m", None), (1, "n", None), (2, "k", None)]
 
 
+def test_replica_takes_the_newest_message_whatever_the_order(spark, scratch):
+    # made-up messages, some of them unreadable
+    value = '{"id": "%s", "genres": "%s", "name": "%s", "followers_total": %s, "popularity": 7}'
+    files = [
+        [(3, value % ("a", "rock", "third", 30)), (1, value % ("a", "rock", "first", 10)), (1, None), (1, "{")],
+        [(2, value % ("a", "rock", "second", 20)), (2, value % ("A", "rock", "other", "null")), (2, '{"error": {"status": 500}}')],
+        [(3, value % ("a", "rock", "third", 30)), (1, value % ("a", "pop", "first", '"many"')), (1, '{"id": 5, "genres": "rock"}'), (1, "[1]")],
+    ]
+    for messages in files:
+        rows = spark.createDataFrame([(run, "k", v) for run, v in messages], replica.MESSAGES)
+        rows.coalesce(1).write.mode("append").parquet(f"{scratch}/topic")
+        got = replica.load_topic(spark, f"{scratch}/topic", out=f"{scratch}/out")
+    assert sorted(map(tuple, got.collect())) == [
+        ("A", "other", "rock", None, 7, 2), ("a", "first", "pop", None, 7, 1), ("a", "third", "rock", 30, 7, 3)
+    ]
+    aside = spark.read.parquet(f"{scratch}/out/_unreadable").collect()
+    assert Counter(r.reason for r in aside) == {"no value": 1, "not JSON": 1, "no key": 3}
+    assert _rows(replica.load_topic(spark, f"{scratch}/topic", out=f"{scratch}/out")) == _rows(got)
+
+
 def _search_row(request_id, run_id, artist_id, name, followers, minute=0):
     # made-up search response carrying one artist with one genre
     body = (
