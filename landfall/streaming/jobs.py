@@ -69,8 +69,8 @@ TALLY = KeyedTableSpec(
         ]
     ),
     ("run_id", "topic"),
-    "run",
-    lambda: F.col("run_id"),
+    "run_month",
+    lambda: F.floor(F.col("run_id") / 10_000),  # run ids are stamps yyyymmddHH
     T.LongType(),
 )
 
