@@ -55,6 +55,12 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     return [status.getPath().getName() for status in fs.listStatus(jpath)] if fs.exists(jpath) else []
 
 
+def folder_bytes(spark: SparkSession, path: str) -> int:
+    """Size of all files below a folder."""
+    fs, jpath = _fs(spark, path)
+    return int(fs.getContentSummary(jpath).getLength())
+
+
 def rename_path(spark: SparkSession, src: str, dst: str) -> bool:
     """Atomically move a folder this job wrote into its final place (no overwrite)."""
     fs, jsrc = _fs(spark, src)

@@ -10,6 +10,9 @@ table. Partition folders of earlier versions stay on disk for readers that still
 Several writers may load one table at once. Each version has one number, and only the first writer
 to take it succeeds. The others keep what they wrote if the new version left those partitions
 alone, and otherwise merge again.
+
+A table keyed by a text id is partitioned by hash buckets, which an upsert splits once they have
+outgrown their size (see ``buckets``).
 """
 
 from __future__ import annotations
@@ -23,22 +26,20 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from landfall.operators.merge import upsert
-from landfall.session import delete_own_path, list_names, path_exists, rename_path
+from landfall.session import delete_own_path, folder_bytes, list_names, path_exists, rename_path
+from landfall.sinks.buckets import HashBuckets
 from landfall.sources import tables
 
-# Default number of hash buckets of a table keyed by a text id. Fixed per table once it
-# exists: changing it would move keys between partitions.
-ID_BUCKETS = 16
-
 
 @dataclass(frozen=True)
 class KeyedTableSpec:
+    """A keyed table and how it is partitioned: by an expression of its columns or by hash buckets."""
+
     name: str
     schema: T.StructType
     keys: tuple[str, ...]
     partition_col: str
-    partition_expr: Callable[[], Column]
-    partition_type: T.DataType = T.IntegerType()
+    partition_by: Callable[[], Column] | HashBuckets
 
     @property
     def columns(self) -> list[str]:
@@ -48,21 +49,30 @@ class KeyedTableSpec:
     def values(self) -> list[str]:
         return [c for c in self.columns if c not in self.keys]
 
+    def partition(self, names: Iterable[str]) -> Column:
+        """The partition value of each row in a table with the partitions ``names`` (``column=value``)."""
+        by = self.partition_by
+        return by.column(_buckets(names)) if isinstance(by, HashBuckets) else by()
+
+    def split(self, names: Iterable[str]) -> set[int]:
+        """The buckets that a table with these partitions has split."""
+        return self.partition_by.split(_buckets(names)) if isinstance(self.partition_by, HashBuckets) else set()
+
 
-def _id_bucket(col: str, buckets: int = ID_BUCKETS) -> Callable[[], Column]:
-    return lambda: F.pmod(F.xxhash64(F.col(col)), F.lit(buckets)).cast("int")
+def _buckets(names: Iterable[str]) -> list[int]:
+    return [int(name.split("=")[1]) for name in names]
 
 
 def bucketed_spec(
-    name: str, schema: T.StructType, keys: tuple[str, ...], id_col: str, buckets: int = ID_BUCKETS
+    name: str, schema: T.StructType, keys: tuple[str, ...], id_col: str, buckets: int = HashBuckets.first,
+    most_bytes: int = HashBuckets.most_bytes,
 ) -> KeyedTableSpec:
-    """Spec of a keyed table partitioned by a hash bucket of ``id_col``.
+    """Spec of a keyed table partitioned by hash buckets of ``id_col``.
 
-    An upsert rewrites every bucket its keys fall into, so pick ``buckets`` for the table's
-    size (around a gigabyte per bucket) and the typical increment (far fewer keys than
-    buckets keeps rewrites small). The count is fixed once the table exists.
+    An upsert rewrites every bucket its keys fall into, and splits those of more than ``most_bytes``.
+    ``buckets`` is the number a new table starts with; it must stay the same for the table's life.
     """
-    return KeyedTableSpec(name, schema, keys, "id_bucket", _id_bucket(id_col, buckets))
+    return KeyedTableSpec(name, schema, keys, "id_bucket", HashBuckets(id_col, buckets, most_bytes))
 
 
 ARTISTS = bucketed_spec("artists", tables.ARTISTS, ("id", "genres"), "id")
@@ -73,16 +83,9 @@ WEATHER_DATA = KeyedTableSpec(
     ("country_code", "lon", "lat", "dt"),
     "dt_date",
     lambda: F.to_date(F.col("dt")),
-    T.DateType(),
 )
 
 
-def with_partition(df: DataFrame, spec: KeyedTableSpec) -> DataFrame:
-    return df.select(*spec.columns).withColumn(
-        spec.partition_col, spec.partition_expr().cast(spec.partition_type)
-    )
-
-
 def clustered(df: DataFrame, spec: KeyedTableSpec) -> DataFrame:
     """Rows grouped by partition value before a partitioned write.
 
@@ -128,29 +131,41 @@ def _take_next(spark: SparkSession, path: str, base: Version, parts: dict[str, s
     return own <= set(list_names(spark, target))
 
 
-def replace_parts(df: DataFrame, path: str, spec: KeyedTableSpec, base: Version) -> bool:
-    """Write the partitions that ``df`` holds (with its partition column) and make them current at once.
+def _after_splits(spark: SparkSession, path: str, spec: KeyedTableSpec, base: Version, touched: set[str]) -> set[str]:
+    """Partition names once the ``touched`` buckets that have outgrown their size are split."""
+    names = set(base.parts)
+    if isinstance(spec.partition_by, HashBuckets):
+        for name in touched & names:
+            parts = spec.partition_by.parts(*_buckets([name]), folder_bytes(spark, f"{path}/{base.parts[name]}"))
+            names = names - {name} | {f"{spec.partition_col}={part}" for part in parts}
+    return names
+
+
+def replace_parts(df: DataFrame, path: str, spec: KeyedTableSpec, base: Version, touched: set[str]) -> bool:
+    """Replace the partitions ``touched`` of version ``base`` by the rows of ``df``, all at once.
 
-    ``base`` is the version that ``df`` was made from. Returns False, with the table left as it is, if
-    another writer has changed one of these partitions since.
+    A touched partition that has no row in ``df`` is gone afterwards. Returns False, with the table left
+    as it is, if another writer has changed one of these partitions since ``base``, or split any.
     """
     spark = df.sparkSession
     fresh = f"data-{uuid.uuid4().hex}"
-    clustered(df, spec).write.partitionBy(spec.partition_col).parquet(f"{path}/{fresh}")
+    rows = df.withColumn(spec.partition_col, spec.partition(_after_splits(spark, path, spec, base, touched)))
+    clustered(rows, spec).write.partitionBy(spec.partition_col).parquet(f"{path}/{fresh}")
     written = {name: f"{fresh}/{name}" for name in list_names(spark, f"{path}/{fresh}") if "=" in name}
-    while not _take_next(spark, path, base, base.parts | written):
+    now = base
+    while not _take_next(spark, path, now, {n: f for n, f in now.parts.items() if n not in touched} | written):
         now = current_version(spark, path)
-        if any(now.parts.get(name) != base.parts.get(name) for name in written):
+        changed = any(now.parts.get(name) != base.parts.get(name) for name in touched | set(written))
+        if changed or spec.split(now.parts) != spec.split(base.parts):
             delete_own_path(spark, f"{path}/{fresh}")
             return False
-        base = now
     return True
 
 
 def write_table(df: DataFrame, path: str, spec: KeyedTableSpec) -> None:
     """Write ``df`` (target columns) as a new keyed table partitioned by its spec."""
     if current_parts(df.sparkSession, path) is not None or not replace_parts(
-        with_partition(df, spec), path, spec, Version(0, {})
+        df.select(*spec.columns), path, spec, Version(0, {}), set()
     ):
         raise ValueError(f"{path} already holds a table")
 
@@ -170,9 +185,9 @@ def read_parts(
     return spark.read.schema(schema).parquet(*folders) if folders else spark.createDataFrame([], schema)
 
 
-def part_names(keyed: DataFrame, spec: KeyedTableSpec) -> set[str]:
-    """Names of the partitions that rows (with their partition column) fall into."""
-    return {f"{spec.partition_col}={r[0]}" for r in keyed.select(spec.partition_col).distinct().collect()}
+def part_names(rows: DataFrame, spec: KeyedTableSpec, version: Version) -> set[str]:
+    """Names of the partitions that rows fall into in this version of the table."""
+    return {f"{spec.partition_col}={r[0]}" for r in rows.select(spec.partition(version.parts)).distinct().collect()}
 
 
 def read_keyed(spark: SparkSession, path: str, spec: KeyedTableSpec) -> DataFrame:
@@ -191,7 +206,7 @@ def ensure_table(
     if current_parts(spark, path) is not None:
         return False
     rows = seed if seed is not None else spark.createDataFrame([], spec.schema)
-    return replace_parts(with_partition(rows, spec), path, spec, Version(0, {}))
+    return replace_parts(rows.select(*spec.columns), path, spec, Version(0, {}), set())
 
 
 def stage_increment(increment: DataFrame, path: str) -> None:
@@ -216,17 +231,16 @@ def merge_into(
     where another load has changed the same partitions since, the merge starts again from
     what that load left.
     """
-    inc = with_partition(increment, spec)
+    inc = increment.select(*spec.columns)
     if not materialized:
         inc = inc.checkpoint(eager=True)
-    touched = part_names(inc, spec)
-    while touched:
+    while True:
         base = base or current_version(spark, path)
-        current = with_partition(read_parts(spark, path, spec.schema, touched, base), spec)
-        if replace_parts(upsert(current, inc, list(spec.keys)), path, spec, base):
-            break
+        touched = part_names(inc, spec, base)
+        current = read_parts(spark, path, spec.schema, touched, base)
+        if not touched or replace_parts(upsert(current, inc, list(spec.keys)), path, spec, base, touched):
+            return len(touched)
         base = None
-    return len(touched)
 
 
 def write_quarantine(rows: DataFrame, path: str, partition_col: str = "run_id") -> None:

@@ -54,7 +54,6 @@ REPORT = KeyedTableSpec(
     ("trip_date", "start_station_name", "usertype", "rental_methods"),
     "report_month",
     lambda: F.trunc(F.col("trip_date"), "month"),
-    T.DateType(),
 )
 
 TALLY = KeyedTableSpec(
@@ -71,7 +70,6 @@ TALLY = KeyedTableSpec(
     ("run_id", "topic"),
     "run_month",
     lambda: F.floor(F.col("run_id") / 10_000),  # run ids are stamps yyyymmddHH
-    T.LongType(),
 )
 
 
@@ -247,20 +245,19 @@ def start_keyed_stream_upsert(
         ).withColumn("_cur_bad", F.lit(True))
 
         # derived from the checkpointed pairs, so cheap to evaluate more than once
-        touched = (
-            pairs.filter(~any_null(keys)).select(*keys).distinct()
-            .withColumn(spec.partition_col, spec.partition_expr().cast(spec.partition_type))
-        )
-        parts = keyed.part_names(touched, spec)
+        touched = pairs.filter(~any_null(keys)).select(*keys).distinct()
 
         def upsert_touched() -> bool:
             version = keyed.current_version(s, table_path)
+            parts = keyed.part_names(touched, spec, version)
+            if not parts:
+                return True
             current_parts = keyed.read_parts(s, table_path, stored, parts, version)
-            current = current_parts.join(touched.select(*keys), keys, "left_semi").select(
+            current = current_parts.join(touched, keys, "left_semi").select(
                 *keys, F.col(SOURCE_RUN).alias("_cur_run")
             )
             decided = (
-                touched.select(*keys)
+                touched
                 .join(best, keys, "left")
                 .join(current, keys, "left")
                 .join(conflicted, [*keys, "_cur_run"], "left")
@@ -292,12 +289,11 @@ def start_keyed_stream_upsert(
                 current_parts.join(changed, keys, "left_anti")
                 .select(*spec.columns, SOURCE_RUN)
                 .unionByName(replacement.select(*spec.columns, SOURCE_RUN))
-                .withColumn(spec.partition_col, spec.partition_expr().cast(spec.partition_type))
             )
-            return keyed.replace_parts(merged, table_path, spec, version)
+            return keyed.replace_parts(merged, table_path, spec, version, parts)
 
         # False where another load has changed the same partitions meanwhile: merge with what it left
-        while parts and not upsert_touched():
+        while not upsert_touched():
             pass
 
     writer = landed.writeStream.foreachBatch(apply_batch).option("checkpointLocation", checkpoint)

@@ -58,9 +58,10 @@ def start_topic_load(messages: DataFrame, table_path: str, aside_path: str, chec
         write_batch_once(unreadable, aside_path, batch_id)
         newest = F.max(F.struct("run_id", *[c for c in REPLICA.values if c != "run_id"])).alias("row")
         sent = rows.groupBy(*keys).agg(newest).select(*keys, "row.*").checkpoint()
-        touched = keyed.part_names(keyed.with_partition(sent, REPLICA), REPLICA)
+        version = keyed.current_version(spark, table_path)
+        touched = keyed.part_names(sent, REPLICA, version)
         if touched:
-            stored = keyed.read_parts(spark, table_path, REPLICA.schema, touched)
+            stored = keyed.read_parts(spark, table_path, REPLICA.schema, touched, version)
             as_new = stored.select(*keys, F.col("run_id").alias("stored_run"))
             fresh = sent.join(as_new, keys, "left").filter("stored_run is null or run_id > stored_run")
             keyed.merge_into(spark, table_path, REPLICA, fresh.select(*REPLICA.columns))

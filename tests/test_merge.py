@@ -226,6 +226,66 @@ def test_bucketed_spec_partitions_by_its_own_bucket_count(spark, scratch):
     assert keyed.read_keyed(spark, f"{scratch}/t", spec).count() == 40
 
 
+def test_every_id_stays_in_its_bucket_or_a_part_of_it(spark):
+    from landfall.sinks.buckets import HashBuckets
+
+    by = HashBuckets("id", first=3, most_bytes=100)
+    assert by.parts(1, 100) == [1] and by.parts(1, 101) == [5, 6] and by.parts(5, 400) == [29, 30, 31, 32]
+    ids = spark.range(2000).select(F.col("id").cast("string").alias("id")).union(spark.createDataFrame([(None,), ("",)], "id string"))
+    before = {r.id: r.b for r in ids.select("id", by.column([0, 1, 2]).alias("b")).collect()}
+    assert set(before.values()) == {0, 1, 2}
+    used = [0, 2, *by.parts(1, 400)]  # 1 in quarters
+    used = [b for b in used if b != 14] + by.parts(14, 200)  # and one of them in halves
+    after = {r.id: r.b for r in ids.select("id", by.column(used).alias("b")).collect()}
+    assert set(after.values()) == set(used) and by.split(used) == {1, 5, 6, 14}
+    assert all(after[i] == before[i] or before[i] == 1 for i in before)
+
+
+def test_buckets_split_as_the_table_grows(spark, scratch):
+    from landfall.sinks import buckets
+    from landfall.sources import tables
+
+    path = f"{scratch}/t"
+    spec = keyed.bucketed_spec("artists_small", tables.ARTISTS, ("id", "genres"), "id", buckets=2, most_bytes=3000)
+
+    def rows(ids, name):
+        return spark.createDataFrame([(f"id{i}", "g", f"{name} {i}", i, i) for i in ids], SCHEMA).select(*spec.columns)
+
+    keyed.ensure_table(spark, path, spec)
+    want = {}
+    for turn, ids in enumerate([range(400), range(300, 900), range(5), range(2000), range(5), []]):
+        touched = keyed.merge_into(spark, path, spec, rows(ids, f"turn{turn}") if ids else spark.createDataFrame([], spec.schema))
+        want |= {f"id{i}": f"turn{turn} {i}" for i in ids}
+        found = keyed.read_keyed(spark, path, spec).collect()
+        assert len(found) == len(want) and {r.id: r.name for r in found} == want
+    assert touched == 0
+    parts = keyed.current_parts(spark, path)
+    assert len(parts) > 8
+    assert keyed.merge_into(spark, path, spec, rows([7], "last")) == 1  # one of many buckets is rewritten
+    now = keyed.current_parts(spark, path)
+    assert sum(now.get(n) == f for n, f in parts.items()) == len(parts) - 1
+    assert buckets.HashBuckets("id", 2).split(int(n.split("=")[1]) for n in now).isdisjoint(int(n.split("=")[1]) for n in now)
+
+
+def test_a_load_merges_again_when_another_one_has_split_its_bucket(spark, scratch):
+    from landfall.sources import tables
+
+    path = f"{scratch}/t"
+    spec = keyed.bucketed_spec("artists_small", tables.ARTISTS, ("id", "genres"), "id", buckets=1, most_bytes=2000)
+
+    def rows(ids, name):
+        return spark.createDataFrame([(f"id{i}", "g", name, i, i) for i in ids], SCHEMA).select(*spec.columns)
+
+    keyed.ensure_table(spark, path, spec, rows(range(500), "seed"))
+    read = keyed.current_version(spark, path)
+    keyed.merge_into(spark, path, spec, rows([1, 2], "first"), base=read)
+    assert len(keyed.current_parts(spark, path)) > 1
+    keyed.merge_into(spark, path, spec, rows([2, 3, 900], "second"), base=read)
+    found = {r.id: r.name for r in keyed.read_keyed(spark, path, spec).collect()}
+    assert len(found) == 501 == keyed.read_keyed(spark, path, spec).count()
+    assert [found[f"id{i}"] for i in (1, 2, 3, 4, 900)] == ["first", "second", "second", "seed", "second"]
+
+
 def test_a_write_that_stops_before_its_last_step_changes_nothing(spark, scratch, monkeypatch):
     path = f"{scratch}/artists"
     rows = [(f"id{i}", "g", f"n{i}", i, i) for i in range(50)]
