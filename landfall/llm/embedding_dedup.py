@@ -15,6 +15,7 @@ compared block by block. Equal vectors are one vector throughout, so copies cost
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +24,7 @@ from pyspark.sql import functions as F
 
 from landfall.llm.components import connected_components
 from landfall.llm.nearest_neighbours import hash_strings
-from landfall.llm.vectors import matrix, unit, usable_vectors
+from landfall.llm.vectors import matrix, unit, usable_vectors, vector_lengths
 from landfall.session import checkpoint_root
 
 THRESHOLD = 0.95
@@ -46,10 +47,22 @@ def near_duplicate_vectors(table: DataFrame, threshold: float = THRESHOLD) -> Da
     ``table`` has ``vec_id`` and ``embedding``. Returns one row per vec_id: ``n_links`` (other vectors
     linked directly), ``component_id`` (smallest vec_id reachable) and ``kept`` (whether that is its own).
     Vectors without a direction (see ``usable_vectors``) link with nothing. Rows that repeat a vec_id count
-    once.
+    once. Vectors of different lengths never link; each length is compared by itself.
     """
     checkpoint_root(table.sparkSession)
-    rows = usable_vectors(table).dropDuplicates(["vec_id"])
+    rows = usable_vectors(table)
+    parts = [_linked(rows.where(F.size("embedding") == n), threshold) for n in vector_lengths(rows)]
+    nothing = table.sparkSession.createDataFrame([], "vec_id long, n_links long, component_id long")
+    found = reduce(DataFrame.unionByName, parts or [nothing])
+    ids = table.select(F.col("vec_id").cast("long").alias("vec_id")).distinct()
+    whole = ids.join(found, "vec_id", "left").select(
+        "vec_id", F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"), F.coalesce("component_id", "vec_id").alias("component_id")
+    )
+    return whole.withColumn("kept", F.col("vec_id") == F.col("component_id"))
+
+
+def _linked(rows: DataFrame, threshold: float) -> DataFrame:
+    """``vec_id``, ``n_links`` and ``component_id`` of vectors of one length."""
     classes = rows.groupBy("embedding").agg(F.min("vec_id").alias("id"), F.count("*").alias("copies")).checkpoint()
     near = _descend(classes, threshold).where(F.col("score") >= threshold)
     roots = connected_components(near.select(F.col("id").alias("a"), F.col("other").alias("b")))
@@ -57,12 +70,7 @@ def near_duplicate_vectors(table: DataFrame, threshold: float = THRESHOLD) -> Da
     known = members.join(_count_links(members, threshold), "id", "left").select(
         "embedding", "copies", F.col("root").alias("component_id"), F.coalesce("links", F.lit(0)).alias("links")
     )
-    found = rows.join(known, "embedding").select("vec_id", (F.col("links") + F.col("copies") - 1).alias("n_links"), "component_id")
-    ids = table.select(F.col("vec_id").cast("long").alias("vec_id")).distinct()
-    whole = ids.join(found, "vec_id", "left").select(
-        "vec_id", F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"), F.coalesce("component_id", "vec_id").alias("component_id")
-    )
-    return whole.withColumn("kept", F.col("vec_id") == F.col("component_id"))
+    return rows.join(known, "embedding").select("vec_id", (F.col("links") + F.col("copies") - 1).alias("n_links"), "component_id")
 
 
 def _descend(classes: DataFrame, threshold: float) -> DataFrame:

@@ -21,9 +21,8 @@ from landfall.llm.arrow_text import schema_with, text_buffer
 
 TRAINING_ROWS = 400
 """Most different labelled texts that a language is learned from."""
-MOST_LANGUAGES = 200
-"""Most languages learned, the frequent ones first."""
 LANDMARKS = 128
+"""Landmarks spread over all sampled texts. Each language has one more."""
 RIDGE = 1e-2
 UNKNOWN = "und"
 _HASHED = 1 << 16
@@ -61,7 +60,8 @@ class LanguageModel:
 def fit(sets: list[np.ndarray], labels: np.ndarray) -> LanguageModel:
     """Kernel ridge regression of each language against the rest."""
     languages = sorted(set(labels))
-    marks = np.linspace(0, len(sets) - 1, min(LANDMARKS, len(sets))).astype(int)
+    spread = np.linspace(0, len(sets) - 1, min(LANDMARKS, len(sets))).astype(int)
+    marks = np.union1d(spread, np.unique(labels, return_index=True)[1])
     basis = np.zeros((_GRAMS, len(marks)), np.float32)
     for k, at in enumerate(marks):
         basis[sets[at], k] = 1 / np.sqrt(len(sets[at]))
@@ -84,11 +84,9 @@ def train(labelled: DataFrame) -> LanguageModel | None:
     does not depend on the length of the texts.
     """
     usable = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
-    frequent = usable.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(MOST_LANGUAGES)
     hashed = usable.select("lang", F.xxhash64("text").alias("pick"), "text")
     picks = (
         hashed.select("lang", "pick")
-        .join(F.broadcast(frequent.select("lang")), "lang", "left_semi")
         .distinct()
         .withColumn("n", F.row_number().over(Window.partitionBy("lang").orderBy("pick")))
         .where(F.col("n") <= TRAINING_ROWS)

@@ -11,13 +11,14 @@ by comparing with every vector, and the depth at which the forest meets enough o
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from landfall.llm.vectors import matrix, unit, usable_vectors
+from landfall.llm.vectors import matrix, unit, usable_vectors, vector_lengths
 
 TREES = 24
 BITS = 64
@@ -72,10 +73,17 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 5, recall: float =
     Both tables have ``vec_id`` and ``embedding``. Returns ``query_id``, ``rank`` from 1, ``vec_id`` and
     ``score``, the cosine in double precision; ties go to the smaller id. Rows without a direction (see
     ``usable_vectors``) take no part, repeated rows count once, and a query with fewer than ``k`` other
-    vectors gets them all.
+    vectors of its length gets them all.
     """
-    rows = usable_vectors(vectors).dropDuplicates(["vec_id"])
-    asked = usable_vectors(queries).dropDuplicates(["vec_id"])
+    rows, asked = usable_vectors(vectors), usable_vectors(queries)
+    size = F.size("embedding")
+    parts = [_nearest(rows.where(size == n), asked.where(size == n), k, recall) for n in vector_lengths(asked)]
+    nothing = vectors.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score double")
+    return reduce(DataFrame.unionByName, parts or [nothing])
+
+
+def _nearest(rows: DataFrame, asked: DataFrame, k: int, recall: float) -> DataFrame:
+    """The answers to queries whose vectors have the length of ``rows``."""
     n, n_asked = rows.count(), asked.count()
     depth = _ascent(rows, asked, k, recall)
     blocks, parts = n // BLOCK_ROWS + 1, n_asked // BLOCK_QUERIES + 1

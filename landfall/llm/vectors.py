@@ -9,17 +9,21 @@ from pyspark.sql import functions as F
 
 
 def usable_vectors(table: DataFrame) -> DataFrame:
-    """``vec_id`` and ``embedding`` of the rows that have a direction.
+    """``vec_id`` and ``embedding`` of the rows that have a direction, one for each ``vec_id``.
 
-    Left out are null vectors, zero vectors, those with null or non-finite components, and those of
-    another length than most.
+    Left out are null vectors, zero vectors and those with null or non-finite components. Of several
+    vectors with one vec_id, the least stays.
     """
     good = table.select(F.col("vec_id").cast("long").alias("vec_id"), "embedding").where(
         "vec_id is not null and exists(embedding, x -> x <> 0) "
         "and forall(embedding, x -> x is not null and not isnan(x) and abs(x) < double('infinity'))"
     )
-    usual = good.groupBy(F.size("embedding").alias("n")).count().orderBy(F.desc("count"), "n").first()
-    return good.where(F.size("embedding") == (usual.n if usual else 0))
+    return good.groupBy("vec_id").agg(F.min("embedding").alias("embedding"))
+
+
+def vector_lengths(vectors: DataFrame) -> list[int]:
+    """The numbers of components that occur. Cosine is defined only between vectors of one length."""
+    return sorted(r.n for r in vectors.select(F.size("embedding").alias("n")).distinct().collect())
 
 
 def matrix(column: pa.ChunkedArray | pa.Array) -> np.ndarray:

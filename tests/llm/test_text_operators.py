@@ -286,6 +286,20 @@ def test_copies_take_no_place_in_the_language_sample(spark, monkeypatch):
     assert len(learned) == len(set(learned)) == 5
 
 
+def test_every_language_can_be_predicted():
+    rng = np.random.default_rng(2)
+    alphabets = [rng.choice(np.arange(33, 250), 6, replace=False).astype(np.uint8) for _ in range(230)]
+    seen = np.zeros(language_id._GRAMS, bool)
+
+    def texts(n):
+        return [language_id.gram_set(rng.choice(a, 60), seen) for a in alphabets for _ in range(n)]
+
+    names = np.array([f"l{i:03}" for i in range(230)], object)
+    model = language_id.fit(texts(3), np.repeat(names, 3))
+    right = np.array(model.languages, object)[model.scores(texts(1)).argmax(1)] == names
+    assert len(model.languages) == 230 and right.mean() > 0.95
+
+
 def test_language_is_learned_and_unknown_where_there_is_no_letter(spark):
     english, german = "the house is on the hill and the river runs by", "das Haus steht auf dem Hügel und der Fluss fließt vorbei"
     rows = [(i, " ".join((english if i % 2 else german).split()[i % 5 :]), "en" if i % 2 else "de") for i in range(40)]

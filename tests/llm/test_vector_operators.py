@@ -85,6 +85,14 @@ def test_few_vectors_are_all_returned(spark):
     assert near_duplicate_vectors(table.limit(0)).count() == 0
 
 
+def test_each_length_is_compared_by_itself(spark):
+    rows = [(1, [1.0, 0.0]), (2, [2.0, 0.01]), (3, [1.0, 0.0, 0.0]), (4, [1.0, 0.0, 0.01]), (5, [3.0]), (4, [1.0, 0.0, 0.01])]
+    table = spark.createDataFrame(rows, SCHEMA)
+    found = {(r.vec_id, r.n_links, r.component_id) for r in near_duplicate_vectors(table).collect()}
+    assert found == {(1, 1, 1), (2, 1, 1), (3, 1, 3), (4, 1, 3), (5, 0, 5)}
+    assert {(r.query_id, r.rank, r.vec_id) for r in nearest(table, table).collect()} == {(1, 1, 2), (2, 1, 1), (3, 1, 4), (4, 1, 3)}
+
+
 def test_components_of_a_long_chain_and_a_star(spark):
     links = [(i, i + 1) for i in range(100, 160)] + [(9, i) for i in range(10, 60)] + [(7, 7), (None, 3)]
     found = {r.id: r.root for r in connected_components(spark.createDataFrame(links, "a long, b long")).collect()}
