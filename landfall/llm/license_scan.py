@@ -7,6 +7,8 @@ similarity of at least 0.36 to it, so 24 bands of one value miss it once in 50,0
 
 A window can share a MinHash value only if it holds the very shingle that has this value in the template.
 So signatures are computed for windows around those shingles, and all others cost one set lookup.
+
+SPDX tags are shorter than a shingle. They have a fixed form and are read as they stand.
 """
 
 from __future__ import annotations
@@ -19,7 +21,7 @@ CONTAINMENT = 0.8
 BANDS = 24
 SEGMENT = 512
 
-# Notices and headers by SPDX identifier.
+# Notices, headers, short forms and sections that only one license has, by SPDX identifier.
 LICENSES = [
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0"),
     ("Apache-2.0", "Unless required by applicable law or agreed to in writing, software distributed under the License is "
@@ -66,7 +68,39 @@ LICENSES = [
      "accompanying documentation covered by this license"),
     ("Zlib", "This software is provided 'as-is', without any express or implied warranty. In no event will the authors be held "
      "liable for any damages arising from the use of this software"),
+    ("Apache-2.0", "Licensed under Apache License 2.0"),
+    ("Apache-2.0", "Licensed under the Apache License 2.0"),
+    ("Apache-2.0", "Licensed under the Apache 2.0 License"),
+    ("Apache-2.0", "each Contributor hereby grants to You a perpetual, worldwide, non-exclusive, no-charge, royalty-free, irrevocable "
+     "copyright license to reproduce, prepare Derivative Works of, publicly display, publicly perform, sublicense, and distribute the Work"),
+    ("Apache-2.0", "You must cause any modified files to carry prominent notices stating that You changed the files"),
+    ("Apache-2.0", "This License does not grant permission to use the trade names, trademarks, service marks, or product names of the Licensor"),
+    ("MIT", "under the terms of the MIT License"),
+    ("MIT", "Distributed under the MIT License"),
+    ("BSD", "Licensed under the BSD License"),
+    ("BSD", "Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following "
+     "disclaimer in the documentation and/or other materials provided with the distribution"),
+    ("GPL-2.0", "Each time you redistribute the Program (or any work based on the Program), the recipient automatically receives a "
+     "license from the original licensor to copy, distribute or modify the Program subject to these terms and conditions"),
+    ("GPL-3.0", "licensed under the GNU General Public License v3.0"),
+    ("GPL-3.0", "a work licensed under version 3 of the GNU Affero General Public License into a single combined work"),
+    ("AGPL-3.0", "your modified version must prominently offer all users interacting with it remotely through a computer network"),
+    ("LGPL-2.1", "We call this license the \"Lesser\" General Public License because it does Less to protect the user's freedom"),
+    ("LGPL-3.0", "The object code form of an Application may incorporate material from a header file that is part of the Library"),
+    ("MPL-2.0", "Licensed under the Mozilla Public License 2.0"),
+    ("MPL-2.0", "All distribution of Covered Software in Source Code Form, including any Modifications that You create or to which You "
+     "contribute, must be under the terms of this License"),
+    ("EPL-2.0", "may also be made available under the following Secondary Licenses when the conditions for such availability set forth "
+     "in the Eclipse Public License, v. 2.0 are satisfied"),
+    ("CC0-1.0", "Affirmer hereby overtly, fully, permanently, irrevocably and unconditionally waives, abandons, and surrenders all of "
+     "Affirmer's Copyright and Related Rights"),
+    ("Unlicense", "Anyone is free to copy, modify, publish, use, compile, sell, or distribute this software, either in source code form "
+     "or as a compiled binary, for any purpose, commercial or non-commercial, and by any means"),
+    ("BSL-1.0", "unless such copies or derivative works are solely in the form of machine-executable object code generated by a source "
+     "language processor"),
+    ("Zlib", "Altered source versions must be plainly marked as such, and must not be misrepresented as being the original software"),
 ]
+TAG = "SPDX-License-Identifier:"
 
 
 def _word_hashes(text: str) -> Column:
@@ -116,13 +150,29 @@ def _templates(spark: SparkSession, licenses: list[tuple[str, str]]) -> DataFram
     )
 
 
+def _tagged(documents: DataFrame) -> DataFrame:
+    """``doc_id`` and ``license`` of SPDX tags: the identifiers that AND and OR join, versions with "only" or "or later" as one."""
+    found = F.regexp_extract_all("text", F.lit(TAG + r"[ \t]*([\w.+() \t-]+)"), F.lit(1))
+    terms = F.filter(F.split("tag", r"[ \t()]+"), lambda t: t != "")
+    named = F.filter("terms", lambda t, i: (i == 0) | ((i % 2 == 0) & F.get("terms", i - 1).isin("AND", "OR")))
+    return (
+        documents.where(F.contains("text", F.lit(TAG)))
+        .select("doc_id", F.explode(found).alias("tag"))
+        .select("doc_id", terms.alias("terms"))
+        .select("doc_id", F.explode(named).alias("name"))
+        .select("doc_id", F.regexp_replace("name", r"(-only|-or-later|\+)?\.?$", "").alias("license"))
+        .where("license <> ''")
+    )
+
+
 def find_licenses(
     documents: DataFrame, licenses: list[tuple[str, str]] = LICENSES, containment: float = CONTAINMENT
 ) -> DataFrame:
-    """Licenses whose notice a document holds: ``doc_id``, ``license``, ``containment`` and ``word``.
+    """Licenses that a document names in a notice or an SPDX tag: ``doc_id``, ``license``, ``containment`` and ``word``.
 
     ``licenses`` lists names and notices of five words or more; a name may have several. ``containment``
     is the largest share of a notice's shingles found in one window, and ``word`` where that window starts.
+    A tag counts as 1 and has no ``word``.
     Case and punctuation do not matter. A document has a row per license found and none otherwise; null
     and empty texts have none. Rows that repeat a doc_id are taken together.
     """
@@ -154,7 +204,9 @@ def find_licenses(
         .withColumn("containment", F.size(F.array_intersect("window", "parts")) / F.col("n"))
         .where(F.col("containment") >= containment)
     )
-    best = windows.groupBy("doc_id", "license").agg(F.max(F.struct("containment", (-F.col("word")).alias("back"))).alias("best"))
+    tagged = _tagged(documents).select("doc_id", "license", F.lit(1.0).alias("containment"), F.lit(None).cast("long").alias("word"))
+    every = windows.select("doc_id", "license", "containment", "word").unionByName(tagged)
+    best = every.groupBy("doc_id", "license").agg(F.max(F.struct("containment", (-F.col("word")).alias("back"))).alias("best"))
     return best.select("doc_id", "license", F.col("best.containment").alias("containment"), (-F.col("best.back")).alias("word"))
 
 

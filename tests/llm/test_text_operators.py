@@ -277,6 +277,25 @@ def test_common_licenses_are_told_apart(spark):
     assert sorted((r.doc_id, r.license) for r in find_licenses(rows).collect()) == list(enumerate(texts))
 
 
+def test_licenses_are_found_by_tag_short_form_and_later_section(spark):
+    cases = [
+        ("# SPDX-License-Identifier: MIT\nimport os", {"MIT"}),
+        ("/* SPDX-License-Identifier: (GPL-2.0-only WITH Linux-syscall-note) OR BSD-3-Clause */", {"GPL-2.0", "BSD-3-Clause"}),
+        ("SPDX-License-Identifier: LGPL-2.1+.", {"LGPL-2.1"}),
+        ("SPDX-License-Identifier:\nSPDX-License-Identifier: \t Apache-2.0 AND MIT and more", {"Apache-2.0", "MIT"}),
+        ("It is licensed under the terms of the MIT license.", {"MIT"}),
+        ("Licensed under Apache License 2.0", {"Apache-2.0"}),
+        ("b) You must cause any modified files to carry prominent notices stating that You changed the files; and", {"Apache-2.0"}),
+        ("to link any covered work with a work licensed under version 3 of the GNU Affero General Public License into a single combined work, and", {"GPL-3.0"}),
+        ("to link any covered work with a work licensed under version 3 of the GNU General Public License into a single combined work, and", set()),
+        ("The license identifier is printed on the plate, under the terms of the contract.", set()),
+    ]
+    rows = [(i, text) for i, (text, _) in enumerate(cases)]
+    found = find_licenses(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert len(found) == len({(r.doc_id, r.license) for r in found})
+    assert [{r.license for r in found if r.doc_id == i} for i in range(len(cases))] == [names for _, names in cases]
+
+
 def test_copies_take_no_place_in_the_language_sample(spark, monkeypatch):
     learned = []
     monkeypatch.setattr(language_id, "TRAINING_ROWS", 5)
