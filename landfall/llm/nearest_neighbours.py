@@ -1,16 +1,16 @@
 """Approximate nearest neighbours by cosine with a forest of hash prefixes.
 
 A tree is the list of all vectors' 64-bit hash strings in order; each bit tells on which side of a random
-plane a vector lies. A query goes down each tree to the vectors that share its longest prefix, and from
-there up in all trees together, one bit a step, to those that share less.
+plane a vector lies. A query first goes down each tree to the vectors that share its longest prefix. From
+there it goes up in all trees together to those that share less.
 
-How far it goes up is measured, not guessed: for a bounded sample of queries the true neighbours are found
-by comparing with every vector, and the depth at which the forest meets enough of them holds for all.
+How far up is settled for each query by itself. Two vectors lie on one side of a random plane with a
+probability that their angle gives. So the worst of the neighbours already found tells how many leading
+bits any nearer vector shares with the query in at least one tree, at the recall asked for.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from functools import reduce
 
 import numpy as np
@@ -23,8 +23,8 @@ from landfall.llm.vectors import matrix, unit, usable_vectors, vector_lengths
 TREES = 24
 BITS = 64
 RECALL = 0.97
-AUDITED = 200
-"""Most queries whose neighbours are also found by comparing with every vector."""
+CLOSEST = 16
+"""Vectors met on each side of a query's place in a tree on the way down."""
 BLOCK_ROWS = 8192
 BLOCK_QUERIES = 4096
 _FOUND = "query_id long, vec_id long, score double"
@@ -37,33 +37,38 @@ def hash_strings(vectors: np.ndarray, trees: int = TREES, seed: int = 6) -> np.n
     return sides.reshape(len(vectors), trees, BITS // 8).view(">u8")[..., 0].astype(np.uint64)
 
 
-def shared_prefix(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """Leading bits that two strings share."""
-    return BITS - np.ceil(np.log2((a ^ b).astype(np.float64) + 1)).astype(int)
-
-
-def _best(ids: np.ndarray, scores: np.ndarray, k: int) -> np.ndarray:
-    return np.lexsort((ids, -scores))[:k]
+def shared_bits(cosines: np.ndarray, recall: float) -> np.ndarray:
+    """Leading bits that vectors of at least these cosines share in some tree with probability ``recall``."""
+    one_side = np.clip(1 - np.arccos(np.clip(cosines, -1, 1)) / np.pi, 1e-12, 1 - 1e-12)
+    in_one_tree = 1 - (1 - recall) ** (1 / TREES)
+    return np.minimum(np.log(in_one_tree) / np.log(one_side), BITS).astype(np.uint64)
 
 
 class Forest:
-    """Sorted hash strings of a block of vectors."""
+    """Sorted hash strings of a block of vectors. Queries get a start and an end in each tree's order."""
 
     def __init__(self, strings: np.ndarray) -> None:
-        self.order = np.argsort(strings, axis=0)
-        self.sorted = np.take_along_axis(strings, self.order, axis=0)
-
-    def candidates(self, query: np.ndarray, depth: int, least: int) -> np.ndarray:
-        """Rows that share ``depth`` leading bits with the query in some tree, or fewer if those are under ``least``."""
-        met = np.zeros(len(self.order), bool)
-        for up in range(depth, -1, -1):
-            low = query >> np.uint64(BITS - up) << np.uint64(BITS - up) if up else query & np.uint64(0)
-            high = low | np.uint64((1 << (BITS - up)) - 1)
-            for tree, (a, b) in enumerate(zip(low, high, strict=True)):
-                column = self.sorted[:, tree]
-                met[self.order[np.searchsorted(column, a) : np.searchsorted(column, b, "right"), tree]] = True
-            if met.sum() >= least:
-                break
+        self.order = np.argsort(strings.T, axis=1)
+        self.sorted = np.take_along_axis(strings.T, self.order, axis=1)
+
+    def _places(self, strings: np.ndarray, side: str) -> np.ndarray:
+        return np.stack([np.searchsorted(tree, s, side) for tree, s in zip(self.sorted, strings.T, strict=True)], axis=1)
+
+    def closest(self, queries: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
+        """The rows beside each query's place, which share its longest prefixes."""
+        places = self._places(queries, "left")
+        return np.maximum(places - width, 0), places + width
+
+    def sharing(self, queries: np.ndarray, bits: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The rows that share as many leading bits with each query as ``bits`` says."""
+        rest = np.where(bits > 0, (np.uint64(1) << (BITS - np.maximum(bits, 1))) - np.uint64(1), ~np.uint64(0))[:, None]
+        return self._places(queries & ~rest, "left"), self._places(queries | rest, "right")
+
+    def rows(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """Rows between one query's starts and ends in any tree."""
+        met = np.zeros(self.order.shape[1], bool)
+        for order, a, b in zip(self.order, starts, ends, strict=True):
+            met[order[a:b]] = True
         return np.flatnonzero(met)
 
 
@@ -71,8 +76,9 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 5, recall: float =
     """The ``k`` vectors found nearest to each query by cosine, itself left out.
 
     Both tables have ``vec_id`` and ``embedding``. Returns ``query_id``, ``rank`` from 1, ``vec_id`` and
-    ``score``, the cosine in double precision; ties go to the smaller id. Rows without a direction (see
-    ``usable_vectors``) take no part, repeated rows count once, and a query with fewer than ``k`` other
+    ``score``, the cosine in double precision; ties go to the smaller id. Each true neighbour of each query
+    is met with at least the probability ``recall``, however the other queries lie. Rows without a direction
+    (see ``usable_vectors``) take no part, repeated rows count once, and a query with fewer than ``k`` other
     vectors of its length gets them all.
     """
     rows, asked = usable_vectors(vectors), usable_vectors(queries)
@@ -84,13 +90,11 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 5, recall: float =
 
 def _nearest(rows: DataFrame, asked: DataFrame, k: int, recall: float) -> DataFrame:
     """The answers to queries whose vectors have the length of ``rows``."""
-    n, n_asked = rows.count(), asked.count()
-    depth = _ascent(rows, asked, k, recall)
-    blocks, parts = n // BLOCK_ROWS + 1, n_asked // BLOCK_QUERIES + 1
-    own = F.pmod(F.xxhash64("vec_id"), F.lit(blocks)).alias("block")
+    blocks, parts = rows.count() // BLOCK_ROWS + 1, asked.count() // BLOCK_QUERIES + 1
+    # Both sides need block and part as the same type: Spark deals equal ints and longs to different tasks.
+    own = F.pmod(F.xxhash64("vec_id"), F.lit(blocks)).cast("int").alias("block")
     rows = rows.select("*", own).withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(parts - 1))))
-    own = F.pmod(F.xxhash64("vec_id"), F.lit(parts)).alias("part")
-    asked = asked.select("*", own).withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
+    own = F.pmod(F.xxhash64("vec_id"), F.lit(parts)).cast("int").alias("part")
 
     def search(rows: pa.Table, asked: pa.Table) -> pa.Table:
         out: list[tuple[np.ndarray, ...]] = []
@@ -98,17 +102,30 @@ def _nearest(rows: DataFrame, asked: DataFrame, k: int, recall: float) -> DataFr
             ids, units = rows.column("vec_id").to_numpy(), unit(matrix(rows.column("embedding")))
             forest = Forest(hash_strings(units))
             wanted = unit(matrix(asked.column("embedding")))
-            for query, own, strings in zip(asked.column("vec_id").to_numpy(), wanted, hash_strings(wanted), strict=True):
-                met = forest.candidates(strings, depth, k + 1)
+            strings = hash_strings(wanted)
+            if "worst" in asked.column_names:
+                spans = forest.sharing(strings, shared_bits(asked.column("worst").to_numpy(), recall))
+            else:
+                spans = forest.closest(strings, max(CLOSEST, k + 1))
+            for query, own, starts, ends in zip(asked.column("vec_id").to_numpy(), wanted, *spans, strict=True):
+                met = forest.rows(starts, ends)
                 met = met[ids[met] != query]
-                scores = units[met] @ own
-                top = _best(ids[met], scores, k)
+                # Summed row by row: a matrix product may round equal vectors differently and so break ties.
+                scores = np.einsum("ij,j->i", units[met], own)
+                top = np.lexsort((ids[met], -scores))[:k]
                 out.append((np.full(len(top), query), ids[met][top], scores[top]))
         columns = [np.concatenate(c) for c in zip(*out, strict=True)] if out else [[], [], []]
         return pa.table([pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int64(), pa.float64()), strict=True)], ["query_id", "vec_id", "score"])
 
-    found = rows.groupBy("block", "part").cogroup(asked.groupBy("block", "part")).applyInArrow(search, _FOUND)
-    return _ranked(found, k).select("query_id", "rank", "vec_id", "score")
+    def found(asked: DataFrame) -> DataFrame:
+        asked = asked.select("*", own).withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
+        return rows.groupBy("block", "part").cogroup(asked.groupBy("block", "part")).applyInArrow(search, _FOUND)
+
+    down = _ranked(found(asked), k).drop("rank").checkpoint()
+    worst = down.groupBy(F.col("query_id").alias("vec_id")).agg(F.when(F.count("*") == k, F.min("score")).alias("worst"))
+    up = found(asked.join(worst, "vec_id", "left").withColumn("worst", F.coalesce("worst", F.lit(-1.0))))
+    both = down.unionByName(up).groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
+    return _ranked(both, k).select("query_id", "rank", "vec_id", "score")
 
 
 def _ranked(found: DataFrame, k: int) -> DataFrame:
@@ -116,42 +133,6 @@ def _ranked(found: DataFrame, k: int) -> DataFrame:
     return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
 
 
-def exact_nearest(rows: DataFrame, ids: np.ndarray, wanted: np.ndarray, k: int) -> DataFrame:
-    """True neighbours of a few queries, given on Spark's driver, with their ``embedding``."""
-
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            own = batch.column(0).to_numpy()
-            scores = wanted @ unit(matrix(batch.column(1))).T if len(own) else np.empty((len(ids), 0))
-            scores[ids[:, None] == own] = -np.inf
-            tops = [_best(own, s, k) for s in scores]
-            picked = pa.array(np.concatenate([np.asarray(t, np.int64) for t in tops]))
-            sizes = [len(t) for t in tops]
-            near = np.concatenate([s[t] for s, t in zip(scores, tops, strict=True)])
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(np.repeat(ids, sizes)), batch.column(0).take(picked), pa.array(near), batch.column(1).take(picked)],
-                names=["query_id", "vec_id", "score", "embedding"],
-            ).filter(pa.array(near > -np.inf))
-
-    kind = rows.schema["embedding"].dataType.simpleString()
-    return _ranked(rows.select("vec_id", "embedding").mapInArrow(compare, f"{_FOUND}, embedding {kind}"), k)
-
-
-def _ascent(rows: DataFrame, asked: DataFrame, k: int, recall: float) -> int:
-    """Most leading bits to ask for so that the audited queries meet ``recall`` of their true neighbours."""
-    sample = asked.orderBy(F.xxhash64("vec_id")).limit(AUDITED).toArrow()
-    if not sample.num_rows:
-        return 0
-    ids, wanted = sample.column("vec_id").to_numpy(), unit(matrix(sample.column("embedding")))
-    truth = exact_nearest(rows, ids, wanted, k).toArrow()
-    if not truth.num_rows:
-        return 0
-    places = {q: i for i, q in enumerate(ids)}
-    strings = hash_strings(wanted)[[places[q] for q in truth.column("query_id").to_pylist()]]
-    shared = shared_prefix(strings, hash_strings(unit(matrix(truth.column("embedding"))))).max(axis=1)
-    return int(np.sort(shared)[int((1 - recall) * len(shared))])
-
-
 def vector_neighbours(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The 5 nearest vectors of every fiftieth vector."""
     table = spark.read.parquet(f"{sf_dir}/embeddings.parquet").select("vec_id", "embedding")

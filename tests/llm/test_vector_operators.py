@@ -1,7 +1,7 @@
 import numpy as np
 import pytest
 
-from landfall.llm import embedding_dedup
+from landfall.llm import embedding_dedup, nearest_neighbours
 from landfall.llm.components import connected_components
 from landfall.llm.embedding_dedup import near_duplicate_vectors
 from landfall.llm.nearest_neighbours import nearest
@@ -78,6 +78,33 @@ def test_neighbours_reach_the_recall(spark, vectors):
     assert found["query_id"].nunique() == len(range(0, len(rows), 20)) and met >= 0.9 * len(found)
 
 
+def test_queries_meet_every_block_in_separate_tasks(spark, monkeypatch):
+    monkeypatch.setattr(nearest_neighbours, "BLOCK_ROWS", 50)
+    monkeypatch.setattr(nearest_neighbours, "BLOCK_QUERIES", 20)
+    rows = np.repeat(np.random.default_rng(9).standard_normal((60, 24)), 6, axis=0).tolist()
+    table = spark.createDataFrame(list(enumerate(rows)), SCHEMA)
+    merging = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(merging, "false")
+    try:
+        found = nearest(table, table.where("vec_id % 6 = 0")).collect()
+    finally:
+        spark.conf.unset(merging)
+    assert [(r.query_id, r.vec_id) for r in sorted(found)] == [(q, q + i) for q in range(0, 360, 6) for i in range(1, 6)]
+
+
+def test_rare_queries_reach_the_recall_too(spark):
+    rng = np.random.default_rng(8)
+    groups = np.repeat(rng.standard_normal((100, 24)), 20, axis=0) + 0.05 * rng.standard_normal((2000, 24))
+    rows = np.concatenate([groups, rng.standard_normal((10, 24))]).astype(np.float32)
+    table = spark.createDataFrame([(i, r.tolist()) for i, r in enumerate(rows)], SCHEMA)
+    found = nearest(table, table.where("vec_id % 4 = 0 or vec_id >= 2000")).where("vec_id <> query_id").toPandas()
+    scores = _cosines(rows)
+    np.fill_diagonal(scores, -2)
+    found["true"] = found["score"] >= np.sort(scores, axis=1)[found["query_id"], -5] - 1e-12
+    alone = found["query_id"] >= 2000
+    assert alone.sum() == 50 and found["true"][alone].mean() >= 0.9 and found["true"][~alone].mean() >= 0.9
+
+
 def test_few_vectors_are_all_returned(spark):
     table = spark.createDataFrame([(1, [1.0, 0.0]), (2, [0.0, 1.0]), (3, [1.0, 0.0])], SCHEMA)
     assert [(r.query_id, r.vec_id) for r in nearest(table, table.where("vec_id = 1")).collect()] == [(1, 3), (1, 2)]
